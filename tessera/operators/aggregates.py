@@ -94,7 +94,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
         pos = F.lit(float(p)) * (F.col("_n") - 1)
         wanted += [F.floor(pos).cast("long"), F.ceil(pos).cast("long")]
     blocks = blocks.withColumn("_want", F.array(*wanted))
-    cond = [F.col("_pid") == F.col("_b_pid")] + [F.col(c).eqNullSafe(F.col(f"_b_{c}")) for c in g]
+    cond = [F.col("_pid") == F.col("_b__pid")] + [F.col(c).eqNullSafe(F.col(f"_b_{c}")) for c in g]
     b = blocks.select(*[F.col(c).alias(f"_b_{c}") for c in ["_pid", *g]],
                       "_start", "_first", "_n", "_want")
     picked = (ranked.join(b, cond)

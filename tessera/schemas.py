@@ -7,7 +7,8 @@ the tables are loaded (see ``sources.raw``).
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, StringType,
+                               StructField, StructType, TimestampNTZType)
 
 RAW_DDL: dict[str, str] = {
     "market_orders": (
@@ -54,9 +55,23 @@ TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 TIMESTAMP_TEXT_REGEX = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
+_TYPES = {"STRING": StringType, "BIGINT": LongType, "INT": IntegerType, "DOUBLE": DoubleType,
+          "TIMESTAMP_NTZ": TimestampNTZType, "BOOLEAN": BooleanType}
+
+
+def columns_of(ddl: str) -> list[tuple[str, str]]:
+    """``name TYPE, ...`` as (name, TYPE) pairs."""
+    return [tuple(part.strip().split()) for part in ddl.split(",")]
+
+
+def schema_of(ddl: str) -> StructType:
+    """A StructType from ``name TYPE, ...`` (flat columns of the types above)."""
+    return StructType([StructField(n, _TYPES[t.upper()](), True) for n, t in columns_of(ddl)])
+
+
 def raw_schema(table: str) -> StructType:
-    return StructType.fromDDL(RAW_DDL[table])
+    return schema_of(RAW_DDL[table])
 
 
 def column_names(table: str) -> list[str]:
-    return raw_schema(table).fieldNames()
+    return [n for n, _ in columns_of(RAW_DDL[table])]
