@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tessera.functions.scalar import parse_timestamp_text
 from tessera.operators.aggregates import group_centroid, group_sum_max, mean_at_latest
@@ -94,8 +95,10 @@ def payments_agg(payments: DataFrame) -> DataFrame:
 
 def latest_review_scores(reviews: DataFrame) -> DataFrame:
     """Per order: mean score of the reviews tied at its latest answer time."""
-    parsed = reviews.select("order_id", "review_score",
-                            parse_timestamp_text("review_answer_timestamp").alias("_answered"))
+    answered = F.col("review_answer_timestamp")
+    if isinstance(reviews.schema["review_answer_timestamp"].dataType, StringType):
+        answered = parse_timestamp_text(answered)
+    parsed = reviews.select("order_id", "review_score", answered.alias("_answered"))
     return mean_at_latest(parsed, "order_id", "_answered", "review_score", "average_review_score")
 
 
@@ -130,14 +133,20 @@ def fact_order_items(items: DataFrame, orders: DataFrame, dim_cust: DataFrame,
 class StarSchema:
     """Lazily built models of one input folder, shared by the jobs that need them."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+    def __init__(self, spark: SparkSession, root: str, tables: dict[str, DataFrame] | None = None):
+        """``tables`` supplies already loaded raw tables (each carrying ``_src_pos``)
+        in place of reading them from ``root``."""
+        self.spark, self.root, self.tables = spark, root, tables
         self._cache: dict[str, DataFrame] = {}
 
     def raw(self, name: str, position: bool = False) -> DataFrame:
         key = f"raw:{name}:{position}"
         if key not in self._cache:
-            self._cache[key] = read_table(self.spark, self.root, name, position=position)
+            if self.tables is not None:
+                df = self.tables[name]
+                self._cache[key] = df if position else df.drop(POSITION)
+            else:
+                self._cache[key] = read_table(self.spark, self.root, name, position=position)
         return self._cache[key]
 
     def _get(self, name: str, build) -> DataFrame:
