@@ -99,7 +99,7 @@ def describe_categorical(df: DataFrame) -> DataFrame:
         F.min(F.struct((-F.col("cnt")).alias("neg"), F.col("value").alias("value"))).alias("_top"))
     order = {c: i for i, c in enumerate(df.columns)}
     spark = df.sparkSession
-    names = spark.createDataFrame([(c, i) for c, i in order.items()], "column_name string, _ord int")
+    names = literal_rows(spark, [(c, i) for c, i in order.items()], ["column_name", "_ord"])
     return (names.join(per_col, "column_name", "left")
             .select("column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
                     F.coalesce("n_unique", F.lit(0)).cast("bigint").alias("n_unique"),
@@ -176,7 +176,7 @@ def histogram(series: DataFrame, bins: dict[str, int]) -> DataFrame:
     Empty bins are reported.  Returns ``column_name, bin, lower_edge, upper_edge, n``.
     """
     spark = series.sparkSession
-    nbins = spark.createDataFrame(list(bins.items()), "column_name string, _bins int")
+    nbins = literal_rows(spark, list(bins.items()), ["column_name", "_bins"])
     bounds = (series.groupBy("column_name").agg(F.min("value").alias("_mn"), F.max("value").alias("_mx"))
               .join(nbins, "column_name")
               .select("column_name", "_bins",
@@ -216,5 +216,7 @@ def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
-def empty_like(spark: SparkSession, ddl: str) -> DataFrame:
-    return spark.createDataFrame([], ddl)
+def literal_rows(spark: SparkSession, rows: Sequence[tuple], names: Sequence[str]) -> DataFrame:
+    """A small table of literal rows, built in the JVM (no Python workers needed)."""
+    structs = [F.struct(*[F.lit(v).alias(n) for v, n in zip(r, names)]) for r in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))

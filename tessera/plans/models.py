@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.scalar import MONEY, days_between, haversine_km, product_volume
+from tessera.operators.profiling import literal_rows
 from tessera.plans.analytics import rfm_scores
 from tessera.plans.warehouse import StarSchema
 from tessera.session import job_dir
@@ -91,8 +92,9 @@ def low_review_score_model(spark: SparkSession, root: str) -> DataFrame:
     out = write_table(scored, f"{folder}/predictions")
     auc = BinaryClassificationEvaluator(rawPredictionCol="p_low", labelCol="label").evaluate(out) \
         if out.select("label").distinct().count() > 1 else None
-    write_table(spark.createDataFrame([("test_auc", auc), ("n_test", float(out.count()))],
-                                      "metric string, value double"), f"{folder}/metrics")
+    write_table(literal_rows(spark, [("test_auc", None if auc is None else float(auc)),
+                                     ("n_test", float(out.count()))], ["metric", "value"])
+                .select("metric", F.col("value").cast("double")), f"{folder}/metrics")
     return out.select("order_id", "p_low")
 
 

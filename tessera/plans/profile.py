@@ -9,7 +9,6 @@ DataFrames; the jobs write them as result tables and return the summary.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -118,24 +117,37 @@ def profile_table(table: str, df: DataFrame, spec: ProfileSpec | None = None,
     return out
 
 
-def write_results(results: dict[str, DataFrame], folder: str, threads: int = 8) -> dict[str, DataFrame]:
-    """Write small result tables concurrently (one Spark job each); return them read back."""
-    def one(item):
-        name, df = item
-        path = f"{folder}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        return name, path
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        paths = dict(pool.map(one, results.items()))
-    spark = next(iter(results.values())).sparkSession
-    return {n: spark.read.parquet(p) for n, p in paths.items()}
+def write_results(results: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Write all named results of a profile run as one table in one Spark job.
+
+    Each result row is kept as JSON text in ``row``, partitioned by ``result``
+    (the name), so every named result is its own folder
+    ``<folder>/result=<name>`` and can be read back with its schema
+    (``read_result``).  One job computes every result, which saves a job per
+    result on small inputs and lets Spark run the branches side by side.
+    """
+    parts = [df.select(F.lit(name).alias("result"), F.to_json(F.struct(*df.columns)).alias("row"))
+             for name, df in results.items()]
+    table = union_all(parts)
+    table.write.mode("overwrite").partitionBy("result").parquet(folder)
+    return table.sparkSession.read.parquet(folder)
+
+
+def read_result(written: DataFrame, name: str, schema) -> DataFrame:
+    """One named result of ``write_results`` with its columns restored."""
+    return (written.where(F.col("result") == name)
+            .select(F.from_json("row", schema).alias("r")).select("r.*"))
+
+
+SUMMARY_SCHEMA = ("ordinal INT, column_name STRING, data_type STRING, n_non_null BIGINT, n_null BIGINT, "
+                  "mean DOUBLE, std DOUBLE, min DOUBLE, p25 DOUBLE, p50 DOUBLE, p75 DOUBLE, max DOUBLE")
 
 
 def run_profile(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Profile one raw table: write every result table, return the column summary."""
+    """Profile one raw table: write every result, return the column summary."""
     df = read_table(spark, root, table, position=True)
     written = write_results(profile_table(table, df), job_dir(spark, f"profile_{table}", root))
-    return written["summary"].select(*SUMMARY_COLUMNS)
+    return read_result(written, "summary", SUMMARY_SCHEMA)
 
 
 def profile_market_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -174,7 +186,7 @@ def profile_geolocation(spark: SparkSession, root: str) -> DataFrame:
 def profile_raw_tables(spark: SparkSession, root: str) -> DataFrame:
     """Profile every raw table but the translation in one run.
 
-    All result tables are written (``<job dir>/<table>/<result>``); the return
+    All results are written as named results ``<table>.<result>`` (see ``write_results``); the return
     value is the union of the column summaries with ``table_name`` added.
     """
     folder = job_dir(spark, "profile_raw_tables", root)
@@ -182,10 +194,10 @@ def profile_raw_tables(spark: SparkSession, root: str) -> DataFrame:
     for table in PROFILED_TABLES:
         df = read_table(spark, root, table, position=True)
         for name, res in profile_table(table, df).items():
-            results[f"{table}/{name}"] = res
+            results[f"{table}.{name}"] = res
     written = write_results(results, folder)
-    return union_all([written[f"{t}/summary"].select(F.lit(t).alias("table_name"), *SUMMARY_COLUMNS)
-                      for t in PROFILED_TABLES])
+    return union_all([read_result(written, f"{t}.summary", SUMMARY_SCHEMA)
+                      .select(F.lit(t).alias("table_name"), *SUMMARY_COLUMNS) for t in PROFILED_TABLES])
 
 
 # Individual checks over all profiled tables.
