@@ -9,6 +9,7 @@ DataFrames; the jobs write them as result tables and return the summary.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,20 +118,23 @@ def profile_table(table: str, df: DataFrame, spec: ProfileSpec | None = None,
     return out
 
 
-def write_results(results: dict[str, DataFrame], folder: str) -> DataFrame:
-    """Write all named results of a profile run as one table in one Spark job.
+def write_results(results: dict[str, DataFrame], folder: str, threads: int = 8) -> DataFrame:
+    """Write all named results of a profile run as one table.
 
-    Each result row is kept as JSON text in ``row``, partitioned by ``result``
-    (the name), so every named result is its own folder
-    ``<folder>/result=<name>`` and can be read back with its schema
-    (``read_result``).  One job computes every result, which saves a job per
-    result on small inputs and lets Spark run the branches side by side.
+    Each result row is kept as JSON text in ``row`` under ``<folder>/result=<name>``,
+    so the folder reads as one table partitioned by result name and each named
+    result can be read back with its schema (``read_result``).  The results
+    are small and independent, so they are written by concurrent Spark jobs.
     """
-    parts = [df.select(F.lit(name).alias("result"), F.to_json(F.struct(*df.columns)).alias("row"))
-             for name, df in results.items()]
-    table = union_all(parts)
-    table.write.mode("overwrite").partitionBy("result").parquet(folder)
-    return table.sparkSession.read.parquet(folder)
+    def one(item):
+        name, df = item
+        (df.select(F.to_json(F.struct(*df.columns)).alias("row"))
+         .write.mode("overwrite").parquet(f"{folder}/result={name}"))
+
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        list(pool.map(one, results.items()))
+    spark = next(iter(results.values())).sparkSession
+    return spark.read.parquet(folder)
 
 
 def read_result(written: DataFrame, name: str, schema) -> DataFrame:
