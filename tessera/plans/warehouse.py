@@ -102,6 +102,16 @@ def latest_review_scores(reviews: DataFrame) -> DataFrame:
     return mean_at_latest(parsed, "order_id", "_answered", "review_score", "average_review_score")
 
 
+def surrogate_key_map(rows: DataFrame, id_col: str, key: str) -> DataFrame:
+    """``(id, key)`` pairs equal to those of the dimension built from ``rows``.
+
+    A dimension's key is its first row's position + 1 and the dimension has one
+    row per id, so looking keys up needs only ``min(position)`` per id: a
+    fixed-width aggregate over two columns instead of whole rows.
+    """
+    return rows.groupBy(id_col).agg((F.min(POSITION) + F.lit(1)).cast("bigint").alias(key))
+
+
 def order_snapshot(orders: DataFrame) -> DataFrame:
     """Current state of each order: its last row in file order; null ids are ignored."""
     return keep_last(orders.where(F.col("order_id").isNotNull()), "order_id").select(*ORDER_COLUMNS)
@@ -184,8 +194,15 @@ class StarSchema:
         return self._get("cr", lambda: keep_first(self.raw("order_customers", True), "customer_id")
                          .drop(POSITION))
 
+    def key_map(self, table: str, id_col: str, key: str) -> DataFrame:
+        """The (id, surrogate key) pairs of a dimension, without building its other columns."""
+        return self._get(f"keys:{table}", lambda: surrogate_key_map(
+            self.raw(table, True).select(id_col, POSITION), id_col, key))
+
     def fact_order_items(self) -> DataFrame:
         return self._get("fact", lambda: fact_order_items(
-            self.raw("order_items"), self.raw("market_orders"), self.dim_customers(),
-            self.dim_sellers(), self.dim_products(), self.payments_agg(),
-            self.latest_review_scores()))
+            self.raw("order_items"), self.raw("market_orders"),
+            self.key_map("order_customers", "customer_id", "customer_key"),
+            self.key_map("sellers", "seller_id", "seller_key"),
+            self.key_map("products", "product_id", "product_key"),
+            self.payments_agg(), self.latest_review_scores()))
