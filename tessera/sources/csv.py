@@ -20,9 +20,6 @@ from tessera.schemas import raw_schema
 NULL_TOKENS = ("NA", "N/A", "NULL", "null", "None", "NaN")
 BOM = "\ufeff"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
-# Tables whose text columns may hold line breaks; they are read in multi-line
-# mode, which cannot split a file, so other tables are read line by line.
-MULTILINE_TABLES = frozenset({"order_reviews"})
 
 
 def write_csv_export(df: DataFrame, path: str) -> None:
@@ -38,19 +35,24 @@ def write_csv_export(df: DataFrame, path: str) -> None:
      .csv(path))
 
 
-def read_csv_export(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_csv_export(spark: SparkSession, path: str, table: str, multiline: bool = True) -> DataFrame:
     """Read a CSV export of raw table ``table`` and apply its declared schema.
 
     Every field is read as text first so the null tokens can be recognised,
     then converted.  A column ``_reject_reason`` names the first column whose
     text does not convert to its type (null when the row is valid).
+
+    Any quoted field may hold line breaks, so files are parsed in multi-line
+    mode, which reads each file in one task: an export's parallelism comes
+    from its part files.  ``multiline=False`` splits large files when the
+    export is known to have no line breaks inside fields.
     """
     schema = raw_schema(table)
     text_schema = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
     reader = (spark.read.schema(text_schema).option("header", True).option("sep", ",")
               .option("quote", '"').option("escape", '"').option("encoding", "UTF-8")
               .option("nullValue", "").option("mode", "PERMISSIVE"))
-    if table in MULTILINE_TABLES:
+    if multiline:
         reader = reader.option("multiLine", True)
     raw = reader.csv(path)
     cleaned = raw.select(*[F.when(F.col(f.name).isin(*NULL_TOKENS) | (F.col(f.name) == ""), None)
