@@ -109,21 +109,21 @@ def describe_categorical(df: DataFrame) -> DataFrame:
 def key_uniqueness(df: DataFrame, columns: Sequence[str], table_name: str) -> DataFrame:
     """Per column: rows, distinct values (null is one value) and whether no value repeats.
 
-    Each column is checked by its own aggregate so the scan reads only that column.
+    One aggregate over the table counts the distinct values of every checked
+    column (Spark expands each row once per column and pre-aggregates before
+    the shuffle), so a table's checks cost one pass.
     """
-    parts = []
-    for c in columns:
-        per_value = df.groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
-        parts.append(per_value.agg(
-            F.sum("_n").cast("bigint").alias("n_rows"),
-            F.count(F.lit(1)).cast("bigint").alias("n_distinct"))
-            .select(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),
-                    F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"), "n_distinct",
-                    (F.coalesce("n_rows", F.lit(0)) == F.col("n_distinct")).alias("is_unique")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i, c in enumerate(columns):
+        aggs.append((F.count_distinct(c) + F.max(F.col(c).isNull().cast("int"))).alias(f"_d{i}"))
+    stats = df.agg(*aggs)
+    per_col = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_d{i}").alias("n_distinct"))
+                        for i, c in enumerate(columns)])
+    return stats.select("_rows", F.inline(per_col)).select(
+        F.lit(table_name).alias("table_name"), "column_name",
+        F.col("_rows").cast("bigint").alias("n_rows"),
+        F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"),
+        (F.col("_rows") == F.coalesce("n_distinct", F.lit(0))).alias("is_unique"))
 
 
 def duplicate_key_count(df: DataFrame, keys: Sequence[str], table_name: str) -> DataFrame:
@@ -197,7 +197,8 @@ def histogram(series: DataFrame, bins: dict[str, int]) -> DataFrame:
               .groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("n")))
     all_bins = bounds.select("column_name", "_lo", "_w",
                              F.explode(F.sequence(F.lit(0), F.col("_bins") - 1)).alias("bin"))
-    return (all_bins.join(counts, ["column_name", "bin"], "left")
+    # ``counts`` has at most one row per bin of each series, so it is broadcast.
+    return (all_bins.join(F.broadcast(counts), ["column_name", "bin"], "left")
             .select("column_name", F.col("bin").cast("bigint").alias("bin"),
                     (F.col("bin").cast("double") * F.col("_w") + F.col("_lo")).alias("lower_edge"),
                     ((F.col("bin") + 1).cast("double") * F.col("_w") + F.col("_lo")).alias("upper_edge"),
