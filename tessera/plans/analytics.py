@@ -350,3 +350,40 @@ def approval_lag_percentiles(spark: SparkSession, root: str) -> DataFrame:
                          .alias("lag_hours"))
     q = exact_quantiles(lags, "lag_hours", [0.5, 0.9], ["purchase_month"], names=["p50_hours", "p90_hours"])
     return q.select("purchase_month", F.col("n").alias("n_orders"), "p50_hours", "p90_hours")
+
+
+def seller_delivery_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Per seller: orders sold into, how many were delivered and delivered late
+    against the estimate, and the mean latest review score of those orders.
+
+    An order counts once per seller however many of its items the seller sold.
+    """
+    star = StarSchema(spark, root)
+    sold = (star.raw("order_items").where(F.col("seller_id").isNotNull() & F.col("order_id").isNotNull())
+            .select("seller_id", "order_id").distinct())
+    orders = star.orders().select(
+        "order_id", F.col("order_delivered_customer_date").isNotNull().alias("_delivered"),
+        (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")).alias("_late"))
+    scored = sold.join(orders, "order_id").join(star.latest_review_scores(), "order_id", "left")
+    return (scored.groupBy("seller_id")
+            .agg(F.count(F.lit(1)).alias("n_orders"), F.count_if("_delivered").cast("bigint").alias("n_delivered"),
+                 F.count_if(F.coalesce("_late", F.lit(False))).cast("bigint").alias("n_late"),
+                 F.avg("average_review_score").alias("avg_review_score"))
+            .withColumn("late_rate", F.when(F.col("n_delivered") > 0, F.col("n_late") / F.col("n_delivered"))))
+
+
+def category_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Item revenue per (English) category and purchase month of the fact, with the
+    change from the category's previous calendar month (null when it had no sales then)."""
+    star = StarSchema(spark, root)
+    fact = _fact_with_category(star).where(F.col("order_purchase_timestamp").isNotNull())
+    monthly = (fact.groupBy("product_category_name", month_text("order_purchase_timestamp").alias("purchase_month"))
+               .agg(F.count(F.lit(1)).alias("n_items"), money_sum("price").alias("revenue")))
+    m = _month_index(F.to_date(F.concat("purchase_month", F.lit("-01"))))
+    with_index = monthly.withColumn("_m", m)
+    previous = with_index.select(F.col("product_category_name").alias("_c"), (F.col("_m") + 1).alias("_pm"),
+                                 F.col("revenue").alias("_prev"))
+    joined = with_index.join(previous, F.col("product_category_name").eqNullSafe(F.col("_c"))
+                             & (F.col("_m") == F.col("_pm")), "left")
+    return joined.select("product_category_name", "purchase_month", "n_items", "revenue",
+                         (F.col("revenue") - F.col("_prev")).alias("revenue_change"))

@@ -166,3 +166,26 @@ SELECT customer_unique_id,
        count(DISTINCT order_id) AS frequency,
        CAST(coalesce(sum(CAST(total_payment_value AS DECIMAL(18,2))), 0) AS DOUBLE) AS monetary
 FROM person_orders LEFT JOIN payments_agg USING (order_id) GROUP BY 1""")
+
+SELLER_DELIVERY_SCORECARD_SQL = with_ctes(ORDER_SNAPSHOT_CTE, LATEST_REVIEW_SCORES_CTE, body="""
+SELECT seller_id, count(*) AS n_orders,
+       count(*) FILTER (WHERE o.order_delivered_customer_date IS NOT NULL) AS n_delivered,
+       count(*) FILTER (WHERE o.order_delivered_customer_date > o.order_estimated_delivery_date) AS n_late,
+       avg(r.average_review_score) AS avg_review_score,
+       CASE WHEN count(*) FILTER (WHERE o.order_delivered_customer_date IS NOT NULL) > 0
+            THEN (count(*) FILTER (WHERE o.order_delivered_customer_date > o.order_estimated_delivery_date))
+                 / (count(*) FILTER (WHERE o.order_delivered_customer_date IS NOT NULL)) END AS late_rate
+FROM (SELECT DISTINCT seller_id, order_id FROM order_items WHERE seller_id IS NOT NULL AND order_id IS NOT NULL) s
+JOIN orders_now o USING (order_id) LEFT JOIN latest_review_scores r USING (order_id)
+GROUP BY 1""")
+
+CATEGORY_MONTHLY_TREND_SQL = with_ctes(STAR_CTES, body="""
+, monthly AS (
+  SELECT p.product_category_name, strftime(f.order_purchase_timestamp, '%Y-%m') AS purchase_month,
+         count(*) AS n_items, CAST(sum(CAST(f.price AS DECIMAL(18,2))) AS DOUBLE) AS revenue,
+         CAST(strptime(strftime(f.order_purchase_timestamp, '%Y-%m') || '-01', '%Y-%m-%d') AS DATE) AS d
+  FROM fact_order_items f LEFT JOIN dim_products p USING (product_key)
+  WHERE f.order_purchase_timestamp IS NOT NULL GROUP BY 1, 2, 5)
+SELECT m.product_category_name, m.purchase_month, m.n_items, m.revenue, m.revenue - p.revenue AS revenue_change
+FROM monthly m LEFT JOIN monthly p
+  ON m.product_category_name IS NOT DISTINCT FROM p.product_category_name AND p.d = m.d - INTERVAL 1 MONTH""")
