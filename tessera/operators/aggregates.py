@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.scalar import MONEY, MONEY_SUM
+from tessera.session import materialize
 
 
 def _names(cols: str | Sequence[str]) -> list[str]:
@@ -71,6 +72,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     earlier partitions of its group (a table with one row per partition and
     group).  Only the at most two rows per quantile are kept.  No group is held
     in one task, and memory does not grow with the number of distinct values.
+    The numbered rows are checkpointed, so the ranks every branch sees come
+    from one partitioning even if a task is recomputed.
     """
     g = list(group_cols)
     names = list(names) if names else [f"q{i}" for i in range(len(probs))]
@@ -78,10 +81,10 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     vals = (df.select(*g, F.col(value).cast("double").alias("_v"))
             .where(F.col("_v").isNotNull() & ~F.isnan("_v")))
-    ranked = (vals.repartitionByRange(nparts, *g, "_v").sortWithinPartitions(*g, "_v")
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_idx", F.monotonically_increasing_id()
-                          - F.col("_pid").cast("long") * F.lit(1 << 33)))
+    ranked = materialize(vals.repartitionByRange(nparts, *g, "_v").sortWithinPartitions(*g, "_v")
+                         .withColumn("_pid", F.spark_partition_id())
+                         .withColumn("_idx", F.monotonically_increasing_id()
+                                     - F.col("_pid").cast("long") * F.lit(1 << 33)))
     blocks = ranked.groupBy("_pid", *g).agg(F.count(F.lit(1)).alias("_bn"),
                                             F.min("_idx").alias("_first"))
     by_group = Window.partitionBy(*g) if g else Window.partitionBy()

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import materialize
+
 
 def global_index(df: DataFrame, order: Sequence[str], name: str = "index",
                  partitions: int | None = None) -> DataFrame:
@@ -19,10 +21,10 @@ def global_index(df: DataFrame, order: Sequence[str], name: str = "index",
     """
     order = list(order)
     nparts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranked = (df.repartitionByRange(nparts, *order).sortWithinPartitions(*order)
-              .withColumn("_gi_pid", F.spark_partition_id())
-              .withColumn("_gi_local", F.monotonically_increasing_id()
-                          - F.col("_gi_pid").cast("long") * F.lit(1 << 33)))
+    ranked = materialize(df.repartitionByRange(nparts, *order).sortWithinPartitions(*order)
+                         .withColumn("_gi_pid", F.spark_partition_id())
+                         .withColumn("_gi_local", F.monotonically_increasing_id()
+                                     - F.col("_gi_pid").cast("long") * F.lit(1 << 33)))
     per_part = ranked.groupBy("_gi_pid").agg(F.count(F.lit(1)).alias("_gi_n"),
                                              F.min("_gi_local").alias("_gi_first"))
     earlier = Window.orderBy("_gi_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.scalar import MONEY, MONEY_SUM, days_between, haversine_km, month_text, seconds_between
 from tessera.operators.aggregates import exact_quantiles, money_sum
-from tessera.operators.windows import top_n_per_group
+from tessera.operators.windows import sequence_within_group, top_n_per_group
 from tessera.plans.warehouse import StarSchema
 
 
@@ -267,15 +267,18 @@ def monthly_seller_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 
 
 def days_between_orders(spark: SparkSession, root: str) -> DataFrame:
-    """For each order of a returning person, the days since that person's previous order."""
-    po = _persons_orders(StarSchema(spark, root))
-    w = Window.partitionBy("customer_unique_id").orderBy("order_purchase_timestamp", "order_id")
-    prev = po.select("customer_unique_id", "order_id", "order_purchase_timestamp",
-                     F.lag("order_id").over(w).alias("previous_order_id"),
-                     F.lag("order_purchase_timestamp").over(w).alias("_prev_ts"))
-    return (prev.where(F.col("previous_order_id").isNotNull())
-            .select("customer_unique_id", "order_id", "previous_order_id",
-                    days_between("_prev_ts", "order_purchase_timestamp").alias("gap_days")))
+    """For each order of a returning person, the days since that person's previous order.
+
+    Orders are sequenced per person without holding a person's orders in one
+    task (see ``sequence_within_group``), so one very active buyer does not
+    skew the job.
+    """
+    po = _persons_orders(StarSchema(spark, root)).select("customer_unique_id", "order_id", "order_purchase_timestamp")
+    seq = sequence_within_group(po, "customer_unique_id", ["order_purchase_timestamp", "order_id"],
+                                previous=["order_id", "order_purchase_timestamp"])
+    return (seq.where(F.col("prev_order_id").isNotNull())
+            .select("customer_unique_id", "order_id", F.col("prev_order_id").alias("previous_order_id"),
+                    days_between("prev_order_purchase_timestamp", "order_purchase_timestamp").alias("gap_days")))
 
 
 def freight_share_by_category(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tessera.operators.dedup import assign_surrogate_key, keep_first, keep_last
 from tessera.operators.joins import left_join
 from tessera.operators.ordering import global_index
+from tessera.operators.windows import sequence_within_group
 from tessera.operators.profiling import table_shape, union_all
 from tessera.plans.warehouse import ORDER_COLUMNS, StarSchema
 from tessera.schemas import RAW_TABLES, TIMESTAMP_TEXT_COLUMNS, raw_schema
@@ -196,23 +197,31 @@ def stable_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scd2_history(records: DataFrame, first_seen: DataFrame) -> DataFrame:
-    """Type 2 address history per person from buyer records and their first purchase time."""
+    """Type 2 address history per person from buyer records and their first purchase time.
+
+    Records are sequenced per person by (time, customer id); a record whose
+    address differs from the previous record's (or the first record) opens a
+    version, and a version closes when the next one opens.  Sequencing does not
+    hold a person's records in one task (see ``sequence_within_group``), and the
+    next version is found by an equi-join on (person, version + 1).
+    """
     addr = ["customer_zip_code_prefix", "customer_city", "customer_state"]
-    dated = records.join(first_seen, "customer_id")
-    w = Window.partitionBy("customer_unique_id").orderBy("valid_time", "customer_id")
-    prev = F.struct(*[F.lag(c).over(w) for c in addr])
-    here = F.struct(*[F.col(c) for c in addr])
-    changes = dated.withColumn(
-        "_new", F.when(F.lag("customer_id").over(w).isNull() | ~prev.eqNullSafe(here), 1).otherwise(0))
-    versioned = changes.withColumn("version", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    dated = (records.join(first_seen, "customer_id")
+             .withColumn("_addr", F.struct(*[F.col(c) for c in addr])))
+    seq = sequence_within_group(dated, "customer_unique_id", ["valid_time", "customer_id"], previous=["_addr"])
+    flagged = seq.withColumn("_new", F.when(F.col("is_first") | ~F.col("prev__addr").eqNullSafe(F.col("_addr")), 1)
+                             .otherwise(0))
+    versioned = sequence_within_group(flagged.drop("prev__addr", "is_first"), "customer_unique_id",
+                                      ["valid_time", "customer_id"], running_sum=["_new"])
     starts = versioned.where(F.col("_new") == 1).select(
-        "customer_unique_id", F.col("version").cast("bigint").alias("version"), *addr,
+        "customer_unique_id", F.col("cum__new").cast("bigint").alias("version"), *addr,
         F.col("valid_time").alias("valid_from"))
-    wv = Window.partitionBy("customer_unique_id").orderBy("version")
-    return starts.select(
-        "customer_unique_id", "version", *addr, "valid_from",
-        F.lead("valid_from").over(wv).alias("valid_to"),
-        F.lead("version").over(wv).isNull().alias("is_current"))
+    following = starts.select(F.col("customer_unique_id").alias("_p"), (F.col("version") - 1).alias("_v"),
+                              F.col("valid_from").alias("valid_to"))
+    return (starts.join(following, (F.col("customer_unique_id") == F.col("_p")) & (F.col("version") == F.col("_v")),
+                        "left")
+            .select("customer_unique_id", "version", *addr, "valid_from", "valid_to",
+                    F.col("valid_to").isNull().alias("is_current")))
 
 
 def scd2_customer_addresses(spark: SparkSession, root: str) -> DataFrame:

@@ -66,3 +66,14 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/tessera/{tag}/{job}"
+
+
+def materialize(df):
+    """Checkpoint ``df`` to the shared checkpoint folder and return the stored copy.
+
+    Used where several branches of a plan must see the same partition ids and
+    row numbers: the stored rows do not change if a task is recomputed after
+    an executor loss, and the lineage is cut.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

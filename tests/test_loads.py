@@ -132,3 +132,8 @@ def test_ingest_csv_exports_round_trip(spark, sf01):
         odd = con.execute(f"SELECT count(*) FROM {t} WHERE {cond}").fetchone()[0]
         assert got[t].n_written == n and got[t].n_read == n, t
         assert got[t].n_equal == n - odd, t
+
+
+def test_scd2_matches_sql(spark, sf01):
+    from tessera.plans import loads_sql
+    assert_same_rows(loads.scd2_customer_addresses(spark, sf01), loads_sql.SCD2_CUSTOMER_ADDRESSES_SQL, sf01)

@@ -214,3 +214,22 @@ def test_csv_dialect_round_trip(spark):
     # The CSV parser normalises a line break inside quotes to LF.
     assert [tuple(r) for r in rows] == [("s1", 1037, 'say "hi"\nthere', "SP", None),
                                         ("s2", None, None, "RJ", None)]
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 20), st.integers(0, 3)),
+                min_size=1, max_size=60, unique_by=lambda t: (t[0], t[1])))
+def test_sequence_within_group_matches_python(spark, rows):
+    from tessera.operators.windows import sequence_within_group
+    df = spark.createDataFrame(rows, "g string, t int, v int")
+    got = {(r.g, r.t): (r.prev_v, r.cum_v, r.is_first)
+           for r in sequence_within_group(df, "g", ["t"], previous=["v"], running_sum=["v"], partitions=4).collect()}
+    expected = {}
+    for g in {r[0] for r in rows}:
+        seq = sorted((t, v) for k, t, v in rows if k == g)
+        total, prev = 0, None
+        for i, (t, v) in enumerate(seq):
+            total += v
+            expected[(g, t)] = (prev, total, i == 0)
+            prev = v
+    assert got == expected
