@@ -48,8 +48,9 @@ def column_summary(df: DataFrame, quantiles: str = "exact", accuracy: int = 1000
 
     Numeric columns get mean, sample standard deviation, min, quartiles and max
     over their non-null values; other columns get nulls there.  Quartiles are
-    ``exact`` (linear interpolation, see ``exact_quantiles``) or ``approx``
-    (``percentile_approx`` with the given accuracy, bounded memory).
+    ``exact`` (linear interpolation, see ``exact_quantiles``), ``approx``
+    (``percentile_approx`` with the given accuracy, bounded memory) or
+    ``none`` (left null, for callers that need only counts).
     """
     fields = list(df.schema.fields)
     numeric = [f.name for f in fields if is_numeric(f.dataType)]
@@ -68,7 +69,7 @@ def column_summary(df: DataFrame, quantiles: str = "exact", accuracy: int = 1000
             (F.min(v) if num else none).alias("min"),
             (F.max(v) if num else none).alias("max")))
     summary = df.agg(F.array(*per_col).alias("_cols")).select(F.inline("_cols"))
-    if not numeric:
+    if not numeric or quantiles == "none":
         return summary.select(
             *[F.lit(None).cast("double").alias(n) if n in ("p25", "p50", "p75") else F.col(n)
               for n in SUMMARY_COLUMNS])

@@ -43,7 +43,7 @@ def _item_features(star: StarSchema) -> DataFrame:
         F.sum(F.col("freight_value").cast(MONEY)).cast("double").alias("items_freight"),
         F.count_distinct("seller_id").alias("n_sellers"), F.count_distinct("product_id").alias("n_products"),
         F.sum("product_weight_g").cast("double").alias("weight_g"), F.sum("volume").cast("double").alias("volume"),
-        F.first("seller_id", ignorenulls=True).alias("main_seller_id"))
+        F.min("seller_id").alias("main_seller_id"))
 
 
 def _filled(cols: list[str]) -> list:
