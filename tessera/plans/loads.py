@@ -59,14 +59,15 @@ def load_raw_tables_to(spark: SparkSession, root: str, folder: str) -> DataFrame
         return valid, rejected
 
     written = _parallel(one, RAW_TABLES)
-    parts = []
-    for table, (valid, rejected) in zip(RAW_TABLES, written):
-        n_valid = valid.select(F.count(F.lit(1))).scalar()
-        n_rejected = rejected.select(F.count(F.lit(1))).scalar()
-        parts.append(spark.range(1).select(
-            F.lit(table).alias("table_name"), (n_valid + n_rejected).alias("n_rows"),
-            n_valid.alias("n_valid"), n_rejected.alias("n_rejected")))
-    return union_all(parts)
+    # One job counts every written table: (table, kind, rows) rows, then one row per table.
+    counts = union_all([df.agg(F.count(F.lit(1)).alias("n")).select(
+        F.lit(table).alias("table_name"), F.lit(kind).alias("kind"), "n")
+        for table, pair in zip(RAW_TABLES, written) for kind, df in zip(("valid", "rejected"), pair)])
+    per_table = counts.groupBy("table_name").agg(
+        F.sum(F.when(F.col("kind") == "valid", F.col("n"))).cast("bigint").alias("n_valid"),
+        F.sum(F.when(F.col("kind") == "rejected", F.col("n"))).cast("bigint").alias("n_rejected"))
+    return per_table.select("table_name", (F.col("n_valid") + F.col("n_rejected")).alias("n_rows"),
+                            "n_valid", "n_rejected")
 
 
 def load_raw_tables(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,8 @@ output folder, so the flagged rows can be inspected or repaired.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,18 +58,21 @@ def orphan_references(spark: SparkSession, root: str) -> DataFrame:
     Orphan rows are written to ``<job dir>/<child>__<column>``.
     """
     folder = job_dir(spark, "orphan_references", root)
-    parts = []
+    parts, quarantined = [], []
     for child, col, parent, pcol in RELATIONSHIPS:
         c = read_table(spark, root, child)
         keys = read_table(spark, root, parent).select(F.col(pcol).alias("_k")).distinct().withColumn("_hit", F.lit(True))
         flagged = c.join(keys, F.col(col) == F.col("_k"), "left")
         orphan = F.col(col).isNotNull() & F.col("_hit").isNull()
-        write_table(flagged.where(orphan).drop("_k", "_hit"), f"{folder}/{child}__{col}")
+        quarantined.append((flagged.where(orphan).drop("_k", "_hit"), f"{folder}/{child}__{col}"))
         parts.append(flagged.agg(F.count(F.lit(1)).alias("n_rows"),
                                  F.count_if(F.col(col).isNull()).cast("bigint").alias("n_null"),
                                  F.count_if(orphan).cast("bigint").alias("n_orphans"))
                      .select(F.lit(child).alias("child_table"), F.lit(col).alias("child_column"),
                              F.lit(parent).alias("parent_table"), "n_rows", "n_null", "n_orphans"))
+    # The quarantine tables are independent small writes: run them side by side.
+    with ThreadPoolExecutor(max_workers=len(quarantined)) as pool:
+        list(pool.map(lambda item: write_table(*item), quarantined))
     return union_all(parts)
 
 
