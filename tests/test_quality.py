@@ -17,10 +17,10 @@ EXACT = ["conflicting_id_versions", "orphan_references", "order_payment_reconcil
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_matches_sql(spark, sf01, name):
+def test_matches_sql(spark, data_dir, name):
     job = getattr(quality, name)
     sql = getattr(quality_sql, f"{name.upper()}_SQL")
-    assert_same_rows(job(spark, sf01), sql, sf01, rel=1e-7)
+    assert_same_rows(job(spark, data_dir), sql, data_dir, rel=1e-7)
 
 
 def _fold(s: str) -> str:

@@ -19,5 +19,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_sql(spark, sf01, name, job, sql):
-    assert_same_rows(job(spark, sf01), sql, sf01)
+def test_matches_sql(spark, data_dir, name, job, sql):
+    assert_same_rows(job(spark, data_dir), sql, data_dir)

@@ -28,5 +28,5 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_sql(spark, sf01, name):
-    assert_same_rows(JOBS[name](spark, sf01), steps_sql.STEPS_SQL[name], sf01, rel=1e-7)
+def test_matches_sql(spark, data_dir, name):
+    assert_same_rows(JOBS[name](spark, data_dir), steps_sql.STEPS_SQL[name], data_dir, rel=1e-7)
