@@ -233,3 +233,19 @@ def test_sequence_within_group_matches_python(spark, rows):
             expected[(g, t)] = (prev, total, i == 0)
             prev = v
     assert got == expected
+
+
+def test_source_position_across_part_files(spark):
+    from tessera.sources.position import with_source_position
+    folder = tempfile.mkdtemp(prefix="tessera-parts-")
+    # Three part files written in order; positions continue from one file to the next.
+    for i, rows in enumerate([[("a",), ("b",)], [("c",)], [("d",), ("e",), ("f",)]]):
+        spark.createDataFrame(rows, "v string").coalesce(1).write.mode("append").parquet(f"{folder}/t")
+    got = sorted((r[POSITION], r.v) for r in with_source_position(spark.read.parquet(f"{folder}/t")).collect())
+    import os
+    files = sorted(f for f in os.listdir(f"{folder}/t") if f.endswith(".parquet"))
+    expected_order = []
+    for f in files:
+        expected_order += [r.v for r in spark.read.parquet(f"{folder}/t/{f}").collect()]
+    assert [v for _, v in got] == expected_order
+    assert [p for p, _ in got] == list(range(6))
