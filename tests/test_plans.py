@@ -51,3 +51,16 @@ def test_aggregations_pre_aggregate_before_the_shuffle(spark, sf01):
     tree = plan.split("\n\n")[0]
     # A partial aggregate sits below the exchange on the seller/month keys.
     assert re.search(r"HashAggregate[^\n]*\n\s*\+- Exchange[^\n]*\n\s*\+- HashAggregate", tree)
+
+
+def test_keep_first_pre_aggregates_hot_keys(spark):
+    from tessera.operators.dedup import keep_first
+    from tessera.sources.position import POSITION
+    # Made-up rows where one key holds a third of the rows.
+    rows = [("hot" if i % 3 == 0 else f"k{i}", i, i) for i in range(300)]
+    df = spark.createDataFrame(rows, f"k string, v int, {POSITION} long")
+    tree = plan_text(keep_first(df, "k")).split("\n\n")[0]
+    # A partial aggregate runs before the exchange, so the hot key is collapsed per map task.
+    assert re.search(r"Aggregate[^\n]*\n(\s*\+- Sort[^\n]*\n)?\s*\+- Exchange[^\n]*\n(\s*\+- [^\n]*\n)*?\s*\+- \w*Aggregate", tree)
+    got = {r.k: r.v for r in keep_first(df, "k").collect()}
+    assert got["hot"] == 0 and len(got) == 201

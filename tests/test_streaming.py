@@ -87,3 +87,26 @@ def test_hourly_watermarked_counts_bounded_by_batch(spark, sf001, split_source):
     for r in rows:
         assert 0 < r.n_orders <= exact[r.hour_start]
         assert (r.hour_end - r.hour_start).total_seconds() == 3600
+
+
+def test_restart_continues_with_new_files(spark, sf001):
+    """Stream half the files, stop, add the rest, run again: the result equals the
+    batch job and nothing is counted twice."""
+    folder = tempfile.mkdtemp(prefix="tessera-stream-grow-")
+    df = read_table(spark, sf001, "order_payments", position=True)
+    n = df.count()
+
+    def add_part(i):
+        lo, hi = n * i // PARTS, n * (i + 1) // PARTS
+        (df.where((F.col(POSITION) >= lo) & (F.col(POSITION) < hi)).orderBy(POSITION).drop(POSITION)
+         .coalesce(1).write.mode("append").parquet(f"{folder}/order_payments.parquet"))
+        time.sleep(0.05)
+
+    add_part(0)
+    add_part(1)
+    first = jobs.stream_payment_totals(spark, sf001, folder, files_per_batch=1)
+    assert first.count() > 0
+    add_part(2)
+    add_part(3)
+    final = jobs.stream_payment_totals(spark, sf001, folder, files_per_batch=1)
+    assert _multiset(final) == _multiset(star.payments_agg(spark, sf001))
