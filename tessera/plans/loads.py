@@ -169,32 +169,36 @@ def incremental_fact_load(spark: SparkSession, root: str, stop_after: int | None
         return fact.limit(0).drop("purchase_date")
 
 
-def extend_surrogate_keys(existing: DataFrame, rows: DataFrame, id_col: str, key_col: str,
-                          order: str = POSITION) -> DataFrame:
-    """Keys for a new load: existing ids keep their key; ids first seen in ``rows``
-    (first row per id by ``order``; null is one id) get consecutive keys above the
-    current maximum, in order of their first position."""
+def new_surrogate_keys(existing: DataFrame, rows: DataFrame, id_col: str, key_col: str,
+                       order: str = POSITION) -> DataFrame:
+    """Dimension rows for the ids of ``rows`` that ``existing`` lacks.
+
+    Each new id (null is one id) takes its first row by ``order`` and a key
+    above the current maximum, numbered without gaps in order of first
+    position.  Existing ids and their keys are left alone.
+    """
     first = keep_first(rows, id_col)
     known = existing.select(F.col(id_col).alias("_known"))
     new = first.join(known, F.col(id_col).eqNullSafe(F.col("_known")), "left_anti")
     top = existing.select(F.coalesce(F.max(key_col), F.lit(0))).scalar()
     numbered = global_index(new, [order], "_i").withColumn(key_col, (top + F.col("_i") + 1).cast("bigint"))
-    cols = existing.columns
-    return existing.unionByName(numbered.select(*cols))
+    return numbered.select(*existing.columns)
 
 
 def stable_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Seller keys kept stable across two loads: load 1 is the first half of the
-    sellers file, load 2 the whole file.  Each load reads the existing dimension,
-    appends only new ids and writes a new version of the dimension."""
-    folder = job_dir(spark, "stable_surrogate_keys", root)
+    sellers file, load 2 the whole file.  Load 2 reads the existing dimension and
+    appends only the ids it lacks, so rerunning it appends nothing."""
+    path = job_dir(spark, "stable_surrogate_keys", root) + "/dim_sellers"
     sellers = read_table(spark, root, "sellers", position=True)
     half = sellers.select((F.count(F.lit(1)) / 2).cast("long")).scalar()
     cols = ["seller_key", "seller_id", "seller_zip_code_prefix", "seller_city", "seller_state", POSITION]
     load1 = assign_surrogate_key(keep_first(sellers.where(F.col(POSITION) < half), "seller_id"), "seller_key")
-    v1 = write_table(load1.select(*cols), f"{folder}/v1")
-    v2 = write_table(extend_surrogate_keys(v1, sellers, "seller_id", "seller_key"), f"{folder}/v2")
-    return v2.drop(POSITION)
+    load1.select(*cols).write.mode("overwrite").parquet(path)
+    for _ in range(2):  # load 2, then the same load again: the second run finds nothing new
+        existing = spark.read.parquet(path)
+        new_surrogate_keys(existing, sellers, "seller_id", "seller_key").write.mode("append").parquet(path)
+    return spark.read.parquet(path).drop(POSITION)
 
 
 def scd2_history(records: DataFrame, first_seen: DataFrame) -> DataFrame:
