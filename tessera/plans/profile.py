@@ -160,30 +160,37 @@ def profile_market_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_order_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Profile of order_reviews: id uniqueness, (review, order) repeats, score counts, one date range over both review dates."""
     return run_profile(spark, root, "order_reviews")
 
 
 def profile_order_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Profile of order_payments: id uniqueness, (order, sequence) repeats, payment type counts, 30-bin histograms of instalments and value."""
     return run_profile(spark, root, "order_payments")
 
 
 def profile_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """Profile of order_items: uniqueness of the four ids, repeats of the four together, 50-bin histograms of price and freight."""
     return run_profile(spark, root, "order_items")
 
 
 def profile_products(spark: SparkSession, root: str) -> DataFrame:
+    """Profile of products: id uniqueness, untranslated category counts, histograms of description length, photos, weight and volume."""
     return run_profile(spark, root, "products")
 
 
 def profile_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """Profile of sellers: id uniqueness, city and state counts."""
     return run_profile(spark, root, "sellers")
 
 
 def profile_order_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Profile of order_customers: order-level and person id uniqueness, city and state counts."""
     return run_profile(spark, root, "order_customers")
 
 
 def profile_geolocation(spark: SparkSession, root: str) -> DataFrame:
+    """Profile of geolocation: uniqueness of each column, repeats of whole rows, city and state counts."""
     return run_profile(spark, root, "geolocation")
 
 
