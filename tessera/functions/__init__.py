@@ -2,7 +2,7 @@
 
 from tessera.functions.scalar import (
     cents, fold_text, haversine_km, month_text, parse_timestamp_text, product_volume,
-    seconds_between, days_between, timestamp_text,
+    seconds_between, days_between, timestamp_text, day_text, ntz_to_micros, micros_to_ntz,
 )
 
 __all__ = [

@@ -38,19 +38,28 @@ def parse_timestamp_text(col: str | Column) -> Column:
     return F.when(c.rlike(TIMESTAMP_TEXT_REGEX), c.try_cast("timestamp_ntz"))
 
 
+# Naive timestamps are handled with casts and interval arithmetic only:
+# ``date_format`` and ``timestamp_diff`` pass through the session time zone and
+# shift wall-clock times that fall in a daylight-saving gap of that zone.
+
 def timestamp_text(col: str | Column) -> Column:
-    """Naive timestamp to ``YYYY-MM-DD HH:MM:SS`` text."""
-    return F.date_format(_c(col), "yyyy-MM-dd HH:mm:ss")
+    """Naive timestamp to ``YYYY-MM-DD HH:MM:SS`` text (whole seconds)."""
+    return F.substring(_c(col).cast("timestamp_ntz").cast("string"), 1, 19)
 
 
 def month_text(col: str | Column) -> Column:
-    """``YYYY-MM`` of a timestamp."""
-    return F.date_format(_c(col), "yyyy-MM")
+    """``YYYY-MM`` of a naive timestamp."""
+    return F.substring(_c(col).cast("timestamp_ntz").cast("string"), 1, 7)
+
+
+def day_text(col: str | Column) -> Column:
+    """``YYYY-MM-DD`` of a naive timestamp."""
+    return F.substring(_c(col).cast("timestamp_ntz").cast("string"), 1, 10)
 
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:
     """``end - start`` in seconds (as double), exact for naive timestamps in any session zone."""
-    return F.timestamp_diff("MICROSECOND", _c(start), _c(end)).cast("double") / F.lit(1_000_000.0)
+    return (_c(end) - _c(start)).cast("interval second").cast("decimal(24,6)").cast("double")
 
 
 def days_between(start: str | Column, end: str | Column) -> Column:
@@ -58,6 +67,22 @@ def days_between(start: str | Column, end: str | Column) -> Column:
     return seconds_between(start, end) / F.lit(86_400.0)
 
 
+def epoch_ntz() -> Column:
+    """1970-01-01 00:00:00 as a naive timestamp."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def ntz_to_micros(col: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a naive timestamp (wall-clock arithmetic)."""
+    return ((_c(col) - epoch_ntz()).cast("interval second").cast("decimal(24,6)") * 1_000_000).cast("bigint")
+
+
+def micros_to_ntz(col: str | Column) -> Column:
+    """The naive timestamp ``col`` microseconds after 1970-01-01 00:00:00."""
+    secs = (_c(col).cast("decimal(24,0)") / F.lit(1_000_000)).cast("decimal(24,6)")
+    return epoch_ntz() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs)
+
+
 def product_volume(length: str | Column = "product_length_cm",
                    height: str | Column = "product_height_cm",
                    width: str | Column = "product_width_cm") -> Column:

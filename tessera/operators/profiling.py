@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ByteType, DoubleType, FloatType, IntegerType, LongType,
                                ShortType, TimestampNTZType, TimestampType, DecimalType)
 
+from tessera.functions.scalar import timestamp_text
 from tessera.operators.aggregates import exact_quantiles
 from tessera.operators.reshape import stack_columns
 
@@ -29,7 +30,9 @@ def is_numeric(dtype) -> bool:
 
 def as_text(col: str, dtype) -> Column:
     """A value as text: timestamps as ``YYYY-MM-DD HH:MM:SS``, numbers in plain decimal."""
-    if isinstance(dtype, (TimestampNTZType, TimestampType)):
+    if isinstance(dtype, TimestampNTZType):
+        return timestamp_text(col)
+    if isinstance(dtype, TimestampType):
         return F.date_format(F.col(col), "yyyy-MM-dd HH:mm:ss")
     return F.col(col).cast("string")
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.scalar import MONEY, MONEY_SUM, days_between, haversine_km, month_text, seconds_between
+from tessera.functions.scalar import (MONEY, MONEY_SUM, days_between, haversine_km, month_text,
+                                     parse_timestamp_text, seconds_between)
 from tessera.operators.aggregates import exact_quantiles, money_sum
 from tessera.operators.windows import sequence_within_group, top_n_per_group
 from tessera.plans.warehouse import StarSchema
@@ -390,3 +391,15 @@ def category_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
                              & (F.col("_m") == F.col("_pm")), "left")
     return joined.select("product_category_name", "purchase_month", "n_items", "revenue",
                          (F.col("revenue") - F.col("_prev")).alias("revenue_change"))
+
+
+def review_response_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Exact median and 90th percentile of hours from review creation to answer, per
+    creation month (rows with both dates parsed; repeats counted; negative lags kept)."""
+    r = StarSchema(spark, root).raw("order_reviews").select(
+        parse_timestamp_text("review_creation_date").alias("_c"),
+        parse_timestamp_text("review_answer_timestamp").alias("_a"))
+    lags = r.where(F.col("_c").isNotNull() & F.col("_a").isNotNull()).select(
+        month_text("_c").alias("creation_month"), (seconds_between("_c", "_a") / 3600.0).alias("hours"))
+    q = exact_quantiles(lags, "hours", [0.5, 0.9], ["creation_month"], names=["p50_hours", "p90_hours"])
+    return q.select("creation_month", F.col("n").alias("n_reviews"), "p50_hours", "p90_hours")

@@ -189,3 +189,14 @@ CATEGORY_MONTHLY_TREND_SQL = with_ctes(STAR_CTES, body="""
 SELECT m.product_category_name, m.purchase_month, m.n_items, m.revenue, m.revenue - p.revenue AS revenue_change
 FROM monthly m LEFT JOIN monthly p
   ON m.product_category_name IS NOT DISTINCT FROM p.product_category_name AND p.d = m.d - INTERVAL 1 MONTH""")
+
+_PARSE_TS = ("CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "
+             "THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END")
+
+REVIEW_RESPONSE_HOURS_SQL = f"""
+SELECT strftime(c, '%Y-%m') AS creation_month, count(*) AS n_reviews,
+       quantile_cont((epoch_us(a) - epoch_us(c)) / 1e6 / 3600, 0.5) AS p50_hours,
+       quantile_cont((epoch_us(a) - epoch_us(c)) / 1e6 / 3600, 0.9) AS p90_hours
+FROM (SELECT {_PARSE_TS.format(c='review_creation_date')} AS c, {_PARSE_TS.format(c='review_answer_timestamp')} AS a
+      FROM order_reviews)
+WHERE c IS NOT NULL AND a IS NOT NULL GROUP BY 1"""

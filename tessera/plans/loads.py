@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.scalar import day_text, month_text
 from tessera.operators.dedup import assign_surrogate_key, keep_first, keep_last
 from tessera.operators.joins import left_join
 from tessera.operators.ordering import global_index
@@ -113,7 +114,7 @@ def fact_by_purchase_month(spark: SparkSession, root: str) -> DataFrame:
     """Write the fact partitioned by purchase month (``YYYY-MM``; null for unmatched
     orders), replacing only the partitions written; report rows per partition."""
     fact = StarSchema(spark, root).fact_order_items().withColumn(
-        "purchase_month", F.date_format("order_purchase_timestamp", "yyyy-MM"))
+        "purchase_month", month_text("order_purchase_timestamp"))
     path = job_dir(spark, "fact_by_purchase_month", root)
     (fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("purchase_month").parquet(path))
@@ -145,7 +146,7 @@ def incremental_fact_load(spark: SparkSession, root: str, stop_after: int | None
     folder = job_dir(spark, "incremental_fact_load", root)
     staged, target, log = f"{folder}/staged", f"{folder}/fact", f"{folder}/commits"
     fact = StarSchema(spark, root).fact_order_items().withColumn(
-        "purchase_date", F.date_format("order_purchase_timestamp", "yyyy-MM-dd"))
+        "purchase_date", day_text("order_purchase_timestamp"))
     fact.write.mode("overwrite").partitionBy("purchase_date").parquet(staged)
     stage = spark.read.parquet(staged)
     # One entry per calendar day: small enough to collect.

@@ -9,16 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tessera.functions.scalar import MONEY, MONEY_SUM, parse_timestamp_text
+from tessera.functions.scalar import MONEY, MONEY_SUM, micros_to_ntz, ntz_to_micros, parse_timestamp_text
 from tessera.operators.dedup import keep_last
 from tessera.plans.warehouse import ITEM_COLUMNS, ORDER_COLUMNS, StarSchema, fact_order_items
 from tessera.schemas import raw_schema
 from tessera.session import job_dir
 from tessera.sources.sinks import VersionedTable, write_table
 
-def _epoch():
-    """1970-01-01 00:00:00 as a naive timestamp."""
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
 
 
 def stream_table(spark: SparkSession, source: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -111,7 +109,7 @@ def stream_latest_review_scores(spark: SparkSession, root: str, source: str | No
     answered = parse_timestamp_text("review_answer_timestamp")
     rows = (reviews.where(F.col("order_id").isNotNull())
             .select("order_id", "review_score",
-                    F.timestamp_diff("MICROSECOND", _epoch(), answered).alias("t")))
+                    ntz_to_micros(answered).alias("t")))
     scores = rows.groupBy("order_id").applyInPandasWithState(
         _latest_scores, outputStructType="order_id string, average_review_score double",
         stateStructType="t long, total double, n long", outputMode="update",
@@ -200,13 +198,13 @@ def stream_hourly_orders_watermarked(spark: SparkSession, root: str, source: str
     src = source or root
     folder = job_dir(spark, "stream_hourly_orders_watermarked", src)
     events = stream_table(spark, src, "market_orders", files_per_batch).select(
-        F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), "order_purchase_timestamp"))
+        F.timestamp_micros(ntz_to_micros("order_purchase_timestamp"))
         .alias("event_time"))
     hourly = (events.withWatermark("event_time", "1 day").groupBy(F.window("event_time", "1 hour"))
               .agg(F.count(F.lit(1)).alias("n_orders")))
 
     def wall(c):
-        return F.timestamp_add("MICROSECOND", F.unix_micros(c), _epoch())
+        return micros_to_ntz(F.unix_micros(c))
 
     out = hourly.select(wall(F.col("window.start")).alias("hour_start"),
                         wall(F.col("window.end")).alias("hour_end"), "n_orders")

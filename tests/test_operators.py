@@ -249,3 +249,28 @@ def test_source_position_across_part_files(spark):
         expected_order += [r.v for r in spark.read.parquet(f"{folder}/t/{f}").collect()]
     assert [v for _, v in got] == expected_order
     assert [p for p, _ in got] == list(range(6))
+
+
+def test_naive_timestamps_ignore_the_session_zone(spark):
+    """Wall-clock times that fall in a daylight-saving gap of the session zone
+    (the test session runs in America/Sao_Paulo) keep their text and differences."""
+    from tessera.functions.scalar import (days_between, micros_to_ntz, month_text, ntz_to_micros,
+                                          seconds_between, timestamp_text)
+    from tessera.sources.csv import read_csv_export, write_csv_export
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/Sao_Paulo"
+    df = spark.createDataFrame([("2017-10-15 00:30:00", "2017-10-16 16:24:45")], "a string, b string").select(
+        F.col("a").cast("timestamp_ntz").alias("a"), F.col("b").cast("timestamp_ntz").alias("b"))
+    r = df.select(timestamp_text("a").alias("t"), month_text("a").alias("m"),
+                  seconds_between("a", "b").alias("s"), days_between("b", "a").alias("d"),
+                  micros_to_ntz(ntz_to_micros("a")).alias("back")).first()
+    assert (r.t, r.m, r.s) == ("2017-10-15 00:30:00", "2017-10", 143685.0)
+    assert math.isclose(r.d, -143685.0 / 86400)
+    assert str(r.back) == "2017-10-15 00:30:00"
+    folder = tempfile.mkdtemp(prefix="tessera-gap-")
+    orders = df.select(F.lit("o1").alias("order_id"), F.lit("c1").alias("customer_id"),
+                       F.lit("delivered").alias("order_status"), F.col("a").alias("order_purchase_timestamp"),
+                       *[F.col("b").alias(c) for c in ["order_approved_at", "order_delivered_carrier_date",
+                                                        "order_delivered_customer_date", "order_estimated_delivery_date"]])
+    write_csv_export(orders, folder + "/o")
+    back = read_csv_export(spark, folder + "/o", "market_orders").first()
+    assert str(back.order_purchase_timestamp) == "2017-10-15 00:30:00"
