@@ -11,16 +11,16 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from tessera.functions.scalar import day_text, month_text
 from tessera.operators.dedup import assign_surrogate_key, keep_first, keep_last
-from tessera.operators.joins import left_join
 from tessera.operators.ordering import global_index
-from tessera.operators.windows import sequence_within_group
 from tessera.operators.profiling import table_shape, union_all
-from tessera.plans.warehouse import ORDER_COLUMNS, StarSchema
+from tessera.operators.windows import sequence_within_group
+from tessera.plans.warehouse import ORDER_COLUMNS, StarSchema, fact_order_items
 from tessera.schemas import RAW_TABLES, TIMESTAMP_TEXT_COLUMNS, raw_schema
 from tessera.session import job_dir
 from tessera.sources.csv import conform, read_csv_export, write_csv_export
@@ -36,7 +36,6 @@ def _parallel(fn, items, threads: int = 8):
 
 def typed_schema(table: str):
     """The declared schema with timestamp text columns typed as timestamps."""
-    from pyspark.sql.types import StructField, StructType, TimestampNTZType
     text_ts = set(TIMESTAMP_TEXT_COLUMNS.get(table, ()))
     return StructType([StructField(f.name, TimestampNTZType() if f.name in text_ts else f.dataType, True)
                        for f in raw_schema(table).fields])
@@ -99,7 +98,6 @@ def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
                                      ("dim_products", star.dim_products())]))
     written.update(_parallel(write, [("payments_agg", star.payments_agg()),
                                      ("latest_review_scores", star.latest_review_scores())]))
-    from tessera.plans.warehouse import fact_order_items
     fact = fact_order_items(star.raw("order_items"), star.raw("market_orders"), written["dim_customers"],
                             written["dim_sellers"], written["dim_products"], written["payments_agg"],
                             written["latest_review_scores"])

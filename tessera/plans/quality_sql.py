@@ -1,8 +1,7 @@
 """DuckDB SQL stating what the data-quality checks return.  Used to test the Spark jobs."""
 
 from tessera.plans.quality import ID_COLUMNS, RELATIONSHIPS
-from tessera.plans.star_sql import (DIM_PRODUCTS_CTE, GEOLOCATION_CLEANED_CTE, ORDER_SNAPSHOT_CTE,
-                                    PAYMENTS_AGG_CTE, with_ctes)
+from tessera.plans.star_sql import GEOLOCATION_CLEANED_CTE, ORDER_SNAPSHOT_CTE, PAYMENTS_AGG_CTE, with_ctes
 
 _PARSE = ("CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "
           "THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END")

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.schemas import RAW_DDL, raw_schema
 from tessera.sources.position import POSITION, with_source_position
@@ -41,6 +38,3 @@ def read_raw(spark: SparkSession, root: str, names: list[str] | tuple[str, ...]
     """Bind the raw tables under ``root`` to their names."""
     return {n: read_table(spark, root, n, position=position) for n in (names or RAW_DDL)}
 
-
-def exists(path: str) -> bool:
-    return os.path.exists(path.removeprefix("file:"))
