@@ -43,28 +43,33 @@ def get_session(master: str | None = None, app_name: str = "tessera",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for written tables and streaming checkpoints.
 
-    It is the session's checkpoint directory (``spark.checkpoint.dir`` or one
-    set with ``setCheckpointDir``).  Only when none is configured, as in a local
-    run, a fresh folder is made and registered as the checkpoint directory.
+    It is the configured ``spark.checkpoint.dir``, so every session of the
+    same deployment finds earlier outputs and checkpoints there (Spark itself
+    checkpoints into a per-session subfolder of it).  A directory set only with
+    ``setCheckpointDir`` is used through its parent for the same reason.  Only
+    when neither is configured, as in a local run, a fresh folder is made and
+    registered as the checkpoint directory.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and sc.getCheckpointDir():
+        configured = sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
     if not configured:
         configured = tempfile.mkdtemp(prefix="tessera-")
-    sc.setCheckpointDir(configured)
-    return (sc.getCheckpointDir() or configured).rstrip("/")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    return configured.rstrip("/")
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """Deterministic output folder of ``job`` for the input at ``source``.
 
     The same job over the same input always lands in the same folder, so a
-    rerun after a stop replaces its earlier output instead of adding to it.
+    rerun after a stop replaces its earlier output (or resumes its stream)
+    instead of adding to it.
     """
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    where = source if "://" in source else os.path.abspath(source)
+    tag = hashlib.sha1(where.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/tessera/{tag}/{job}"
 
 
