@@ -110,3 +110,46 @@ def test_restart_continues_with_new_files(spark, sf001):
     add_part(3)
     final = jobs.stream_payment_totals(spark, sf001, folder, files_per_batch=1)
     assert _multiset(final) == _multiset(star.payments_agg(spark, sf001))
+
+
+def test_restart_in_a_new_process_resumes(spark, sf001):
+    """A second driver process with the same checkpoint folder resumes the stream."""
+    import os
+    import subprocess
+    import sys
+    folder = tempfile.mkdtemp(prefix="tessera-stream-proc-")
+    checkpoints = tempfile.mkdtemp(prefix="tessera-stream-ckpt-")
+    df = read_table(spark, sf001, "order_payments", position=True)
+    n = df.count()
+
+    def add_part(i):
+        lo, hi = n * i // PARTS, n * (i + 1) // PARTS
+        (df.where((F.col(POSITION) >= lo) & (F.col(POSITION) < hi)).orderBy(POSITION).drop(POSITION)
+         .coalesce(1).write.mode("append").parquet(f"{folder}/order_payments.parquet"))
+        time.sleep(0.05)
+
+    script = (
+        "import sys\n"
+        "from tessera.session import get_session\n"
+        "from tessera.streaming import jobs\n"
+        f"s = get_session('local[2]', shuffle_partitions=2, extra_conf={{'spark.checkpoint.dir': {checkpoints!r}}})\n"
+        f"print(jobs.stream_payment_totals(s, {sf001!r}, {folder!r}, files_per_batch=1).count())\n")
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=repo)
+
+    def run():
+        out = subprocess.run([sys.executable, "-c", script], env=env, capture_output=True, text=True, timeout=600)
+        assert out.returncode == 0, out.stderr[-2000:]
+
+    add_part(0)
+    add_part(1)
+    run()
+    add_part(2)
+    add_part(3)
+    run()
+    from tessera.session import job_dir
+    table = f"{checkpoints}/tessera/{job_dir(spark, 'stream_payment_totals', folder).split('/tessera/')[1]}/table"
+    from tessera.sources.sinks import VersionedTable
+    final = VersionedTable(spark, table).current().drop("v")
+    assert _multiset(final, ["order_id", "total_payment_value", "payment_installments"]) == \
+        _multiset(star.payments_agg(spark, sf001))
