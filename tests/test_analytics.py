@@ -4,7 +4,6 @@ exact answers within their stated error."""
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.plans import analytics, analytics_sql
 from tests.conftest import assert_same_rows, duck

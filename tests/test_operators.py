@@ -6,7 +6,6 @@ import math
 import tempfile
 
 import numpy as np
-import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from tessera.functions.scalar import parse_timestamp_text, product_volume
 from tessera.operators.aggregates import exact_quantiles, mean_at_latest
 from tessera.operators.dedup import assign_surrogate_key, keep_first, keep_last
-from tessera.operators.joins import left_join, translate_values
+from tessera.operators.joins import translate_values
 from tessera.operators.ordering import global_index
 from tessera.operators.profiling import (column_summary, date_range, describe_categorical,
                                          duplicate_key_count, histogram, key_uniqueness, value_counts)
