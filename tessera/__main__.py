@@ -26,7 +26,8 @@ def main() -> None:
     package = "tessera.streaming" if module_name == "jobs" else "tessera.plans"
     job = getattr(importlib.import_module(f"{package}.{module_name}"), func_name)
     spark = get_session(args.master)
-    job(spark, args.root).write.mode("overwrite").parquet(args.output)
+    # The output folder must not exist yet: nothing given on the command line is overwritten.
+    job(spark, args.root).write.mode("errorifexists").parquet(args.output)
 
 
 if __name__ == "__main__":

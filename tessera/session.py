@@ -48,13 +48,17 @@ def shared_dir(spark: SparkSession) -> str:
     checkpoints into a per-session subfolder of it).  A directory set only with
     ``setCheckpointDir`` is used through its parent for the same reason.  Only
     when neither is configured, as in a local run, a fresh folder is made and
-    registered as the checkpoint directory.
+    registered as the checkpoint directory; on a cluster a missing setting is
+    an error, as a machine-local folder would not be shared.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured and sc.getCheckpointDir():
         configured = sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster "
+                             "(job outputs and streaming checkpoints are kept there)")
         configured = tempfile.mkdtemp(prefix="tessera-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(configured)
