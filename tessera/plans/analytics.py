@@ -403,3 +403,47 @@ def review_response_hours(spark: SparkSession, root: str) -> DataFrame:
         month_text("_c").alias("creation_month"), (seconds_between("_c", "_a") / 3600.0).alias("hours"))
     q = exact_quantiles(lags, "hours", [0.5, 0.9], ["creation_month"], names=["p50_hours", "p90_hours"])
     return q.select("creation_month", F.col("n").alias("n_reviews"), "p50_hours", "p90_hours")
+
+
+def freight_by_distance_band(spark: SparkSession, root: str, band_km: float = 250.0) -> DataFrame:
+    """Items, mean freight and freight share per band of customer-seller distance.
+
+    Fact rows with non-null price and freight whose customer and seller both
+    have coordinates; band = floor(distance / band_km) * band_km (its lower
+    bound in km).  Freight share = sum of freight / (sum of price + sum of freight).
+    """
+    star = StarSchema(spark, root)
+    cust = star.dim_customers().select("customer_key", F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng"))
+    sell = star.dim_sellers().select("seller_key", F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng"))
+    fact = (star.fact_order_items().where(F.col("price").isNotNull() & F.col("freight_value").isNotNull())
+            .join(cust, "customer_key").join(sell, "seller_key"))
+    dist = haversine_km("c_lat", "c_lng", "s_lat", "s_lng")
+    banded = fact.where(dist.isNotNull()).select(
+        (F.floor(dist / F.lit(band_km)) * F.lit(band_km)).cast("double").alias("distance_band_km"),
+        "price", "freight_value")
+    agg = banded.groupBy("distance_band_km").agg(
+        F.count(F.lit(1)).alias("n_items"), F.avg("freight_value").alias("avg_freight"),
+        F.sum(F.col("price").cast(MONEY)).alias("_p"), F.sum(F.col("freight_value").cast(MONEY)).alias("_f"))
+    denom = F.col("_p") + F.col("_f")
+    return agg.select("distance_band_km", "n_items", "avg_freight",
+                      (F.col("_f").cast("double") / F.when(denom != 0, denom.cast("double"))).alias("freight_share"))
+
+
+def repeat_purchase_by_first_review(spark: SparkSession, root: str) -> DataFrame:
+    """Share of persons who order again, by the latest review score of their first order.
+
+    A person's first order is their earliest purchase (ties by order id); its
+    average latest review score is rounded to a whole score (null when the
+    order has no score).  One row per first_score: n_persons, n_returning
+    (persons with at least two orders) and repeat_rate.
+    """
+    star = StarSchema(spark, root)
+    po = _persons_orders(star)
+    per_person = po.groupBy("customer_unique_id").agg(
+        F.min(F.struct("order_purchase_timestamp", "order_id")).alias("_first"),
+        F.count_distinct("order_id").alias("_n"))
+    scored = per_person.select("customer_unique_id", F.col("_first.order_id").alias("order_id"), "_n").join(
+        star.latest_review_scores(), "order_id", "left")
+    return (scored.groupBy(F.round("average_review_score").cast("int").alias("first_score"))
+            .agg(F.count(F.lit(1)).alias("n_persons"), F.count_if(F.col("_n") >= 2).cast("bigint").alias("n_returning"))
+            .withColumn("repeat_rate", F.col("n_returning") / F.col("n_persons")))

@@ -200,3 +200,25 @@ SELECT strftime(c, '%Y-%m') AS creation_month, count(*) AS n_reviews,
 FROM (SELECT {_PARSE_TS.format(c='review_creation_date')} AS c, {_PARSE_TS.format(c='review_answer_timestamp')} AS a
       FROM order_reviews)
 WHERE c IS NOT NULL AND a IS NOT NULL GROUP BY 1"""
+
+FREIGHT_BY_DISTANCE_BAND_SQL = with_ctes(STAR_CTES, body="""
+, d AS (SELECT f.price, f.freight_value,
+               2 * 6371.0 * asin(least(1.0, sqrt(pow(sin((radians(s.lat) - radians(c.lat)) / 2), 2)
+                 + cos(radians(c.lat)) * cos(radians(s.lat)) * pow(sin((radians(s.lng) - radians(c.lng)) / 2), 2)))) AS km
+        FROM fact_order_items f JOIN dim_customers c USING (customer_key) JOIN dim_sellers s USING (seller_key)
+        WHERE f.price IS NOT NULL AND f.freight_value IS NOT NULL)
+SELECT CAST(floor(km / 250.0) * 250.0 AS DOUBLE) AS distance_band_km, count(*) AS n_items,
+       avg(freight_value) AS avg_freight,
+       CASE WHEN sum(CAST(price AS DECIMAL(18,2))) + sum(CAST(freight_value AS DECIMAL(18,2))) <> 0
+            THEN CAST(sum(CAST(freight_value AS DECIMAL(18,2))) AS DOUBLE)
+                 / CAST(sum(CAST(price AS DECIMAL(18,2))) + sum(CAST(freight_value AS DECIMAL(18,2))) AS DOUBLE) END AS freight_share
+FROM d WHERE km IS NOT NULL GROUP BY 1""")
+
+REPEAT_PURCHASE_BY_FIRST_REVIEW_SQL = with_ctes(ORDER_SNAPSHOT_CTE, CUSTOMER_RECORDS_CTE, PERSON_ORDERS_CTE,
+                                                LATEST_REVIEW_SCORES_CTE, body="""
+, per_person AS (SELECT customer_unique_id, arg_min(order_id, (order_purchase_timestamp, order_id)) AS first_order,
+                        count(DISTINCT order_id) AS n FROM person_orders GROUP BY 1)
+SELECT CAST(round(r.average_review_score) AS INTEGER) AS first_score, count(*) AS n_persons,
+       count(*) FILTER (WHERE p.n >= 2) AS n_returning,
+       (count(*) FILTER (WHERE p.n >= 2)) / count(*) AS repeat_rate
+FROM per_person p LEFT JOIN latest_review_scores r ON r.order_id = p.first_order GROUP BY 1""")

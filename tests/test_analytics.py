@@ -14,7 +14,8 @@ EXACT = ["monthly_gmv", "delivery_performance_by_state", "review_score_by_delive
          "category_pairs_in_orders", "top_products_per_category", "monthly_seller_leaderboard",
          "days_between_orders", "freight_share_by_category", "installments_by_payment_type",
          "order_summary", "seller_shipping_sla", "approval_lag_percentiles", "cohort_retention",
-         "rfm_scores", "seller_delivery_scorecard", "category_monthly_trend", "review_response_hours"]
+         "rfm_scores", "seller_delivery_scorecard", "category_monthly_trend", "review_response_hours",
+         "freight_by_distance_band", "repeat_purchase_by_first_review"]
 
 
 @pytest.mark.parametrize("name", EXACT)
