@@ -447,3 +447,23 @@ def repeat_purchase_by_first_review(spark: SparkSession, root: str) -> DataFrame
     return (scored.groupBy(F.round("average_review_score").cast("int").alias("first_score"))
             .agg(F.count(F.lit(1)).alias("n_persons"), F.count_if(F.col("_n") >= 2).cast("bigint").alias("n_returning"))
             .withColumn("repeat_rate", F.col("n_returning") / F.col("n_persons")))
+
+
+def seller_cohort_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Sellers by the month of their first sale, and how many sell again in each later month.
+
+    A seller sells in a month when one of its item rows belongs to a current
+    order purchased that month.  One row per (cohort_month, months_since):
+    n_sellers, the sellers of that cohort with a sale that month.
+    """
+    star = StarSchema(spark, root)
+    items = star.raw("order_items").where(F.col("seller_id").isNotNull()).select("order_id", "seller_id")
+    months = star.orders().where(F.col("order_purchase_timestamp").isNotNull()).select(
+        "order_id", _month_index("order_purchase_timestamp").alias("m"))
+    active = items.join(months, "order_id").select("seller_id", "m").distinct()
+    first = active.groupBy("seller_id").agg(F.min("m").alias("c"))
+    out = active.join(first, "seller_id").groupBy("c", (F.col("m") - F.col("c")).cast("int").alias("months_since")).agg(
+        F.count(F.lit(1)).alias("n_sellers"))
+    cohort_month = F.format_string("%04d-%02d", F.floor((F.col("c") - 1) / 12).cast("int"),
+                                   ((F.col("c") - 1) % 12 + 1).cast("int"))
+    return out.select(cohort_month.alias("cohort_month"), "months_since", "n_sellers")

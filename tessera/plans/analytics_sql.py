@@ -222,3 +222,12 @@ SELECT CAST(round(r.average_review_score) AS INTEGER) AS first_score, count(*) A
        count(*) FILTER (WHERE p.n >= 2) AS n_returning,
        (count(*) FILTER (WHERE p.n >= 2)) / count(*) AS repeat_rate
 FROM per_person p LEFT JOIN latest_review_scores r ON r.order_id = p.first_order GROUP BY 1""")
+
+SELLER_COHORT_ACTIVITY_SQL = with_ctes(ORDER_SNAPSHOT_CTE, body="""
+, active AS (SELECT DISTINCT i.seller_id, year(o.order_purchase_timestamp) * 12 + month(o.order_purchase_timestamp) AS m
+             FROM order_items i JOIN orders_now o USING (order_id)
+             WHERE i.seller_id IS NOT NULL AND o.order_purchase_timestamp IS NOT NULL),
+first AS (SELECT seller_id, min(m) AS c FROM active GROUP BY 1)
+SELECT printf('%04d-%02d', CAST(floor((c - 1) / 12) AS INTEGER), CAST((c - 1) % 12 + 1 AS INTEGER)) AS cohort_month,
+       CAST(m - c AS INTEGER) AS months_since, count(*) AS n_sellers
+FROM active JOIN first USING (seller_id) GROUP BY 1, 2""")

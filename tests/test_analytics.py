@@ -15,7 +15,7 @@ EXACT = ["monthly_gmv", "delivery_performance_by_state", "review_score_by_delive
          "days_between_orders", "freight_share_by_category", "installments_by_payment_type",
          "order_summary", "seller_shipping_sla", "approval_lag_percentiles", "cohort_retention",
          "rfm_scores", "seller_delivery_scorecard", "category_monthly_trend", "review_response_hours",
-         "freight_by_distance_band", "repeat_purchase_by_first_review"]
+         "freight_by_distance_band", "repeat_purchase_by_first_review", "seller_cohort_activity"]
 
 
 @pytest.mark.parametrize("name", EXACT)
