@@ -123,20 +123,30 @@ def fact_order_items(items: DataFrame, orders: DataFrame, dim_cust: DataFrame,
     """Every item row enriched by left joins: its order rows (each matching order row
     gives a fact row), the three surrogate keys, payment totals and review score.
 
-    A null key matches a null key.  The three joins on ``order_id`` are done
-    back to back on identical key expressions so they share one partitioning of
-    the items; the dimension joins follow.  Reordering left joins whose right
+    A null key matches a null key.  Items with an order id are joined to orders,
+    payments and reviews by plain equality, which lets the three joins share
+    one partitioning of the items with the hash partitioning of the two
+    order-level aggregates (a null-safe key would re-shuffle both); the rare
+    items without an order id take the null-matches-null joins in a branch of
+    their own.  The dimension keys follow.  Reordering left joins whose right
     sides are unique per key does not change the result.
     """
-    fact = left_join(items.select(*ITEM_COLUMNS), orders.select(*ORDER_COLUMNS), "order_id",
-                     null_safe=True)
-    fact = left_join(fact, payments, "order_id", null_safe=True)
-    fact = left_join(fact, reviews, "order_id", null_safe=True)
-    fact = left_join(fact, dim_cust.select("customer_id", "customer_key"), "customer_id",
-                     null_safe=True)
+    item_rows = items.select(*ITEM_COLUMNS)
+    order_rows = orders.select(*ORDER_COLUMNS)
+    no_id = F.col("order_id").isNull()
+
+    def by_order(rows: DataFrame, o: DataFrame, p: DataFrame, r: DataFrame, null_safe: bool) -> DataFrame:
+        out = left_join(rows, o, "order_id", null_safe=null_safe)
+        out = left_join(out, p, "order_id", null_safe=null_safe)
+        return left_join(out, r, "order_id", null_safe=null_safe)
+
+    keyed = by_order(item_rows.where(~no_id), order_rows, payments, reviews, null_safe=False)
+    unkeyed = by_order(item_rows.where(no_id), order_rows.where(no_id), payments.where(no_id),
+                       reviews.where(no_id), null_safe=True)
+    fact = keyed.unionByName(unkeyed)
+    fact = left_join(fact, dim_cust.select("customer_id", "customer_key"), "customer_id", null_safe=True)
     fact = left_join(fact, dim_sell.select("seller_id", "seller_key"), "seller_id", null_safe=True)
-    fact = left_join(fact, dim_prod.select("product_id", "product_key"), "product_id",
-                     null_safe=True)
+    fact = left_join(fact, dim_prod.select("product_id", "product_key"), "product_id", null_safe=True)
     return fact.select(*FACT_COLUMNS)
 
 

@@ -31,14 +31,15 @@ def test_order_joins_share_one_partitioning(spark, sf01):
         plan = plan_text(StarSchema(spark, sf01).fact_order_items())
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    tree = plan.split("\n\n")[0]
-    # Items are shuffled once for the orders, payments and reviews joins and once per
-    # key lookup (4); orders 1; payments 2 and reviews 3 (their aggregates, then the
-    # null-safe join key); each key map 2 (aggregate, then the null-safe join key).
-    assert len(re.findall(r"Exchange", tree)) <= 16
-    # No exchange between the orders, payments and reviews joins on the items side.
-    joins = re.findall(r"SortMergeJoin LeftOuter \((\d+)\)", tree)
-    assert len(joins) == 6
+    lines = plan.split("\n\n")[0].splitlines()
+    # The payments and reviews aggregates feed their joins without another shuffle:
+    # their hash partitioning on order_id is the items' partitioning.
+    direct = [i for i in range(len(lines) - 1)
+              if "+- Sort (" in lines[i] and "+- HashAggregate (" in lines[i + 1]]
+    assert direct, "payments aggregate is re-shuffled before its join"
+    direct_sort_agg = [i for i in range(len(lines) - 2)
+                       if "+- Project (" in lines[i] and "+- SortAggregate (" in lines[i + 1]]
+    assert direct_sort_agg, "review aggregate is re-shuffled before its join"
 
 
 def test_filters_reach_the_scan(spark, sf01):
