@@ -273,3 +273,17 @@ def test_naive_timestamps_ignore_the_session_zone(spark):
     write_csv_export(orders, folder + "/o")
     back = read_csv_export(spark, folder + "/o", "market_orders").first()
     assert str(back.order_purchase_timestamp) == "2017-10-15 00:30:00"
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.sampled_from(["x", "y", "z"])), max_size=8),
+       st.lists(st.sampled_from(["a", "b", "c", "d", None]), min_size=1, max_size=20))
+def test_translate_values_matches_dict_replace(spark, lookup, values):
+    table = spark.createDataFrame([(k, v, i) for i, (k, v) in enumerate(lookup)] or [("_", "_", 0)],
+                                  f"k string, v string, {POSITION} long")
+    if not lookup:
+        table = table.where(F.lit(False))
+    mapping = dict(lookup)  # later duplicates overwrite earlier ones
+    df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "c string, i int")
+    got = [r.c for r in translate_values(df, "c", table, "k", "v").orderBy("i").collect()]
+    assert got == [mapping.get(v, v) if v is not None else None for v in values]
