@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_pairs
+from tessera.llm.byte_pairs import encoder
 from tessera.llm.texts import as_text, map_batches
 
 
@@ -18,7 +18,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", key:
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids = byte_pairs.encode(spec, as_text(batch["text"]))
+        ids = encoder(spec).encode(as_text(batch["text"]))
         return pa.RecordBatch.from_arrays([batch["key"], pa.array(ids, pa.binary())], ["key", "token_ids"])
 
     kind = rows.schema["key"].dataType.simpleString()
@@ -34,7 +34,7 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str, key: str = "doc_id") ->
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids = [x or b"" for x in batch["token_ids"].to_pylist()]
         return pa.RecordBatch.from_arrays(
-            [batch["key"], pa.array(ids, pa.binary()), pa.array(byte_pairs.decode(spec, ids), pa.string())],
+            [batch["key"], pa.array(ids, pa.binary()), pa.array(encoder(spec).decode(ids), pa.string())],
             ["key", "token_ids", "decoded"])
 
     kind = rows.schema["key"].dataType.simpleString()

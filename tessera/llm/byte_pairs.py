@@ -11,11 +11,12 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable
-from functools import lru_cache
 
 import numpy as np
 import regex
 
+from tessera.llm.texts import worker_memory
+
 #: How byte-level BPE splits text before merging (published with the vocabulary format).
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -148,13 +149,6 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-_encoder = lru_cache(maxsize=2)(BytePairEncoder)
-
-
-def encode(spec: str, texts: list[str]) -> list[bytes]:
-    """``texts`` encoded by the tokenizer file ``spec``, which a worker reads once."""
-    return _encoder(spec).encode(texts)
-
-
-def decode(spec: str, ids: list[bytes]) -> list[str]:
-    return _encoder(spec).decode(ids)
+def encoder(spec: str) -> BytePairEncoder:
+    """The encoder of the tokenizer file ``spec``, which a worker reads once."""
+    return worker_memory(f"byte pairs {hash(spec)}", lambda: BytePairEncoder(spec))

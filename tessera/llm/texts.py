@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+import types
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -36,3 +38,15 @@ def as_bytes(column: pa.Array) -> list[bytes]:
 def as_text(column: pa.Array) -> list[str]:
     """The values of a string column; null becomes empty."""
     return [v or "" for v in column.to_pylist()]
+
+
+def worker_memory(name: str, make: Callable[[], object]) -> object:
+    """The object called ``name`` in this Python process, made on first use.
+
+    Functions of this package travel to executors by value, so their module's
+    globals last for one task.  What is kept here lasts as long as the worker.
+    """
+    memory = sys.modules.setdefault("_tessera_worker_memory", types.ModuleType("_tessera_worker_memory"))
+    if not hasattr(memory, name):
+        setattr(memory, name, make())
+    return getattr(memory, name)

@@ -15,8 +15,8 @@ import pyspark
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm import token_format
 from tessera.llm.texts import STEP_ROWS, as_text
+from tessera.llm.token_format import TokenFileWriter, read_token_file, tokenizer
 
 #: Ids after which a task begins a new file.
 FILE_IDS = 1 << 25
@@ -51,10 +51,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         for batch in batches:
             for at in range(0, batch.num_rows, STEP_ROWS):
                 few = batch.slice(at, STEP_ROWS)
-                for doc_id, ids in zip(few["key"].to_pylist(), token_format.encode(spec, as_text(few["text"]))):
+                for doc_id, ids in zip(few["key"].to_pylist(), tokenizer(spec).encode(as_text(few["text"]))):
                     if out is None:
                         path = f"{folder}/ids-{part:05d}-{n_files:04d}-{attempt}.pfor"
-                        out = token_format.TokenFileWriter(path)
+                        out = TokenFileWriter(path)
                     out.add(doc_id, ids + end)
                     if out.n_ids >= FILE_IDS:
                         finish()
@@ -89,7 +89,7 @@ def read_token_files(manifest: DataFrame, key: str = "doc_id") -> DataFrame:
         for batch in batches:
             for path, start in zip(batch["path"].to_pylist(), batch["start"].to_pylist()):
                 rows: list[tuple] = []
-                for doc_id, ids in token_format.read_token_file(path):
+                for doc_id, ids in read_token_file(path):
                     rows.append((doc_id, start, ids.tobytes()))
                     start += len(ids)
                     if len(rows) == STEP_ROWS:

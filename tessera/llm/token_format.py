@@ -14,17 +14,18 @@ import re
 import struct
 import uuid
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 from pyarrow import fs
 from tokenizers import Tokenizer
 
+from tessera.llm.texts import worker_memory
+
 BLOCK = 4096
 FITTING = 95
 MAGIC = b"PFORTOK1"
-HEADER = struct.Struct("<IIHH")  # ids, minimum, width, exceptions
-FOOTER = struct.Struct("<QQQ8s")  # blocks, documents, start of the tables, magic
+HEADER = "<IIHH"  # ids, minimum, width, exceptions
+FOOTER = "<QQQ8s"  # blocks, documents, start of the tables, magic
 
 #: Runs of characters without Unicode's White_Space property.
 WORD = re.compile("[^\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+")
@@ -95,12 +96,9 @@ class WordTokenizer:
         known.update(zip(plain, map(b"".join, ids_of)))
 
 
-_tokenizer = lru_cache(maxsize=2)(WordTokenizer)
-
-
-def encode(spec: str, texts: list[str]) -> list[bytes]:
-    """``texts`` encoded by the tokenizer file ``spec``, which a worker reads once."""
-    return _tokenizer(spec).encode(texts)
+def tokenizer(spec: str) -> WordTokenizer:
+    """The tokenizer of the file ``spec``, which a worker reads once."""
+    return worker_memory(f"word tokenizer {hash(spec)}", lambda: WordTokenizer(spec))
 
 
 def pack_block(ids: np.ndarray) -> bytes:
@@ -111,14 +109,14 @@ def pack_block(ids: np.ndarray) -> bytes:
     width = int(np.partition(rest, min(cut, len(rest) - 1))[min(cut, len(rest) - 1)]).bit_length()
     at = np.flatnonzero(rest.astype(np.uint64) >> np.uint64(width))
     bits = np.unpackbits(rest.view(np.uint8).reshape(-1, 4), axis=1, bitorder="little", count=width)
-    return (HEADER.pack(len(ids), low, width, len(at)) + np.packbits(bits, bitorder="little").tobytes()
+    return (struct.pack(HEADER, len(ids), low, width, len(at)) + np.packbits(bits, bitorder="little").tobytes()
             + at.astype("<u2").tobytes() + rest[at].tobytes())
 
 
 def unpack_block(block: bytes) -> np.ndarray:
     """The ids of a block."""
-    n, low, width, n_out = HEADER.unpack_from(block)
-    start, packed = HEADER.size, (n * width + 7) // 8
+    n, low, width, n_out = struct.unpack_from(HEADER, block)
+    start, packed = struct.calcsize(HEADER), (n * width + 7) // 8
     bits = np.unpackbits(np.frombuffer(block, np.uint8, packed, start), bitorder="little", count=n * width)
     whole = np.zeros((n, 32), np.uint8)
     whole[:, :width] = bits.reshape(n, width)
@@ -160,7 +158,7 @@ class TokenFileWriter:
             self._write_blocks(self.n_waiting)
         tables = self.out.tell()
         self.out.write(np.array(self.starts, "<u8").tobytes() + np.array(self.docs, "<i8").tobytes())
-        self.out.write(FOOTER.pack(len(self.starts), len(self.docs), tables, MAGIC))
+        self.out.write(struct.pack(FOOTER, len(self.starts), len(self.docs), tables, MAGIC))
         self.out.close()
         self.files.move(self.temporary, self.path)
 
@@ -170,7 +168,7 @@ def read_token_file(path: str) -> Iterator[tuple[int, np.ndarray]]:
     files, name = fs.FileSystem.from_uri(path)
     with files.open_input_file(name) as f:
         size = f.size()
-        n_blocks, n_docs, tables, magic = FOOTER.unpack(f.read_at(FOOTER.size, size - FOOTER.size))
+        n_blocks, n_docs, tables, magic = struct.unpack(FOOTER, f.read_at(struct.calcsize(FOOTER), size - struct.calcsize(FOOTER)))
         if magic != MAGIC:
             raise ValueError(f"{path} is not a token file")
         found = f.read_at(8 * n_blocks + 16 * n_docs, tables)

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm import warc_format
 from tessera.llm.texts import STEP_ROWS
+from tessera.llm.warc_format import ArchiveWriter, read_archive, record
 from tessera.session import materialize
 
 #: Payloads from this many bytes on are stored once.
@@ -86,13 +86,13 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
                         continue
                     if out is not None and (out.shard != r["shard"] or out.n_bytes >= file_bytes):
                         made.append(out.close())
-                        out = warc_format.ArchiveWriter(folder, r["shard"], out.nth + 1 if out.shard == r["shard"] else 0)
-                    out = out or warc_format.ArchiveWriter(folder, r["shard"], 0)
+                        out = ArchiveWriter(folder, r["shard"], out.nth + 1 if out.shard == r["shard"] else 0)
+                    out = out or ArchiveWriter(folder, r["shard"], 0)
                     payload = (r["html"] or "").encode()
                     digest = hashlib.sha256(payload).hexdigest()
                     nth = seen[digest] = seen.get(digest, -1) + 1
                     first = now if nth and len(payload) >= REVISIT_BYTES else None
-                    out.add(warc_format.record(now, r["url"] or "", payload, refers.get(digest, first), nth, date))
+                    out.add(record(now, r["url"] or "", payload, refers.get(digest, first), nth, date))
         if out is not None:
             made.append(out.close())
         if made:
@@ -114,7 +114,7 @@ def read_archives(manifest: DataFrame, key: str = "page_id", payloads: bool = Tr
     kinds = (pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary())
 
     def rows_of(uri: str) -> Iterator[tuple]:
-        for fields, block in warc_format.read_archive(uri):
+        for fields, block in read_archive(uri):
             head, _, payload = block.partition(b"\r\n\r\n")
             digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
             whole = fields["WARC-Type"] == "response"
