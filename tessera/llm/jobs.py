@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.bpe import decode_ids, encode_texts
+from tessera.llm.decontamination import find_test_items
 from tessera.llm.files import new_folder
+from tessera.llm.licenses import scan_licenses
+from tessera.llm.quality import quality_rules
+from tessera.llm.simhash import near_duplicates
 from tessera.llm.token_files import read_token_files, write_token_files
 from tessera.llm.warc import read_archives, write_archives
 
@@ -53,3 +57,25 @@ def corpus_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_token_files(manifest).select(
         "doc_id", "start", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("token_ids").alias("ids_crc32"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Find every document that holds an item of the benchmark, give or take some edits."""
+    return find_test_items(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents whose SimHash fingerprints are at most four bits apart."""
+    return near_duplicates(documents(spark, folder))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Label every document with the licences that it names or quotes."""
+    return scan_licenses(documents(spark, folder))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count words, symbols and repeats of every document and say whether to keep it."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return quality_rules(documents(spark, folder), labels).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")

@@ -24,7 +24,7 @@ def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch |
         for batch in batches:
             for at in range(0, batch.num_rows, STEP_ROWS):
                 out = step(batch.slice(at, STEP_ROWS))
-                if out is not None and out.num_rows:
+                if out is not None and len(out):
                     yield out
 
     return df.mapInArrow(run, schema)
