@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import materialize
+from tessera.llm.files import stored
 
 #: The control strings of the format.  All start with ``<|``, which texts cannot contain once escaped.
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
@@ -46,7 +46,7 @@ def reply_branches(messages: DataFrame, keep: int = 1) -> DataFrame:
              .agg(F.min(F.struct("parent", "role", "text", "score")).alias("m"))
              .select("tree", "id", "m.*"))
     known = nodes.where("id IS NOT NULL").select(F.col("tree").alias("t"), F.col("id").alias("i"))
-    nodes = materialize(
+    nodes = stored(
         nodes.join(known, F.col("tree").eqNullSafe(F.col("t")) & (F.col("parent") == F.col("i")), "left")
         .select("tree", "id", "role", "text", F.col("i").alias("up0"),
                 F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("total"), F.lit(1).alias("depth")))
@@ -54,7 +54,7 @@ def reply_branches(messages: DataFrame, keep: int = 1) -> DataFrame:
     while (1 << k) <= n and not nodes.where(f"up{k} IS NOT NULL").isEmpty():
         above = nodes.select(F.col("tree").alias("t"), F.col("id").alias("i"), F.col(f"up{k}").alias(f"up{k + 1}"),
                              F.col("total").alias("more"), F.col("depth").alias("higher"))
-        nodes = materialize(
+        nodes = stored(
             nodes.join(above, F.col("tree").eqNullSafe(F.col("t")) & (F.col(f"up{k}") == F.col("i")), "left")
             .withColumn("total", F.col("total") + F.coalesce("more", F.lit(0.0)))
             .withColumn("depth", F.col("depth") + F.coalesce("higher", F.lit(0)))
@@ -85,7 +85,7 @@ def _best(leaves: DataFrame, keep: int) -> DataFrame:
     order = F.struct((-F.col("total")).alias("worse"), "id")
     found = leaves.groupBy("tree").agg(F.min(order).alias("b")).select("tree", "b.id", F.lit(1).alias("branch"))
     for rank in range(2, keep + 1):
-        found = materialize(found)
+        found = stored(found)
         taken = found.select(F.col("tree").alias("t"), F.col("id").alias("i"))
         rest = leaves.join(taken, F.col("tree").eqNullSafe(F.col("t")) & F.col("id").eqNullSafe(F.col("i")), "left_anti")
         found = found.unionByName(rest.groupBy("tree").agg(F.min(order).alias("b"))

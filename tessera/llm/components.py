@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import materialize
+from tessera.llm.files import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,15 +17,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     state is in stored tables, and a node with very many links is only ever the key
     of an aggregate that combines before the shuffle or of a join that can be split.
     """
-    links = materialize(links.select("a", "b").where("a != b").distinct())
+    links = stored(links.select("a", "b").where("a != b").distinct())
     labels = None
     while not links.isEmpty():
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        roots = materialize(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
+        roots = stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
                             .withColumn("root", F.least("node", "root")))
         while True:
             above = roots.select(F.col("node").alias("root"), F.col("root").alias("top"))
-            jumped = materialize(roots.join(above, "root").select("node", F.col("top").alias("root"),
+            jumped = stored(roots.join(above, "root").select("node", F.col("top").alias("root"),
                                                                   (F.col("top") != F.col("root")).alias("moved")))
             roots = jumped.drop("moved")
             if jumped.where("moved").isEmpty():
@@ -34,10 +34,10 @@ def connected_components(links: DataFrame) -> DataFrame:
             labels = roots.withColumnRenamed("root", "component")
         else:
             step = roots.select(F.col("node").alias("component"), "root")
-            labels = materialize(labels.join(step, "component", "left")
+            labels = stored(labels.join(step, "component", "left")
                                  .select("node", F.coalesce("root", "component").alias("component")))
         at = {c: roots.select(F.col("node").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab"}
-        links = materialize(links.join(at["a"], "a").join(at["b"], "b")
+        links = stored(links.join(at["a"], "a").join(at["b"], "b")
                             .select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
                             .where("a != b").distinct())
     return labels if labels is not None else links.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -15,7 +15,9 @@ from tessera.llm.bpe import decode_ids, encode_texts
 from tessera.llm.decontamination import find_test_items
 from tessera.llm.files import new_folder
 from tessera.llm.licenses import scan_licenses
+from tessera.llm.line_dedup import remove_repeated_lines
 from tessera.llm.quality import quality_rules
+from tessera.llm.repeats import remove_repeats, whole_texts
 from tessera.llm.simhash import near_duplicates
 from tessera.llm.token_files import read_token_files, write_token_files
 from tessera.llm.warc import read_archives, write_archives
@@ -37,11 +39,11 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
 
 
-def token_digests(encoded: DataFrame) -> DataFrame:
-    """Counts and digests of the ids and decoded texts that ``decode_ids`` returns."""
+def token_digests(encoded: DataFrame, *more: str) -> DataFrame:
+    """Counts and digests of the ids and decoded texts that ``decode_ids`` returns, and the columns ``more``."""
     return encoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("token_ids", 256).alias("ids_sha256"),
-                          F.sha2("decoded", 256).alias("decoded_sha256"))
+                          F.sha2("decoded", 256).alias("decoded_sha256"), *more)
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,3 +81,16 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     return quality_rules(documents(spark, folder), labels).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove passages of fifty words or more that an earlier document has, and report what is left."""
+    docs = documents(spark, folder)
+    return whole_texts(docs).join(remove_repeats(docs), "doc_id", "left").select(
+        "doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
+        F.coalesce(F.sha2("kept", 256), "sha256").alias("kept_sha256"))
+
+
+def corpus_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the lines that the corpus already has, and how many went."""
+    return remove_repeated_lines(documents(spark, folder)).select("doc_id", "n_removed", "text")

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
+from tessera.llm.files import stored
 from tessera.llm.texts import LOWER_ASCII, as_bytes, map_batches
-from tessera.session import materialize
 
 SHINGLE_WORDS = 4
 MOST_BITS = 4
@@ -110,15 +110,15 @@ def fingerprint_links(prints: DataFrame, bits: int = MOST_BITS) -> DataFrame:
     one of them only; the components so found leave few pairs to look at, as a pair
     within one component adds nothing.
     """
-    index = materialize(prints.select("fp", F.explode(_keys(F.col("fp"), bits, False)).alias("key")))
+    index = stored(prints.select("fp", F.explode(_keys(F.col("fp"), bits, False)).alias("key")))
     probe = prints.select(F.col("fp").alias("a"), F.explode(_keys(F.col("fp"), bits, True)).alias("key"))
-    heads = materialize(index.groupBy("key").agg(F.min("fp").alias("b"), F.count(F.lit(1)).alias("n")))
+    heads = stored(index.groupBy("key").agg(F.min("fp").alias("b"), F.count(F.lit(1)).alias("n")))
     near = _within(F.col("a"), F.col("b"), F.col("key"), bits)
-    links = materialize(probe.join(heads, "key").where((F.col("a") != F.col("b")) & near).select("a", "b").distinct())
+    links = stored(probe.join(heads, "key").where((F.col("a") != F.col("b")) & near).select("a", "b").distinct())
     found = connected_components(links)
     # The rest: keys that several fingerprints have, unless all of them are in one component.
     shared = index.join(heads.where("n > 1").select("key"), "key")
-    labelled = materialize(shared.join(found.withColumnRenamed("node", "fp"), "fp", "left")
+    labelled = stored(shared.join(found.withColumnRenamed("node", "fp"), "fp", "left")
                            .select("key", F.col("fp").alias("b"), F.coalesce("component", "fp").alias("of_b")))
     probing = (prints.join(found.withColumnRenamed("node", "fp"), "fp", "left")
                .select(F.col("fp").alias("a"), F.coalesce("component", "fp").alias("of_a"),
@@ -136,14 +136,14 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", sh
     Documents without words have fingerprint 0 and are linked like any other.
     Repeated documents share a component.  ``key`` must be a non-null integer.
     """
-    marked = materialize(document_fingerprints(docs, text, key, shingle))
-    first = materialize(marked.groupBy("fp").agg(F.min(key).alias("first")))
+    marked = stored(document_fingerprints(docs, text, key, shingle))
+    first = stored(marked.groupBy("fp").agg(F.min(key).alias("first")))
     groups = fingerprint_links(first.select("fp"), bits)
     ids = first.join(groups.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
         "component", F.coalesce("component", "fp"))
-    ids = materialize(ids)
-    least = materialize(ids.groupBy("component").agg(F.min("first").alias("component_id")))
-    of_print = materialize(ids.join(least, "component").select("fp", "component_id"))
+    ids = stored(ids)
+    least = stored(ids.groupBy("component").agg(F.min("first").alias("component_id")))
+    of_print = stored(ids.join(least, "component").select("fp", "component_id"))
     return (marked.join(of_print, "fp")
             .select(key, F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"))
 

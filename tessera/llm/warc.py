@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.files import stored
 from tessera.llm.texts import STEP_ROWS
 from tessera.llm.warc_format import ArchiveWriter, read_archive, record
-from tessera.session import materialize
 
 #: Payloads from this many bytes on are stored once.
 REVISIT_BYTES = 100
@@ -35,7 +35,7 @@ def revisits(pages: DataFrame) -> DataFrame:
                         F.octet_length(F.coalesce("html", F.lit(""))).alias("n"))
     sums = sums.where(F.col("n") >= REVISIT_BYTES)
     # Stored, so that the join below may split a digest that very many pages share.
-    firsts = materialize(sums.groupBy("digest").agg(F.min("key").alias("refers_to"), F.count(F.lit(1)).alias("n"))
+    firsts = stored(sums.groupBy("digest").agg(F.min("key").alias("refers_to"), F.count(F.lit(1)).alias("n"))
                          .where("n > 1").select("digest", "refers_to"))
     return sums.join(firsts, "digest").where("key > refers_to").select("key", "digest", "refers_to")
 
