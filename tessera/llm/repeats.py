@@ -62,7 +62,7 @@ def run_hashes(words: np.ndarray, length: int, base: int) -> np.ndarray:
 
 def pack(values: np.ndarray) -> bytes:
     """The values' first bytes, then their second bytes and so on, which compress well."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
 def unpack(data: bytes, kind: str) -> np.ndarray:
@@ -70,22 +70,35 @@ def unpack(data: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
-def deal(hashes: list[np.ndarray], docs: list[int], places: list[np.ndarray], buckets: int) -> pa.RecordBatch | None:
-    """The hashes of a batch of documents with where they stand, a row per bucket."""
-    h = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
-    if not len(h):
+def deal(by: np.ndarray, buckets: int, keys: np.ndarray | None, docs: np.ndarray,
+         places: np.ndarray) -> pa.RecordBatch | None:
+    """Entries (key, document, place) as a row per bucket; the hash ``by`` chooses the bucket."""
+    if not len(by):
         return None
-    of, at = np.repeat(np.array(docs, np.int64), [len(x) for x in hashes]), np.concatenate(places).astype("<u4")
-    bucket = ((h >> np.uint64(40)) % np.uint64(buckets)).astype(np.int32)
+    bucket = ((by >> np.uint64(40)) % np.uint64(buckets)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
-    h, of, at, bucket = h[order], of[order], at[order], bucket[order]
+    bucket, docs, places = bucket[order], docs[order], places[order].astype("<u4")
+    keys = np.zeros(0, np.uint64) if keys is None else keys[order]
     starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
-    rows = [(int(bucket[a]), int(b - a), pack(h[a:b]), pack(np.diff(of[a:b], prepend=0)), pack(at[a:b]))
-            for a, b in zip(starts, [*starts[1:], len(h)])]
+    rows = [(int(bucket[a]), int(b - a), pack(keys[a:b]), pack(np.diff(docs[a:b], prepend=0)), pack(places[a:b]))
+            for a, b in zip(starts, [*starts[1:], len(by)])]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
         pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()))], ["bucket", "n", "keys", "docs", "places"])
 
 
+def deal_runs(docs: pa.Array, runs: list[np.ndarray], places: list[np.ndarray], buckets: int) -> pa.RecordBatch | None:
+    """The hashed runs of a batch of documents, dealt by their hash."""
+    h = np.concatenate(runs)
+    return deal(h, buckets, h, np.repeat(np.asarray(docs, np.int64), [len(r) for r in runs]), np.concatenate(places))
+
+
+def gather(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All dealt entries of a task."""
+    parts = [(unpack(r["keys"], "<u8"), np.cumsum(unpack(r["docs"], "<i8")), unpack(r["places"], "<u4"))
+             for batch in batches for r in batch.to_pylist()]
+    return tuple(map(np.concatenate, zip(*parts))) if parts else (np.zeros(0, np.uint64),) * 3
+
+
 def in_two_documents(docs: np.ndarray, places: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Per group of equal runs: is one an indexed block, and does another document have it?"""
     indexed = np.logical_or.reduceat(places % (WINDOW // 2) == 0, starts)
@@ -105,31 +118,31 @@ def matches(dealt: DataFrame, after: Callable[[np.ndarray, np.ndarray, np.ndarra
     """
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, docs, places = [], [], []
-        for batch in batches:
-            for r in batch.to_pylist():
-                keys.append(unpack(r["keys"], "<u8"))
-                docs.append(np.cumsum(unpack(r["docs"], "<i8")))
-                places.append(unpack(r["places"], "<u4"))
-        if not keys:
+        keys, docs, places = gather(batches)
+        if not len(keys):
+            return
+        order = np.argsort(keys)
+        keys, docs, places = keys[order], docs[order], places[order]
+        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        hit = docs > np.repeat(after(docs, places, starts), np.diff(starts, append=len(keys)))
+        docs, places = docs[hit], places[hit]
+        found = deal(docs.astype(np.uint64) * np.uint64(MIX), buckets, None, docs, places)
+        if found is not None:
+            yield found
+
+    def by_document(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, docs, places = gather(batches)
+        if not len(docs):
             return
-        k, of, at = map(np.concatenate, (keys, docs, places))
-        del keys, docs, places
-        order = np.argsort(k)
-        k, of, at = k[order], of[order], at[order]
-        starts = np.flatnonzero(np.r_[True, k[1:] != k[:-1]])
-        hit = of > np.repeat(after(of, at, starts), np.diff(starts, append=len(k)))
-        of, at = of[hit], at[hit]
-        order = np.argsort(of, kind="stable")
-        of, at = of[order], at[order].astype(np.int32)
-        if len(of):
-            first = np.flatnonzero(np.r_[True, of[1:] != of[:-1]])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(of[first]), pa.ListArray.from_arrays(pa.array(np.r_[first, len(of)].astype(np.int32)), pa.array(at))],
-                ["key", "places"])
-
-    found = dealt.repartitionById(buckets, F.col("bucket")).mapInArrow(look_up, "key long, places array<int>")
-    return found.groupBy("key").agg(F.flatten(F.collect_list("places")).alias("places"))
+        order = np.argsort(docs, kind="stable")
+        docs, places = docs[order], places[order].astype(np.int32)
+        first = np.flatnonzero(np.r_[True, docs[1:] != docs[:-1]])
+        ends = pa.array(np.r_[first, len(docs)].astype(np.int32))
+        yield pa.RecordBatch.from_arrays([pa.array(docs[first]), pa.ListArray.from_arrays(ends, pa.array(places))],
+                                         ["key", "places"])
+
+    found = dealt.repartitionById(buckets, F.col("bucket")).mapInArrow(look_up, DEALT)
+    return found.repartitionById(buckets, F.col("bucket")).mapInArrow(by_document, "key long, places array<int>")
 
 
 def covered(starts: np.ndarray, length: int, n: int) -> np.ndarray:
@@ -154,7 +167,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
 
     def blocks(batch: pa.RecordBatch) -> pa.RecordBatch | None:
         runs = [run_hashes(word_hashes(t.split()), block, BLOCK_BASE) for t in as_bytes(batch["text"])]
-        return deal(runs, batch["key"].to_pylist(), [np.arange(len(r)) for r in runs], buckets)
+        return deal_runs(batch["key"], runs, [np.arange(len(r)) for r in runs], buckets)
 
     def windows(batch: pa.RecordBatch) -> pa.RecordBatch | None:
         runs, places = [], []
@@ -165,7 +178,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
             near = np.flatnonzero(covered(np.maximum(at, 0), WINDOW - block + 1, len(found) + WINDOW)[:len(found)])
             runs.append(found[near])
             places.append(near)
-        return deal(runs, batch["key"].to_pylist(), places, buckets)
+        return deal_runs(batch["key"], runs, places, buckets)
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         removed, kept = [], []
