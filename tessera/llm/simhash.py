@@ -114,15 +114,16 @@ def fingerprint_links(prints: DataFrame, bits: int = MOST_BITS) -> DataFrame:
     probe = prints.select(F.col("fp").alias("a"), F.explode(_keys(F.col("fp"), bits, True)).alias("key"))
     heads = stored(index.groupBy("key").agg(F.min("fp").alias("b"), F.count(F.lit(1)).alias("n")))
     near = _within(F.col("a"), F.col("b"), F.col("key"), bits)
-    links = stored(probe.join(heads, "key").where((F.col("a") != F.col("b")) & near).select("a", "b").distinct())
+    hits = stored(probe.join(heads, "key").withColumn("near", near)
+                  .where((F.col("a") != F.col("b")) & (F.col("near") | (F.col("n") > 1))))
+    links = stored(hits.where("near").select("a", "b").distinct())
     found = connected_components(links)
-    # The rest: keys that several fingerprints have, unless all of them are in one component.
+    # The rest: keys that several fingerprints have, where they are not in one component yet.
     shared = index.join(heads.where("n > 1").select("key"), "key")
     labelled = stored(shared.join(found.withColumnRenamed("node", "fp"), "fp", "left")
-                           .select("key", F.col("fp").alias("b"), F.coalesce("component", "fp").alias("of_b")))
-    probing = (prints.join(found.withColumnRenamed("node", "fp"), "fp", "left")
-               .select(F.col("fp").alias("a"), F.coalesce("component", "fp").alias("of_a"),
-                       F.explode(_keys(F.col("fp"), bits, True)).alias("key")))
+                      .select("key", F.col("fp").alias("b"), F.coalesce("component", "fp").alias("of_b")))
+    probing = stored(hits.where("n > 1").select("a", "key").join(found.withColumnRenamed("node", "a"), "a", "left")
+                     .select("a", "key", F.coalesce("component", "a").alias("of_a")))
     more = (probing.join(labelled, "key").where((F.col("of_a") != F.col("of_b")) & near)
             .select(F.col("of_a").alias("a"), F.col("of_b").alias("b")).distinct())
     return connected_components(links.unionByName(more))
