@@ -67,12 +67,12 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     value at 0-based rank ``p*(n-1)``, interpolated between the two neighbouring
     ranks.  Output: the group columns, ``n`` and one column per probability.
 
-    The values are range-partitioned and sorted across the cluster; each row's
-    global rank is its index within its sorted partition plus the counts of the
-    earlier partitions of its group (a table with one row per partition and
-    group).  Only the at most two rows per quantile are kept.  No group is held
-    in one task, and memory does not grow with the number of distinct values.
-    The numbered rows are checkpointed, so the ranks every branch sees come
+    Equal values are counted first, so a value that most rows have is one row from
+    then on.  The distinct values are range-partitioned across the cluster; a
+    value's ranks follow from the running count within its partition plus the
+    counts of the earlier partitions of its group (a table with one row per
+    partition and group).  Only the at most two values per quantile are kept.
+    The counted values are checkpointed, so the ranks every branch sees come
     from one partitioning even if a task is recomputed.
     """
     g = list(group_cols)
@@ -81,12 +81,9 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     vals = (df.select(*g, F.col(value).cast("double").alias("_v"))
             .where(F.col("_v").isNotNull() & ~F.isnan("_v")))
-    ranked = materialize(vals.repartitionByRange(nparts, *g, "_v").sortWithinPartitions(*g, "_v")
-                         .withColumn("_pid", F.spark_partition_id())
-                         .withColumn("_idx", F.monotonically_increasing_id()
-                                     - F.col("_pid").cast("long") * F.lit(1 << 33)))
-    blocks = ranked.groupBy("_pid", *g).agg(F.count(F.lit(1)).alias("_bn"),
-                                            F.min("_idx").alias("_first"))
+    counted = vals.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ranked = materialize(counted.repartitionByRange(nparts, *g, "_v").withColumn("_pid", F.spark_partition_id()))
+    blocks = ranked.groupBy("_pid", *g).agg(F.sum("_c").alias("_bn"))
     by_group = Window.partitionBy(*g) if g else Window.partitionBy()
     blocks = (blocks
               .withColumn("_start", F.coalesce(F.sum("_bn").over(
@@ -99,10 +96,12 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     blocks = blocks.withColumn("_want", F.array(*wanted))
     cond = [F.col("_pid") == F.col("_b__pid")] + [F.col(c).eqNullSafe(F.col(f"_b_{c}")) for c in g]
     b = blocks.select(*[F.col(c).alias(f"_b_{c}") for c in ["_pid", *g]],
-                      "_start", "_first", "_n", "_want")
-    picked = (ranked.join(b, cond)
-              .withColumn("_rank", F.col("_start") + F.col("_idx") - F.col("_first"))
-              .where(F.array_contains("_want", F.col("_rank")))
+                      "_start", "_n", "_want")
+    so_far = Window.partitionBy("_pid", *g).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    picked = (ranked.withColumn("_upto", F.sum("_c").over(so_far)).join(b, cond)
+              .withColumn("_end", F.col("_start") + F.col("_upto"))
+              .withColumn("_rank", F.explode(F.array_distinct(F.filter(
+                  "_want", lambda r: (r < F.col("_end")) & (r >= F.col("_end") - F.col("_c"))))))
               .select(*g, "_n", "_rank", "_v"))
     aggs = []
     for p, name in zip(probs, names):

@@ -141,16 +141,19 @@ def duplicate_key_count(df: DataFrame, keys: Sequence[str], table_name: str) ->
         (F.coalesce("n_rows", F.lit(0)) - F.col("_k")).cast("bigint").alias("n_duplicates"))
 
 
-def value_counts(df: DataFrame, column: str, table_name: str) -> DataFrame:
+def value_counts(df: DataFrame, column: str, table_name: str, by_value: bool = False) -> DataFrame:
     """Frequency of each non-null value of ``column``, ranked 1.. by count desc, then value text.
 
+    With ``by_value``, the rank follows the ascending value instead.
+
     Returns ``table_name, column_name, value, n, rank``.
     """
     dtype = df.schema[column].dataType
     counts = (df.where(F.col(column).isNotNull())
               .groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-              .select(as_text(column, dtype).alias("value"), "n"))
-    w = Window.partitionBy(F.lit(column)).orderBy(F.col("n").desc(), F.col("value"))
+              .select(as_text(column, dtype).alias("value"), "n", F.col(column).alias("_by")))
+    order = [F.col("_by")] if by_value else [F.col("n").desc(), F.col("value")]
+    w = Window.partitionBy(F.lit(column)).orderBy(*order)
     return counts.select(F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"),
                          "value", "n", F.row_number().over(w).cast("bigint").alias("rank"))
 

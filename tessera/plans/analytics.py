@@ -178,17 +178,17 @@ def approx_price_quantiles_by_category(spark: SparkSession, root: str) -> DataFr
 
 
 def approx_heavy_hitter_sellers(spark: SparkSession, root: str) -> DataFrame:
-    """Sellers holding at least 1% of all item rows.
+    """Sellers holding at least 1% of all item rows, by a sketch of fixed size in one scan.
 
-    Per-seller counts are pre-aggregated on each map task, so a dominant seller
-    costs one row per task; the total is a scalar subquery.
+    At most a hundred sellers can hold that much.
     """
     items = StarSchema(spark, root).raw("order_items")
-    total = items.select(F.count(F.lit(1)).cast("double")).scalar()
-    counts = items.where(F.col("seller_id").isNotNull()).groupBy("seller_id").agg(
-        F.count(F.lit(1)).cast("double").alias("n_items_est"))
-    return (counts.where(F.col("n_items_est") >= F.lit(0.01) * total)
-            .select("seller_id", "n_items_est", (F.col("n_items_est") / total).alias("share_est")))
+    sketch = items.agg(F.count(F.lit(1)).cast("double").alias("total"),
+                       F.expr("approx_top_k(seller_id, 100, 10000)").alias("top"))
+    return (sketch.select("total", F.explode("top").alias("t"))
+            .select(F.col("t.item").alias("seller_id"), F.col("t.count").cast("double").alias("n_items_est"),
+                    (F.col("t.count") / F.col("total")).alias("share_est"))
+            .where("seller_id IS NOT NULL AND share_est >= 0.01"))
 
 
 def _month_index(col: str | Column) -> Column:

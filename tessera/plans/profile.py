@@ -34,6 +34,7 @@ class ProfileSpec:
     unique: tuple[str, ...] = ()
     composite_key: tuple[str, ...] = ()
     frequencies: tuple[str, ...] = ()
+    by_value: tuple[str, ...] = ()  # of the frequencies, those listed by ascending value
     date_range: tuple[str, ...] = ()
     histograms: dict[str, int] = field(default_factory=dict)
     categorical: bool = False
@@ -49,7 +50,7 @@ PROFILES: dict[str, ProfileSpec] = {
         categorical=True),
     "order_reviews": ProfileSpec(
         unique=("review_id", "order_id"), composite_key=("review_id", "order_id"),
-        frequencies=("review_score",),
+        frequencies=("review_score",), by_value=("review_score",),
         date_range=("review_creation_date", "review_answer_timestamp")),
     "order_payments": ProfileSpec(
         unique=("order_id", "payment_sequential"), composite_key=("order_id", "payment_sequential"),
@@ -107,7 +108,8 @@ def profile_table(table: str, df: DataFrame, spec: ProfileSpec | None = None,
     if spec.composite_key:
         out["duplicates"] = duplicate_key_count(data, spec.composite_key, table)
     if spec.frequencies:
-        out["value_counts"] = union_all([value_counts(data, c, table) for c in spec.frequencies])
+        out["value_counts"] = union_all([value_counts(data, c, table, by_value=c in spec.by_value)
+                                         for c in spec.frequencies])
     if spec.date_range:
         out["date_range"] = date_range(_timestamps_parsed(table, data), spec.date_range, table)
     if spec.histograms:

@@ -52,7 +52,7 @@ TIMESTAMP_TEXT_COLUMNS: dict[str, tuple[str, ...]] = {
     "order_reviews": ("review_creation_date", "review_answer_timestamp"),
 }
 TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
-TIMESTAMP_TEXT_REGEX = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TIMESTAMP_TEXT_REGEX = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 _TYPES = {"STRING": StringType, "BIGINT": LongType, "INT": IntegerType, "DOUBLE": DoubleType,

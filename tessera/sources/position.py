@@ -31,6 +31,7 @@ def with_source_position(df: DataFrame, name: str = POSITION) -> DataFrame:
     earlier = Window.orderBy("_src_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select(
         "_src_file", F.coalesce(F.sum("_src_rows").over(earlier), F.lit(0)).alias("_src_offset"))
-    return (tagged.join(offsets, "_src_file")
+    # With one row per file, the offsets are broadcast, and the table itself is not shuffled.
+    return (tagged.join(F.broadcast(offsets), "_src_file")
             .withColumn(name, F.col("_src_offset") + F.col("_src_row"))
             .drop("_src_file", "_src_row", "_src_offset"))

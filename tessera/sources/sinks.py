@@ -22,11 +22,6 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     return df.sparkSession.read.parquet(path)
 
 
-def write_all(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write several named tables under ``folder``; return them read back."""
-    return {name: write_table(df, f"{folder}/{name}") for name, df in tables.items()}
-
-
 class VersionedTable:
     """A table rewritten as a new version per micro-batch: ``<path>/v=<n>``.
 

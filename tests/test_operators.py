@@ -18,6 +18,7 @@ from tessera.operators.ordering import global_index
 from tessera.operators.profiling import (column_summary, date_range, describe_categorical,
                                          duplicate_key_count, histogram, key_uniqueness, value_counts)
 from tessera.plans import warehouse
+from tessera.schemas import TIMESTAMP_TEXT_REGEX
 from tessera.sources.position import POSITION
 
 SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -287,3 +288,15 @@ def test_translate_values_matches_dict_replace(spark, lookup, values):
     df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "c string, i int")
     got = [r.c for r in translate_values(df, "c", table, "k", "v").orderBy("i").collect()]
     assert got == [mapping.get(v, v) if v is not None else None for v in values]
+
+
+def test_exact_quantiles_count_a_hot_value_once(spark):
+    rows = [(1.0,)] * 950 + [(float(v),) for v in range(2, 52)]
+    df = spark.createDataFrame(rows, "v double")
+    got = exact_quantiles(df, "v", [0.25, 0.5, 0.97], partitions=4).first()
+    assert [got.q0, got.q1, got.q2] == list(np.quantile([r[0] for r in rows], [0.25, 0.5, 0.97]))
+
+
+def test_timestamp_text_with_a_line_feed_is_no_timestamp(spark):
+    df = spark.createDataFrame([("2017-01-01 00:00:00",), ("2017-01-01 00:00:00\n",)], "t string")
+    assert [r[0] for r in df.select(F.col("t").rlike(TIMESTAMP_TEXT_REGEX)).collect()] == [True, False]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tessera.plans import profile, profile_sql
+from tessera.plans.warehouse import StarSchema
 from tests.conftest import assert_same_rows
 
 CASES = [(f"profile_{t}", getattr(profile, f"profile_{t}"), profile_sql.PROFILE_SUMMARY_SQL[t])
@@ -27,3 +28,9 @@ CASES = [(f"profile_{t}", getattr(profile, f"profile_{t}"), profile_sql.PROFILE_
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql(spark, sf01, name, job, sql):
     assert_same_rows(job(spark, sf01), sql, sf01, rel=1e-7)
+
+
+def test_review_scores_are_listed_by_score(spark, sf001):
+    results = profile.profile_table("order_reviews", StarSchema(spark, sf001).raw("order_reviews", position=True))
+    counts = results["value_counts"].where("column_name = 'review_score'").orderBy("rank").collect()
+    assert [r.value for r in counts] == ["1", "2", "3", "4", "5"]
