@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
 from tessera.llm.files import stored
-from tessera.llm.texts import as_text, map_batches
+from tessera.llm.texts import as_text, map_batches, worker_memory
 
 #: Characters per shingle; shorter lines are left alone.
 SHINGLE = 8
@@ -26,6 +26,8 @@ BINS, ROWS, BANDS = 64, 5, 12
 CHOSEN = [[(7 * band + 13 * row + 5 * band * row) % BINS for row in range(ROWS)] for band in range(BANDS)]
 #: Bits of the filter for the lines whose text is looked up: 2 MB, whatever the corpus.
 FILTER_BITS = 1 << 24
+#: Lines whose shingles a worker remembers; a line is compared with all others of its buckets.
+KNOWN_LINES = 2000
 BASE, MIX = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 
 
@@ -66,10 +68,14 @@ def signatures(lines: list[str]) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def similarity(a: str, b: str) -> float:
-    """Jaccard similarity of the shingles of two lines."""
-    x, y = ({s[i:i + SHINGLE] for i in range(len(s) - SHINGLE + 1)} for s in (a, b))
-    return len(x & y) / len(x | y) if x or y else 0.0
+def shingles(line: str) -> set[str]:
+    return {line[i:i + SHINGLE] for i in range(len(line) - SHINGLE + 1)}
+
+
+def similarity(x: set[str], y: set[str]) -> float:
+    """Jaccard similarity of two lines' shingles."""
+    shared = len(x & y)
+    return shared / max(1, len(x) + len(y) - shared)
 
 
 def _distinct_lines(batch: pa.RecordBatch) -> list[str]:
@@ -130,8 +136,13 @@ def _confirmed(pairs: DataFrame, known: DataFrame) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose lines are at least ``SIMILAR``."""
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = batch.to_pydict()
-        good = [similarity(x, y) >= SIMILAR for x, y in zip(rows["x"], rows["y"])]
+        rows, known = batch.to_pydict(), worker_memory("line shingles", dict)
+        good = []
+        for x, y in zip(rows["x"], rows["y"]):
+            if len(known) > KNOWN_LINES:
+                known.clear()
+            a, b = (known[t] if t in known else known.setdefault(t, shingles(t)) for t in (x, y))
+            good.append(similarity(a, b) >= SIMILAR)
         return batch.select(["a", "b"]).filter(pa.array(good))
 
     both = (pairs.distinct().join(known.select(F.col("line").alias("a"), F.col("text").alias("x")), "a")

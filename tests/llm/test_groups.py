@@ -9,7 +9,7 @@ import numpy as np
 
 from tessera.llm.chat import conversation_digests, format_conversations, read_conversations, reply_branches
 from tessera.llm.components import connected_components
-from tessera.llm.line_dedup import SHINGLE, remove_repeated_lines, similarity
+from tessera.llm.line_dedup import SHINGLE, remove_repeated_lines, shingles, similarity
 from tessera.llm.repeats import remove_repeats
 from tessera.llm.simhash import fingerprints, near_duplicates
 from tests.llm.test_texts import table
@@ -63,7 +63,8 @@ def test_near_duplicates_equal_all_pairs(spark):
 def test_one_line_of_each_group_stays(spark):
     rows = made_up_texts()
     lines = [(k, n, x) for k, t in enumerate(rows) for n, x in enumerate((t or "").split("\n")) if len(x) >= SHINGLE]
-    want = groups_of(len(lines), lambda i, j: lines[i][2] == lines[j][2] or similarity(lines[i][2], lines[j][2]) >= 0.85)
+    sets = [shingles(x) for _, _, x in lines]
+    want = groups_of(len(lines), lambda i, j: lines[i][2] == lines[j][2] or similarity(sets[i], sets[j]) >= 0.85)
     gone = {lines[i][:2] for i, w in enumerate(want) if i != w}
     got = remove_repeated_lines(table(spark, rows)).orderBy("doc_id").collect()
     for k, (row, text) in enumerate(zip(got, rows, strict=True)):
