@@ -54,11 +54,12 @@ def reply_branches(messages: DataFrame, keep: int = 1) -> DataFrame:
     while (1 << k) <= n and not nodes.where(f"up{k} IS NOT NULL").isEmpty():
         above = nodes.select(F.col("tree").alias("t"), F.col("id").alias("i"), F.col(f"up{k}").alias(f"up{k + 1}"),
                              F.col("total").alias("more"), F.col("depth").alias("higher"))
-        nodes = stored(
-            nodes.join(above, F.col("tree").eqNullSafe(F.col("t")) & (F.col(f"up{k}") == F.col("i")), "left")
-            .withColumn("total", F.col("total") + F.coalesce("more", F.lit(0.0)))
-            .withColumn("depth", F.col("depth") + F.coalesce("higher", F.lit(0)))
-            .drop("t", "i", "more", "higher"))
+        # Only messages that do not see their root yet take part.
+        further = (nodes.where(f"up{k} IS NOT NULL")
+                   .join(above, F.col("tree").eqNullSafe(F.col("t")) & (F.col(f"up{k}") == F.col("i")))
+                   .withColumn("total", F.col("total") + F.col("more"))
+                   .withColumn("depth", F.col("depth") + F.col("higher")).drop("t", "i", "more", "higher"))
+        nodes = stored(further.unionByName(nodes.where(f"up{k} IS NULL"), allowMissingColumns=True))
         k += 1
     rooted = nodes.where(f"up{k} IS NULL")
     parents = nodes.where("up0 IS NOT NULL").select(F.col("tree").alias("t"), F.col("up0").alias("i")).distinct()
