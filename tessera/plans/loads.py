@@ -8,12 +8,13 @@ replaces what an earlier run wrote there, so restarts are idempotent.
 
 from __future__ import annotations
 
+import json
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, StructField, StructType, TimestampNTZType
 
 from tessera.functions.scalar import day_text, month_text
 from tessera.operators.dedup import assign_surrogate_key, keep_first, keep_last
@@ -76,7 +77,10 @@ def load_raw_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def typed_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return {t: spark.read.parquet(f"{folder}/typed/{t}") for t in RAW_TABLES}
+    """Every row of the loaded tables.  Quarantined rows count too, with null for the
+    value that did not convert: a review with a bad creation date still has its score."""
+    return {t: spark.read.schema(spark.read.parquet(f"{folder}/typed/{t}").schema)
+            .parquet(f"{folder}/typed/{t}", f"{folder}/quarantine/{t}") for t in RAW_TABLES}
 
 
 def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
@@ -123,45 +127,55 @@ def fact_by_purchase_month(spark: SparkSession, root: str) -> DataFrame:
 NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _committed_days(spark: SparkSession, log: str) -> set[str]:
+def _committed_days(spark: SparkSession, log: str) -> dict[str, tuple[int, str]]:
+    """Rows and checksum of every committed day."""
     try:
-        return {r.day for r in spark.read.json(log).select("day").distinct().collect()}
+        records = spark.read.schema("day string, n_rows long, checksum string").json(log).collect()
     except AnalysisException:
-        return set()
+        return {}
+    return {r.day: (r.n_rows, r.checksum) for r in records if r.day is not None}
 
 
-def incremental_fact_load(spark: SparkSession, root: str, stop_after: int | None = None,
-                          concurrent_days: int = 8) -> DataFrame:
+def _commit_day(spark: SparkSession, log: str, day: str, n_rows: int, checksum: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{log}/day-{day}.json")
+    out = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, True)
+    out.write(json.dumps({"day": day, "n_rows": n_rows, "checksum": checksum}).encode())
+    out.close()
+
+
+def _replace_day(stage: DataFrame, target: str, day: str) -> None:
+    rows = (stage.where(F.col("purchase_date").isNull()) if day == NULL_DAY
+            else stage.where(F.col("purchase_date") == F.lit(day).cast("date")))
+    rows.drop("purchase_date").write.mode("overwrite").parquet(f"{target}/purchase_date={day}")
+
+
+def incremental_fact_load(spark: SparkSession, root: str, concurrent_days: int = 8) -> DataFrame:
     """Load the fact one purchase day at a time, then the rows without a purchase time.
 
     Each day is its own Spark job that replaces the day's partition of the
-    target, followed by a commit record for the day.  A restart skips the days
-    with a commit record and redoes the others; a redone day replaces its
-    partition, so no day is ever appended twice.  Up to ``concurrent_days``
-    days are in flight at once, submitted oldest first.  ``stop_after`` ends the
-    run after that many days (to exercise restarts).  Returns the loaded fact.
+    target.  A commit record with the day's row count and checksum follows once
+    all earlier days are committed; up to ``concurrent_days`` days are copied at
+    once.  A later run loads the days that have no record or whose rows have
+    changed since, such as by orders that arrived late.  Returns the loaded fact.
     """
     folder = job_dir(spark, "incremental_fact_load", root)
-    staged, target, log = f"{folder}/staged", f"{folder}/fact", f"{folder}/commits"
+    staged, target, log = f"{folder}/staged", f"{folder}/fact", f"{folder}/day_commits"
     fact = StarSchema(spark, root).fact_order_items().withColumn(
         "purchase_date", day_text("order_purchase_timestamp"))
     fact.write.mode("overwrite").partitionBy("purchase_date").parquet(staged)
-    stage = spark.read.parquet(staged)
-    # One entry per calendar day: small enough to collect.
-    days = sorted(r[0] for r in stage.select(F.col("purchase_date").cast("string")).distinct().collect()
-                  if r[0] is not None)
+    stage = spark.read.schema(StructType([*fact.schema.fields[:-1], StructField("purchase_date", DateType())])).parquet(staged)
+    # One row per calendar day: small enough to collect.
+    row_hash = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in fact.columns[:-1]])
+    found = {r.day or NULL_DAY: (r.n_rows, r.checksum) for r in
+             stage.groupBy(F.col("purchase_date").cast("string").alias("day")).agg(
+                 F.count(F.lit(1)).alias("n_rows"),
+                 F.sum(row_hash.cast("decimal(20,0)")).cast("string").alias("checksum")).collect()}
     done = _committed_days(spark, log)
-    todo = [d for d in days + [NULL_DAY] if d not in done]
-    if stop_after is not None:
-        todo = todo[:stop_after]
-
-    def load_day(day: str) -> None:
-        rows = (stage.where(F.col("purchase_date").isNull()) if day == NULL_DAY
-                else stage.where(F.col("purchase_date") == F.lit(day).cast("date")))
-        rows.drop("purchase_date").write.mode("overwrite").parquet(f"{target}/purchase_date={day}")
-        spark.range(1).select(F.lit(day).alias("day")).write.mode("overwrite").json(f"{log}/batch={day}")
-
-    _parallel(load_day, todo, threads=concurrent_days)
+    # Days sort before the name of the null partition.  A committed day may have lost all its rows.
+    todo = [d for d in sorted({*found, *done}) if found.get(d, (0, "0")) != done.get(d)]
+    with ThreadPoolExecutor(max_workers=concurrent_days) as pool:
+        for day, _ in zip(todo, pool.map(lambda day: _replace_day(stage, target, day), todo)):
+            _commit_day(spark, log, day, *found.get(day, (0, "0")))
     try:
         return spark.read.parquet(target).drop("purchase_date")
     except AnalysisException:

@@ -19,6 +19,8 @@ from tessera.schemas import raw_schema
 # Whole-field values read as null, besides the empty field.
 NULL_TOKENS = ("NA", "N/A", "NULL", "null", "None", "NaN")
 BOM = "\ufeff"
+# Holds the text of rows whose number of fields differs from the header's.
+MALFORMED = "_malformed"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -39,8 +41,10 @@ def read_csv_export(spark: SparkSession, path: str, table: str, multiline: bool
     """Read a CSV export of raw table ``table`` and apply its declared schema.
 
     Every field is read as text first so the null tokens can be recognised,
-    then converted.  A column ``_reject_reason`` names the first column whose
-    text does not convert to its type (null when the row is valid).
+    then converted.  A column ``_reject_reason`` says that a row has too few or
+    too many fields, or names the first column whose text does not convert to
+    its type (null when the row is valid).  A header with other names, or in
+    another order, raises an error.
 
     Any quoted field may hold line breaks, so files are parsed in multi-line
     mode, which reads each file in one task: an export's parallelism comes
@@ -48,16 +52,19 @@ def read_csv_export(spark: SparkSession, path: str, table: str, multiline: bool
     export is known to have no line breaks inside fields.
     """
     schema = raw_schema(table)
-    text_schema = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
-    reader = (spark.read.schema(text_schema).option("header", True).option("sep", ",")
+    text_schema = StructType([StructField(f.name, StringType(), True) for f in schema.fields]
+                             + [StructField(MALFORMED, StringType(), True)])
+    reader = (spark.read.schema(text_schema).option("header", True).option("enforceSchema", False)
+              .option("columnNameOfCorruptRecord", MALFORMED).option("sep", ",")
               .option("quote", '"').option("escape", '"').option("encoding", "UTF-8")
               .option("nullValue", "").option("mode", "PERMISSIVE"))
     if multiline:
         reader = reader.option("multiLine", True)
     raw = reader.csv(path)
     cleaned = raw.select(*[F.when(F.col(f.name).isin(*NULL_TOKENS) | (F.col(f.name) == ""), None)
-                           .otherwise(F.col(f.name)).alias(f.name) for f in schema.fields])
-    return conform(cleaned, schema)
+                           .otherwise(F.col(f.name)).alias(f.name) for f in schema.fields], MALFORMED)
+    reason = F.when(F.col(MALFORMED).isNotNull(), "wrong number of fields").otherwise(F.col("_reject_reason"))
+    return conform(cleaned, schema).withColumn("_reject_reason", reason).drop(MALFORMED)
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:

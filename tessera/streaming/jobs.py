@@ -190,8 +190,8 @@ def stream_hourly_orders_watermarked(spark: SparkSession, root: str, source: str
     """Hourly order-row counts by purchase time from market_orders read as a stream.
 
     The watermark trails the latest purchase time seen by one day; rows older
-    than the watermark when they arrive are dropped, and an hour is emitted
-    once the watermark passes its end.  Purchase times are wall-clock times, so
+    than the watermark when they arrive are dropped.  An hour's count is replaced
+    whenever it grows, so hours still open when the stream ends are included.  Purchase times are wall-clock times, so
     they are mapped to instants by microsecond arithmetic (no session time zone)
     and hours are reported back as wall-clock times.
     """
@@ -208,6 +208,7 @@ def stream_hourly_orders_watermarked(spark: SparkSession, root: str, source: str
 
     out = hourly.select(wall(F.col("window.start")).alias("hour_start"),
                         wall(F.col("window.end")).alias("hour_end"), "n_orders")
-    _run(out.writeStream.outputMode("append").format("parquet").option("path", f"{folder}/hourly"),
-         f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/hourly")
+    table = VersionedTable(spark, f"{folder}/open_hours")
+    _run(out.writeStream.outputMode("update").foreachBatch(upsert_by_key(table, ["hour_start"])),
+         f"{folder}/checkpoint_open_hours")
+    return _result(table, ["hour_start", "hour_end", "n_orders"])

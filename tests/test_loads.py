@@ -3,9 +3,12 @@ equality with the batch models."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import loads, star, star_sql
+from tessera.schemas import RAW_TABLES
+from tessera.sources.csv import read_csv_export
 from tessera.sources.position import POSITION
 from tests.conftest import assert_same_rows, duck, rows_of_spark
 
@@ -52,14 +55,77 @@ def test_fact_by_purchase_month_sums_to_fact(spark, sf01):
                      "FROM fact_order_items GROUP BY 1"), sf01)
 
 
-def test_incremental_fact_load_resumes_without_loss_or_repeat(spark, sf001):
-    partial = loads.incremental_fact_load(spark, sf001, stop_after=5)
-    assert partial.count() > 0
-    full = loads.incremental_fact_load(spark, sf001)
-    expected = star.fact_order_items(spark, sf001)
+def _few_days(spark, source, folder, days, extra=None):
+    """A copy of the raw tables with the orders of the first ``days`` purchase days."""
+    for name in RAW_TABLES:
+        df = spark.read.parquet(f"{source}/{name}.parquet")
+        if name == "market_orders":
+            day = F.to_date("order_purchase_timestamp")
+            first = [r[0] for r in df.select(day).where(day.isNotNull()).distinct().orderBy(day).limit(days).collect()]
+            df = df.where(day.isin(first))
+            ids = [r[0] for r in df.select("order_id").distinct().collect()]
+        elif name == "order_items":
+            df = df.where(F.col("order_id").isin(ids))
+            df = df.unionByName(df.orderBy("order_id").limit(1)) if extra else df
+        df.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+
+
+def test_incremental_fact_load_resumes_and_takes_late_rows(spark, sf001, tmp_path, monkeypatch):
+    folder = str(tmp_path)
+    _few_days(spark, sf001, folder, 12)
+    real, copied = loads._replace_day, []
+
+    def fails_at_fifth(stage, target, day):
+        copied.append(day)
+        if len(copied) == 5:
+            raise RuntimeError("made-up failure")
+        real(stage, target, day)
+
+    monkeypatch.setattr(loads, "_replace_day", fails_at_fifth)
+    with pytest.raises(RuntimeError):
+        loads.incremental_fact_load(spark, folder, concurrent_days=1)
+    first = copied[:4]
+
+    def counted(stage, target, day):
+        copied.append(day)
+        real(stage, target, day)
+
+    monkeypatch.setattr(loads, "_replace_day", counted)
+    copied.clear()
+    full = loads.incremental_fact_load(spark, folder)
+    expected = star.fact_order_items(spark, folder)
+    assert not set(first) & set(copied)
     assert _multiset(full.select(*expected.columns)) == _multiset(expected)
-    again = loads.incremental_fact_load(spark, sf001)
-    assert again.count() == expected.count()
+    # One more item of a committed day: that day alone is loaded again.
+    _few_days(spark, sf001, folder, 12, extra=True)
+    spark.catalog.clearCache()
+    copied.clear()
+    late = loads.incremental_fact_load(spark, folder)
+    expected = star.fact_order_items(spark, folder)
+    assert len(copied) == 1
+    assert _multiset(late.select(*expected.columns)) == _multiset(expected)
+
+
+def test_bad_creation_date_leaves_the_scores_alone(spark, sf001, tmp_path):
+    folder = str(tmp_path)
+    for name in RAW_TABLES:
+        df = spark.read.parquet(f"{sf001}/{name}.parquet")
+        if name == "order_reviews":  # made-up bad dates
+            df = df.withColumn("review_creation_date", F.lit("no date"))
+        df.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    got = {r.table_name: r.n_rows for r in loads.build_star_schema(spark, folder).collect()}
+    assert got["latest_review_scores"] == star.latest_review_scores(spark, sf001).count() > 0
+
+
+def test_csv_export_with_other_fields(spark, tmp_path):
+    header = "seller_id,seller_zip_code_prefix,seller_city,seller_state"
+    (tmp_path / "rows.csv").write_text(f"{header}\na,1,x,S\nb,2,y\nc,3,z,S,more\nd,no,z,S\n")
+    got = {r.seller_id: r._reject_reason for r in read_csv_export(spark, f"{tmp_path}/rows.csv", "sellers").collect()}
+    assert got == {"a": None, "b": "wrong number of fields", "c": "wrong number of fields",
+                   "d": "seller_zip_code_prefix: cannot convert to int"}
+    (tmp_path / "moved.csv").write_text("seller_id,seller_city,seller_zip_code_prefix,seller_state\na,x,1,S\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_csv_export(spark, f"{tmp_path}/moved.csv", "sellers").collect()
 
 
 def test_stable_surrogate_keys(spark, sf01):

@@ -89,6 +89,14 @@ def test_hourly_watermarked_counts_bounded_by_batch(spark, sf001, split_source):
         assert (r.hour_end - r.hour_start).total_seconds() == 3600
 
 
+def test_hourly_counts_of_one_batch_are_complete(spark, sf001):
+    got = jobs.stream_hourly_orders_watermarked(spark, sf001)
+    o = read_table(spark, sf001, "market_orders")
+    exact = Counter(r[0].replace(minute=0, second=0, microsecond=0)
+                    for r in o.select("order_purchase_timestamp").collect() if r[0] is not None)
+    assert {r.hour_start: r.n_orders for r in got.collect()} == exact
+
+
 def test_restart_continues_with_new_files(spark, sf001):
     """Stream half the files, stop, add the rest, run again: the result equals the
     batch job and nothing is counted twice."""
