@@ -10,7 +10,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
@@ -28,6 +28,8 @@ CHOSEN = [[(7 * band + 13 * row + 5 * band * row) % BINS for row in range(ROWS)]
 FILTER_BITS = 1 << 24
 #: Lines whose shingles a worker remembers; a line is compared with all others of its buckets.
 KNOWN_LINES = 2000
+#: 64-bit words of a line's sketch, a bit set of its hashed shingles.
+SKETCH = 64
 BASE, MIX = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 
 
@@ -37,12 +39,8 @@ def line_id(line: str) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def signatures(lines: list[str]) -> np.ndarray:
-    """Bucket keys (``BANDS`` per line) of lines with at least one shingle.
-
-    One hash per shingle serves all minima: its top bits choose the bin, its value
-    competes there.  An empty bin takes the next filled one's minimum.
-    """
+def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every shingle, and the place in ``lines`` of its line."""
     text = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4").astype(np.uint64)
     lengths = np.array([len(line) for line in lines])
     with np.errstate(over="ignore"):
@@ -55,7 +53,18 @@ def signatures(lines: list[str]) -> np.ndarray:
         h *= np.uint64(BASE)
         line = np.repeat(np.arange(len(lines)), lengths)
         # Shingles that run into the next line do not count.
-        h, line = h[line[:len(h)] == line[SHINGLE - 1:]], line[:len(h)][line[:len(h)] == line[SHINGLE - 1:]]
+        whole = line[:len(h)] == line[SHINGLE - 1:]
+        return h[whole], line[:len(h)][whole]
+
+
+def signatures(lines: list[str]) -> np.ndarray:
+    """Bucket keys (``BANDS`` per line) of lines with at least one shingle.
+
+    One hash per shingle serves all minima: its top bits choose the bin, its value
+    competes there.  An empty bin takes the next filled one's minimum.
+    """
+    h, line = shingle_hashes(lines)
+    with np.errstate(over="ignore"):
         least = np.full(len(lines) * BINS, np.iinfo(np.uint64).max, np.uint64)
         np.minimum.at(least, line * BINS + (h >> np.uint64(58)).astype(np.int64), h << np.uint64(6))
         least = least.reshape(-1, BINS)
@@ -68,6 +77,27 @@ def signatures(lines: list[str]) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def sketches(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Per line its number of distinct shingles, and ``SKETCH`` words with a bit set for each of them."""
+    h, line = shingle_hashes(lines)
+    order = np.lexsort((h, line))
+    h, line = h[order], line[order]
+    new = np.r_[True, (h[1:] != h[:-1]) | (line[1:] != line[:-1])][:len(h)]
+    bits = np.zeros((len(lines), 64 * SKETCH), bool)
+    bits[line, (h >> np.uint64(20)) % np.uint64(64 * SKETCH)] = True
+    return np.bincount(line[new], minlength=len(lines)), np.packbits(bits, axis=1).view(np.int64)
+
+
+def may_be_similar(n_a: Column, a: Column, n_b: Column, b: Column) -> Column:
+    """False only for lines that are less than ``SIMILAR``, by their ``sketches``.
+
+    Two sketches differ in no more bits than the lines do in shingles, and similar
+    lines differ in few shingles for their number.
+    """
+    differ = sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(SKETCH)), F.lit(0))
+    return F.greatest(differ, F.abs(n_a - n_b)) * (1 + SIMILAR) <= (n_a + n_b) * (1 - SIMILAR) + 1e-6
+
+
 def shingles(line: str) -> set[str]:
     return {line[i:i + SHINGLE] for i in range(len(line) - SHINGLE + 1)}
 
@@ -103,10 +133,11 @@ def similar_lines(texts: DataFrame) -> DataFrame:
     labelled = stored(members.join(found.withColumnRenamed("node", "line"), "line", "left")
                       .select("band", "line", F.coalesce("component", "line").alias("of")))
     open_bands = labelled.groupBy("band").agg(F.min("of").alias("x"), F.max("of").alias("y")).where("x != y").select("band")
-    rest = stored(labelled.join(open_bands, "band"))
-    pairs = (rest.select("band", F.col("line").alias("a"), F.col("of").alias("of_a"))
-             .join(rest.select("band", F.col("line").alias("b"), F.col("of").alias("of_b")), "band")
-             .where("of_a != of_b AND a > b").select("a", "b"))
+    rest = stored(labelled.join(open_bands, "band").join(line_sketches(known), "line"))
+    sides = [rest.select("band", *[F.col(c).alias(f"{c}_{side}") for c in ("line", "of", "n", "sketch")]) for side in "ab"]
+    pairs = (sides[0].join(sides[1], "band").where("of_a != of_b AND line_a > line_b")
+             .where(may_be_similar(F.col("n_a"), F.col("sketch_a"), F.col("n_b"), F.col("sketch_b")))
+             .select(F.col("line_a").alias("a"), F.col("line_b").alias("b")))
     heads = members.select(F.col("line").alias("a"), F.col("head").alias("b")).distinct()
     return connected_components(links.unionByName(_confirmed(pairs.join(heads, ["a", "b"], "left_anti"), known)))
 
@@ -132,6 +163,17 @@ def _texts_of(texts: DataFrame, lines: DataFrame) -> DataFrame:
     return stored(some.join(lines, "line", "left_semi").groupBy("line").agg(F.min("text").alias("text")))
 
 
+def line_sketches(known: DataFrame) -> DataFrame:
+    """``line``, ``n`` and ``sketch`` (see ``sketches``) of the ``known`` lines."""
+
+    def step(batch: pa.RecordBatch) -> pa.RecordBatch:
+        n, words = sketches(as_text(batch["text"]))
+        packed = pa.FixedSizeListArray.from_arrays(pa.array(words.ravel()), SKETCH).cast(pa.list_(pa.int64()))
+        return pa.RecordBatch.from_arrays([batch["line"], pa.array(n, pa.int64()), packed], ["line", "n", "sketch"])
+
+    return map_batches(known, step, "line long, n long, sketch array<long>")
+
+
 def _confirmed(pairs: DataFrame, known: DataFrame) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose lines are at least ``SIMILAR``."""
 

@@ -6,10 +6,12 @@ import hashlib
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tessera.llm.chat import conversation_digests, format_conversations, read_conversations, reply_branches
 from tessera.llm.components import connected_components
-from tessera.llm.line_dedup import SHINGLE, remove_repeated_lines, shingles, similarity
+from tessera.llm.line_dedup import (SHINGLE, SIMILAR, line_sketches, may_be_similar, remove_repeated_lines, shingles,
+                                    similarity)
 from tessera.llm.repeats import remove_repeats
 from tessera.llm.simhash import fingerprints, near_duplicates
 from tests.llm.test_texts import table
@@ -111,3 +113,21 @@ def test_conversation_digests(spark):
     said = "user\n\nassistant\n</s>[INST] ok <|turn|>\n"
     assert (got[1].n_turns, got[1].loss_chars, got[1].turns_sha256) == (2, 22, hashlib.sha256(said.encode()).hexdigest())
     assert (got[2].n_turns, got[2].loss_sha256) == (2, hashlib.sha256("éé".encode()).hexdigest())
+
+
+def test_sketches_rule_out_no_similar_lines(spark):
+    rng = random.Random(5)
+    base = "".join(rng.choice("abcdefgh ") for _ in range(300))
+    lines = ["aaaaaaaa", "a" * 50, "é" * 9, base]
+    for changes in range(1, 14):  # made-up copies with more and more changed letters
+        line = list(base)
+        for at in rng.sample(range(300), changes):
+            line[at] = "x"
+        lines.append("".join(line))
+    known = line_sketches(spark.createDataFrame(list(enumerate(lines)), "line long, text string"))
+    a, b = (known.toDF(*[f"{c}_{side}" for c in known.columns]) for side in "ab")
+    pairs = a.join(b, F.col("line_a") < F.col("line_b")).select("line_a", "line_b", may_be_similar(
+        F.col("n_a"), F.col("sketch_a"), F.col("n_b"), F.col("sketch_b")).alias("maybe")).collect()
+    similar = {(i, j): similarity(shingles(lines[i]), shingles(lines[j])) >= SIMILAR for i, j, _ in pairs}
+    assert any(similar.values()) and not all(maybe for _, _, maybe in pairs)
+    assert all(maybe for i, j, maybe in pairs if similar[i, j])
