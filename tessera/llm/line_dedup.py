@@ -17,7 +17,7 @@ from tessera.llm.components import connected_components
 from tessera.llm.files import stored
 from tessera.llm.texts import as_text, map_batches, worker_memory
 
-#: Characters per shingle; shorter lines are left alone.
+#: Characters per shingle; shorter lines can equal others, but not resemble them.
 SHINGLE = 8
 SIMILAR = 0.8
 #: Minima per signature; a bucket key combines ``ROWS`` of them, and a line has ``BANDS`` keys.
@@ -196,8 +196,8 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_i
     """``docs`` without lines that equal or resemble an earlier line.
 
     Of each group of lines the first stays: that of the smallest ``key``, and there
-    the topmost.  Lines under ``SHINGLE`` characters stay.  A document keeps its row
-    even if no line is left; null and empty texts stay as they are.  ``key`` must be
+    the topmost.  Lines under ``SHINGLE`` characters go only if they equal an earlier
+    one, and stay if they are blank.  A document keeps its row even if no line is left; null and empty texts stay as they are.  ``key`` must be
     a non-null integer; rows with the same key lose the same lines.  The other
     columns are unchanged.  Adds ``n_removed``, the number of lines removed.
     """
@@ -205,7 +205,7 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_i
 
     def number(batch: pa.RecordBatch) -> pa.RecordBatch | None:
         found = [(line_id(line), k, n) for k, t in zip(batch["key"].to_pylist(), as_text(batch["text"]))
-                 for n, line in enumerate(t.split("\n")) if len(line) >= SHINGLE]
+                 for n, line in enumerate(t.split("\n")) if len(line) >= SHINGLE or line.strip()]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int64(), pa.int32()))],
                                           ["line", "key", "n"]) if found else None
 

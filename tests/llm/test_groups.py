@@ -78,6 +78,12 @@ def test_one_line_of_each_group_stays(spark):
     assert remove_repeated_lines(table(spark, [])).count() == 0
 
 
+def test_short_lines_go_if_they_equal_an_earlier_one(spark):
+    rows = ["Les.\n\nUn.\nLes.", "Un.\n \n\nLes\nLes.", "Les."]
+    got = remove_repeated_lines(table(spark, rows)).orderBy("doc_id").collect()
+    assert [(r.text, r.n_removed) for r in got] == [("Les.\n\nUn.", 1), (" \n\nLes", 2), ("", 1)]
+
+
 def test_repeated_passages_go_from_later_documents(spark):
     rows = made_up_texts()
     first: dict[tuple, int] = {}
