@@ -2,11 +2,13 @@
 
 A test item that occurs with at most k edits, cut into k + 1 pieces, has a piece
 that occurs unchanged.  One automaton finds the pieces of all items in a text;
-around each hit, a bit-parallel edit distance decides.
+around each hit, a bit-parallel edit distance decides.  Short items must occur
+unchanged and as whole words.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -18,8 +20,10 @@ from tessera.llm.texts import LOWER_ASCII, as_bytes, map_batches, worker_memory
 
 #: Edits allowed, as a share of an item's length.
 ERRORS = 0.07
-#: Items with fewer words are left out, as they occur in many texts by chance.
-LEAST_WORDS = 5
+#: Items with fewer characters count only unchanged and as whole words, as parts of words resemble them by chance.
+LEAST_CHARS = 15
+#: Letters of scripts without blanks between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]")
 #: Characters of test items searched for in one pass over the documents.
 PASS_CHARS = 4_000_000
 
@@ -34,11 +38,26 @@ def plain_text(text: bytes) -> str:
     return b" ".join(text.translate(PLAIN).split()).decode("latin-1")
 
 
+def _characters(plain: str) -> str:
+    """A stretch of plain text with one character per character, without any that are cut off."""
+    return plain.encode("latin-1").decode("utf-8", "ignore")
+
+
+def _whole_words(text: str, start: int, stop: int) -> bool:
+    """Whether no word of ``text`` goes on across ``start`` or ``stop``."""
+    for at in (start, stop):
+        sides = _characters(text[max(0, at - 4):at])[-1:], _characters(text[at:at + 4])[:1]
+        if all(c.isalnum() and not UNSPACED.match(c) for c in sides):
+            return False
+    return True
+
+
 class ItemFinder:
     """Finds test items (``(item_id, plain text)``) in plain texts."""
 
     def __init__(self, items: list[tuple[int, str]], errors: float):
-        self.items = [(i, t, int(errors * len(t)), _places(t)) for i, t in items]
+        self.short = [len(_characters(t)) < LEAST_CHARS for _, t in items]
+        self.items = [(i, t, 0 if short else int(errors * len(t)), _places(t)) for (i, t), short in zip(items, self.short)]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text, budget, _) in enumerate(self.items):
             for k in range(budget + 1):
@@ -60,6 +79,8 @@ class ItemFinder:
                 begin = (last + 1 - end) // (budget + 1)
                 if (n, begin) in tried or n in best and best[n][0] == 0:
                     continue
+                if self.short[n] and not _whole_words(text, last + 1 - end, last + 1):
+                    continue
                 tried.add((n, begin))
                 a = max(0, begin * (budget + 1) - budget)
                 window = text[a:(begin + 1) * (budget + 1) + len(item) + budget]
@@ -110,8 +131,8 @@ def find_test_items(docs: DataFrame, benchmark: DataFrame, text: str = "text", k
     (bytes; see ``plain_text``).
 
     Compared are lower-case words, so layout and punctuation do not count.  Null
-    and empty texts hold nothing; null, empty and very short items are not searched
-    for.  Repeated items are reported each; repeated documents too.  ``key`` and
+    and empty texts hold nothing; null and empty items are not searched
+    for, and items under ``LEAST_CHARS`` characters only without edits.  Repeated items are reported each; repeated documents too.  ``key`` and
     ``item_id`` must be integers.  The test items pass through the driver in parts of
     ``PASS_CHARS``, each with a pass over the documents.
     """
@@ -119,7 +140,7 @@ def find_test_items(docs: DataFrame, benchmark: DataFrame, text: str = "text", k
     parts, part, size = [], [], 0
     for item in benchmark.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL").toLocalIterator():
         plain = plain_text(item[1].encode())
-        if plain.count(" ") + 1 >= LEAST_WORDS:
+        if plain:
             part.append((item[0], plain))
             size += len(plain)
         if size >= PASS_CHARS:
