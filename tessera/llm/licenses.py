@@ -64,10 +64,10 @@ class NoticeIndex:
         self.first = {w for _, order, least, _ in self.notices for w in order[:len(order) - least + 1]}
 
     def find(self, words: list[bytes]) -> list[tuple[str, int, float]]:
-        """(label, first word, containment) of the best block for each notice that has one.
+        """(label, first word, containment) of every block that matches a notice.
 
         Blocks are half-overlapping runs of twice the notice's length, so a notice lies
-        wholly in one of them wherever it starts.
+        wholly in one of them wherever it starts.  Of two that overlap, the better counts.
         """
         if self.first.isdisjoint(words):
             return []
@@ -77,7 +77,7 @@ class NoticeIndex:
             # Only blocks around a word of the prefix can match.
             starts = {s for at, w in enumerate(words) if w in prefix
                       for s in (at // length * length - length, at // length * length) if s >= 0 or at < length}
-            best = (0.0, 0)
+            blocks: list[tuple[str, int, float]] = []
             for start in sorted({max(0, s) for s in starts}):
                 block = set(words[start:start + 2 * length])
                 if len(block) < least:  # length filter
@@ -88,9 +88,12 @@ class NoticeIndex:
                     if shared + len(order) - place - 1 < least:  # positional filter
                         break
                 else:
-                    best = max(best, (shared / len(order), -start))
-            if best[0]:
-                found.append((label, -best[1], best[0]))
+                    score = shared / len(order)
+                    if not blocks or start >= blocks[-1][1] + 2 * length:
+                        blocks.append((label, start, score))
+                    elif score > blocks[-1][2]:
+                        blocks[-1] = (label, start, score)
+            found += blocks
         return found
 
 
@@ -113,7 +116,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", key: str = "doc_id", phra
 
     Returns ``key``, ``n_words``; ``n_base`` places of ``phrases``, ``first_word`` and
     ``last_word`` (their smallest and largest start; null without any), ``base_labels``;
-    ``notices`` (label, first word of the best block, containment); ``labels`` of both
+    ``notices`` (label, first word and containment of every matching block); ``labels`` of both
     kinds (distinct, sorted, comma-joined) and ``score``: 1 with a phrase, else the best
     containment, else 0.  Null and empty texts have no words.  ``key`` must be an integer.
     """
