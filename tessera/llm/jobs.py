@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from tessera.llm.bpe import decode_ids, encode_texts
 from tessera.llm.decontamination import find_test_items
+from tessera.llm.divergence import source_divergence
 from tessera.llm.files import new_folder
 from tessera.llm.licenses import scan_licenses
 from tessera.llm.line_dedup import remove_repeated_lines
 from tessera.llm.quality import quality_rules
 from tessera.llm.repeats import remove_repeats, whole_texts
+from tessera.llm.search import best_documents
+from tessera.llm.shards import record_size, write_shards
 from tessera.llm.simhash import near_duplicates
 from tessera.llm.token_files import read_token_files, write_token_files
 from tessera.llm.warc import read_archives, write_archives
@@ -94,3 +97,21 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def corpus_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without the lines that the corpus already has, and how many went."""
     return remove_repeated_lines(documents(spark, folder)).select("doc_id", "n_removed", "text")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents of the corpus that match each benchmark item best."""
+    return best_documents(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words mark them."""
+    return source_divergence(documents(spark, folder))
+
+
+def corpus_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the corpus as eight shards of equal size and report each document as read back from them."""
+    written = write_shards(documents(spark, folder), new_folder(spark, "shards"), 8)
+    return written.select("doc_id", record_size("text").alias("size"),
+                          F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"),
+                          "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
