@@ -11,6 +11,7 @@ from __future__ import annotations
 import zlib
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
@@ -25,51 +26,53 @@ TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalpha(
 #: Distinct terms, rare ones included, that one ``CountVectorizer`` gets to see.  Its vocabulary
 #: lies in the memory of the driver and of every task, so larger ones are dealt to several.
 SLICE_TERMS = 4_000_000
-#: Stands between language and term; no term holds it.
-TAG = b"\t"
 LARGEST = 2**31 - 1
 ONE = 1_000_000_000
 
 
-def _tagged(batch: pa.RecordBatch) -> list[list[bytes]]:
-    """Per row its terms, each after its language, as vocabularies of different languages are apart."""
-    return [[lang + TAG + t for t in text.translate(TERM_BYTES).split()]
-            for lang, text in zip(as_bytes(batch["lang"]), as_bytes(batch["text"]))]
-
-
-def _slices(rows: DataFrame) -> int:
-    """How many slices the terms are dealt to."""
+def _slices(docs: DataFrame, languages: dict[bytes, int]) -> dict[int, int]:
+    """Per language how many slices its terms are dealt to."""
 
     def hashes(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = set(chain.from_iterable(_tagged(batch)))
-        return pa.RecordBatch.from_arrays([pa.array([xxh3_64_intdigest(t) >> 1 for t in found], pa.int64())], ["term"])
-
-    return 1 + map_batches(rows, hashes, "term long").select(F.approx_count_distinct("term")).first()[0] // SLICE_TERMS
-
-
-def _term_lists(rows: DataFrame, slices: int) -> DataFrame:
-    """``lang``, ``source``, ``slice`` and the document's ``terms`` of that slice."""
-
-    def split(batch: pa.RecordBatch) -> pa.RecordBatch | None:
-        place, part, lists = [], [], []
-        for i, terms in enumerate(_tagged(batch)):
-            if slices == 1:
-                found = {0: terms} if terms else {}
-            else:
-                found = {}
+        found: dict[int, set[bytes]] = {}
+        for lang, text in zip(as_bytes(batch["lang"]), as_bytes(batch["text"])):
+            if lang in languages:
+                found.setdefault(languages[lang], set()).update(text.translate(TERM_BYTES).split())
+        terms = [xxh3_64_intdigest(t) >> 1 for terms in found.values() for t in terms]
+        number = np.repeat(np.array(list(found), np.int32), [len(terms) for terms in found.values()])
+        return pa.RecordBatch.from_arrays([pa.array(number), pa.array(terms, pa.int64())], ["language", "term"])
+
+    distinct = map_batches(docs, hashes, "language int, term long").groupBy("language").agg(F.approx_count_distinct("term"))
+    return {number: 1 + n // SLICE_TERMS for number, n in distinct.collect()}
+
+
+def _term_lists(docs: DataFrame, languages: dict[bytes, int], slices: dict[int, int]) -> DataFrame:
+    """``source`` and ``terms`` of each document, apart by ``language`` and, if it has several, ``slice``."""
+
+    def split(batch: pa.RecordBatch) -> pa.RecordBatch:
+        place, language, part, lists = [], [], [], []
+        for i, (lang, text) in enumerate(zip(as_bytes(batch["lang"]), as_bytes(batch["text"]))):
+            number, terms = languages.get(lang), text.translate(TERM_BYTES).split()
+            if number is None or not terms:
+                continue
+            found = {0: terms} if slices[number] == 1 else {}
+            if not found:
                 for t in terms:
-                    found.setdefault(zlib.crc32(t) % slices, []).append(t)
+                    found.setdefault(zlib.crc32(t) % slices[number], []).append(t)
             place += [i] * len(found)
+            language += [number] * len(found)
             part += found
             lists += found.values()
-        few = batch.select(["lang", "source"]).take(pa.array(place, pa.int64()))
-        texts = pa.array(lists, pa.list_(pa.binary())).cast(pa.list_(pa.string()))
-        return pa.RecordBatch.from_arrays([*few.columns, pa.array(part, pa.int32()), texts], ["lang", "source", "slice", "terms"])
+        starts = pa.array(np.cumsum([0, *map(len, lists)]), pa.int32())
+        terms = pa.array(list(chain.from_iterable(lists)), pa.binary()).cast(pa.string())
+        return pa.RecordBatch.from_arrays(
+            [batch["source"].take(pa.array(place, pa.int64())), pa.ListArray.from_arrays(starts, terms),
+             pa.array(language, pa.int32()), pa.array(part, pa.int32())], ["source", "terms", "language", "slice"])
 
-    lists = map_batches(rows, split, "lang string, source string, slice int, terms array<string>")
-    folder = new_folder(rows.sparkSession, "terms")
-    lists.write.partitionBy("slice").parquet(f"{folder}/table")
-    return rows.sparkSession.read.schema(lists.schema).parquet(f"{folder}/table")
+    lists = map_batches(docs, split, "source string, terms array<string>, language int, slice int")
+    folder = new_folder(docs.sparkSession, "terms")
+    lists.write.partitionBy("language", "slice").parquet(f"{folder}/table")
+    return docs.sparkSession.read.schema(lists.schema).parquet(f"{folder}/table")
 
 
 def term_counts(docs: DataFrame, least_docs: int) -> tuple[DataFrame, DataFrame]:
@@ -78,25 +81,27 @@ def term_counts(docs: DataFrame, least_docs: int) -> tuple[DataFrame, DataFrame]
 
     ``docs`` has the non-null texts ``lang``, ``source`` and ``text``.
     """
-    spark, slices = docs.sparkSession, _slices(docs)
-    lists = _term_lists(docs, slices)
+    spark = docs.sparkSession
+    # A language with fewer documents has no such term.
+    known = [r.lang for r in docs.groupBy("lang").count().where(F.col("count") >= least_docs).orderBy("lang").collect()]
+    languages = {lang.encode(): i for i, lang in enumerate(known)}
+    slices = _slices(docs, languages)
+    lists = _term_lists(docs, languages, slices)
     vocabulary = spark.createDataFrame([], "lang string, term string")
     counts = spark.createDataFrame([], "lang string, source string, term string, n long")
-    # A vocabulary must not be empty, so this term, of no language, is in as many documents as it takes.
+    # A vocabulary must not be empty, so this term, which no text has, is in as many documents as it takes.
     filler = spark.range(least_docs).select(F.array(F.lit("")).alias("terms"))
-    for number in range(slices):
-        some = lists.where(F.col("slice") == number)
+    for number, part in [(number, part) for number, n in sorted(slices.items()) for part in range(n)]:
+        some = lists.where((F.col("language") == number) & (F.col("slice") == part))
         model = (CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(least_docs), vocabSize=LARGEST)
                  .fit(some.select("terms").unionByName(filler)))
         terms = pa.table([pa.array(range(len(model.vocabulary)), pa.int32()), pa.array(model.vocabulary, pa.string())],
-                         ["place", "tagged"])
-        named = stored(spark.createDataFrame(terms).where("tagged != ''").select(
-            "place", F.substring_index("tagged", TAG.decode(), -1).alias("term"),
-            F.expr("left(tagged, char_length(tagged) - char_length(substring_index(tagged, '\t', -1)) - 1)").alias("lang")))
+                         ["place", "term"])
+        named = stored(spark.createDataFrame(terms).where("term != ''").withColumn("lang", F.lit(known[number])))
         vector = F.unwrap_udt("vector")
         sums = (model.transform(some).select("source", F.explode(F.arrays_zip(
                     vector["indices"].alias("place"), vector["values"].alias("n"))).alias("x"))
-                .groupBy("source", "x.place").agg(F.sum(F.col("x.n").cast("long")).alias("n")))
+                .groupBy("source", "x.place").agg(F.sum("x.n").cast("long").alias("n")))
         vocabulary = vocabulary.unionByName(named.select("lang", "term"))
         counts = counts.unionByName(stored(sums.join(named, "place").select("lang", "source", "term", "n")))
     return vocabulary, counts
@@ -125,7 +130,8 @@ def source_divergence(docs: DataFrame, least_docs: int = 10, top_terms: int = 10
     without any, all distances are 0.  Null texts, languages and sources are read as
     empty ones.  Repeated rows count.  An empty table gives no row.
     """
-    rows = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(n) for c, n in ((lang, "lang"), (source, "source"), (text, "text"))])
+    named = {"lang": lang, "source": source, "text": text}
+    rows = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(n) for n, c in named.items()])
     vocabulary, counts = term_counts(rows, least_docs)
     sizes = vocabulary.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
     groups = stored(rows.select("lang", "source").distinct()
