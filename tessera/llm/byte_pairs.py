@@ -20,8 +20,8 @@ from tessera.llm.texts import worker_memory
 #: How byte-level BPE splits text before merging (published with the vocabulary format).
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-#: Distinct pieces whose ids a worker remembers before it starts afresh.
-REMEMBERED = 600_000
+#: Distinct pieces whose ids a worker remembers before it forgets all but those at hand.
+REMEMBERED = 300_000
 
 NONE = np.iinfo(np.int64).max
 
@@ -59,8 +59,8 @@ class BytePairEncoder:
         known = self.ids_of
         unseen = {p for pieces in split for p in pieces if p not in known}
         if len(known) + len(unseen) > REMEMBERED:
-            known.clear()
-            unseen = {p for pieces in split for p in pieces}
+            # The pieces of these texts stay; most frequent pieces are among them.
+            self.ids_of = known = {p: known[p] for pieces in split for p in pieces if p in known}
         known.update((t, np.array([i], "<u4").tobytes()) for t, i in self.added.items())
         new = list(unseen - self.added.keys())
         known.update(zip(new, self._merge([p.encode() for p in new])))

@@ -14,6 +14,7 @@ import re
 import struct
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 from pyarrow import fs
@@ -31,8 +32,8 @@ FOOTER = "<QQQ8s"  # blocks, documents, start of the tables, magic
 WORD = re.compile("[^\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+")
 #: Control characters that ``str.split`` takes for white space and the property does not.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
-#: Distinct words whose ids a worker remembers before it starts afresh.
-REMEMBERED = 600_000
+#: Distinct words whose ids a worker remembers before it forgets all but those at hand.
+REMEMBERED = 400_000
 
 
 class WordTokenizer:
@@ -53,8 +54,8 @@ class WordTokenizer:
                         and split["behavior"] == "Removed" and split["invert"]
                         and "[^\\s\\p{L}\\p{N}]+" in split["pattern"].get("Regex", ""))
         self.added = [t["content"] for t in parts["added_tokens"]]
+        self.bytes_of = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Per text its ids as little-endian unsigned 32-bit integers."""
@@ -62,38 +63,42 @@ class WordTokenizer:
             found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
             return [np.array(x.ids, "<u4").tobytes() for x in found]
         split = [WORD.findall(t) if any(c in t for c in SEPARATORS) else t.split() for t in texts]
+        if len(self.words) > REMEMBERED:
+            # The words of these texts stay; most frequent words are among them.
+            self.words = {w: self.words[w] for w in set(chain.from_iterable(split)) if w in self.words}
         known = self.words
-        if len(known) > REMEMBERED:
-            known.clear()
-            self.pieces.clear()
-        self._learn(list({w for words in split for w in words if w not in known}))
+        self._learn(list(set(chain.from_iterable(split)).difference(known)))
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
     def _learn(self, words: list[str]) -> None:
-        known, pieces, model = self.words, self.pieces, self.tokenizer.model
+        known, bytes_of, tokenize = self.words, self.bytes_of, self.tokenizer.model.tokenize
+        special = re.compile("|".join(map(re.escape, self.added)) or r"(?!)").search
         plain = []
         for word in words:
-            if any(t in word for t in self.added):
+            if special(word):
                 ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-                known[word] = np.array(ids, "<u4").tobytes()
+                known[word] = b"".join([bytes_of[i] for i in ids])
             else:
                 plain.append(word)
         if not plain:
             return
         # The words go through the library's normaliser and splitter as one text.
         text = self.tokenizer.normalizer.normalize_str(" ".join(plain))
-        ends = np.cumsum([len(w) + 1 for w in text.split(" ")]).tolist()
-        if len(ends) != len(plain):
+        normal = text.split(" ")
+        if len(normal) != len(plain):
             raise ValueError("the tokenizer's normaliser changes where words end")
-        ids_of: list[list[bytes]] = [[] for _ in plain]
-        word = 0
-        for piece, (_, end) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text):
-            while end >= ends[word]:
-                word += 1
-            if piece not in pieces:
-                pieces[piece] = np.array([t.id for t in model.tokenize(piece)], "<u4").tobytes()
-            ids_of[word].append(pieces[piece])
-        known.update(zip(plain, map(b"".join, ids_of)))
+        pieces: dict[str, bytes] = {}
+        found = iter(self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
+        end = 0
+        for word, same in zip(plain, normal):
+            end += len(same) + 1
+            ids, at = b"", 0
+            while at < end - 1:
+                piece, (_, at) = next(found)
+                if piece not in pieces:
+                    pieces[piece] = b"".join([bytes_of[t.id] for t in tokenize(piece)])
+                ids += pieces[piece]
+            known[word] = ids
 
 
 def tokenizer(spec: str) -> WordTokenizer:
