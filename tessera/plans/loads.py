@@ -9,6 +9,7 @@ replaces what an earlier run wrote there, so restarts are idempotent.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
@@ -24,10 +25,10 @@ from tessera.operators.windows import sequence_within_group
 from tessera.plans.warehouse import ORDER_COLUMNS, StarSchema, fact_order_items
 from tessera.schemas import RAW_TABLES, TIMESTAMP_TEXT_COLUMNS, raw_schema
 from tessera.session import job_dir
-from tessera.sources.csv import conform, read_csv_export, write_csv_export
-from tessera.sources.position import POSITION
+from tessera.sources.csv import conform, read_csv_export, read_csv_fields, write_csv_export
+from tessera.sources.position import FILE, POSITION, number_rows
 from tessera.sources.sinks import write_table
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_raw, read_table
 
 
 def _parallel(fn, items, threads: int = 8):
@@ -42,28 +43,24 @@ def typed_schema(table: str):
                        for f in raw_schema(table).fields])
 
 
-def load_typed(df: DataFrame, table: str) -> DataFrame:
-    """Conform a raw table (with ``_src_pos``) to its typed schema; adds ``_reject_reason``."""
-    return conform(df, typed_schema(table))
-
-
-def load_raw_tables_to(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """Read every raw table under its declared schema, keep each row's file position,
-    write valid rows to ``<folder>/typed/<table>`` and rejected rows, with the reason,
-    to ``<folder>/quarantine/<table>``.  Returns the per-table counts."""
-    def one(table):
-        checked = load_typed(read_table(spark, root, table, position=True), table)
+def load_tables_to(tables: dict[str, DataFrame], folder: str, schema: Callable[[str], StructType] = typed_schema) -> DataFrame:
+    """Convert every raw table to its ``schema``, write valid rows to ``<folder>/typed/<table>``
+    and rejected rows, with the reason, to ``<folder>/quarantine/<table>``.  Columns that say
+    where a row stood in its file are kept.  Returns the per-table counts."""
+    def one(item):
+        table, df = item
+        checked = conform(df, schema(table))
         valid = write_table(checked.where(F.col("_reject_reason").isNull()).drop("_reject_reason"),
                             f"{folder}/typed/{table}")
         rejected = write_table(checked.where(F.col("_reject_reason").isNotNull()),
                                f"{folder}/quarantine/{table}")
         return valid, rejected
 
-    written = _parallel(one, RAW_TABLES)
+    written = _parallel(one, tables.items())
     # One job counts every written table: (table, kind, rows) rows, then one row per table.
     counts = union_all([df.agg(F.count(F.lit(1)).alias("n")).select(
         F.lit(table).alias("table_name"), F.lit(kind).alias("kind"), "n")
-        for table, pair in zip(RAW_TABLES, written) for kind, df in zip(("valid", "rejected"), pair)])
+        for table, pair in zip(tables, written) for kind, df in zip(("valid", "rejected"), pair)])
     per_table = counts.groupBy("table_name").agg(
         F.sum(F.when(F.col("kind") == "valid", F.col("n"))).cast("bigint").alias("n_valid"),
         F.sum(F.when(F.col("kind") == "rejected", F.col("n"))).cast("bigint").alias("n_rejected"))
@@ -73,23 +70,22 @@ def load_raw_tables_to(spark: SparkSession, root: str, folder: str) -> DataFrame
 
 def load_raw_tables(spark: SparkSession, root: str) -> DataFrame:
     """Typed raw tables with file positions, plus a quarantine of rows that do not convert."""
-    return load_raw_tables_to(spark, root, job_dir(spark, "load_raw_tables", root))
+    return load_tables_to(read_raw(spark, root, position=True), job_dir(spark, "load_raw_tables", root))
 
 
-def typed_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def typed_tables(spark: SparkSession, folder: str, names: Iterable[str] = RAW_TABLES) -> dict[str, DataFrame]:
     """Every row of the loaded tables.  Quarantined rows count too, with null for the
     value that did not convert: a review with a bad creation date still has its score."""
-    return {t: spark.read.schema(spark.read.parquet(f"{folder}/typed/{t}").schema)
-            .parquet(f"{folder}/typed/{t}", f"{folder}/quarantine/{t}") for t in RAW_TABLES}
+    tables = {t: spark.read.schema(spark.read.parquet(f"{folder}/typed/{t}").schema)
+              .parquet(f"{folder}/typed/{t}", f"{folder}/quarantine/{t}") for t in names}
+    return {t: number_rows(df) if FILE in df.columns else df for t, df in tables.items()}
 
 
-def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
-    """End-to-end load: typed raw tables, then the three dimensions, then the two
-    order measures, then the fact (built from the written tables), then the
-    row-count reconciliation, all written under the job folder."""
-    folder = job_dir(spark, "build_star_schema", root)
-    load_raw_tables_to(spark, root, folder)
-    star = StarSchema(spark, root, tables=typed_tables(spark, folder))
+def write_star_schema(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Build the star schema from the tables loaded to ``folder``: the dimensions, then the two
+    order measures, then the fact from the written tables, all below ``<folder>/models``, and
+    the row-count reconciliation in ``<folder>/reconciliation``.  Returns what was written."""
+    star = StarSchema(spark, folder, tables=typed_tables(spark, folder))
     models = f"{folder}/models"
 
     def write(item):
@@ -109,7 +105,33 @@ def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
     order = ["order_items", "market_orders", "geolocation_cleaned", "dim_customers", "dim_sellers",
              "dim_products", "payments_agg", "latest_review_scores", "fact_order_items"]
     shapes = [table_shape(star.raw(n) if n in RAW_TABLES else written[n], n) for n in order]
-    return write_table(union_all(shapes), f"{folder}/reconciliation")
+    written["reconciliation"] = write_table(union_all(shapes), f"{folder}/reconciliation")
+    return written
+
+
+def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    """End-to-end load: typed raw tables, then the star schema built from them, all written
+    under the job folder.  Returns the row-count reconciliation."""
+    folder = job_dir(spark, "build_star_schema", root)
+    load_tables_to(read_raw(spark, root, position=True), folder)
+    return write_star_schema(spark, folder)["reconciliation"]
+
+
+def read_csv_exports(spark: SparkSession, exports: str, names: Iterable[str] = RAW_TABLES) -> dict[str, DataFrame]:
+    """The fields of the marketplace's CSV exports: per table a file, or folder of files, ``<exports>/<table>.csv``."""
+    return {t: read_csv_fields(spark, f"{exports}/{t}.csv", t) for t in names}
+
+
+def star_schema_from_csv(spark: SparkSession, exports: str) -> DataFrame:
+    """Build the star schema straight from a folder of CSV exports and return the fact.
+
+    Columns are found by header name, and surrogate keys come from each record's
+    place after the header, so the tables equal those of ``build_star_schema`` over
+    the same rows.  Each file is parsed once, into typed tables.
+    """
+    folder = job_dir(spark, "star_schema_from_csv", exports)
+    load_tables_to(read_csv_exports(spark, exports), folder)
+    return write_star_schema(spark, folder)["fact_order_items"]
 
 
 def fact_by_purchase_month(spark: SparkSession, root: str) -> DataFrame:

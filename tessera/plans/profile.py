@@ -21,11 +21,12 @@ from tessera.operators.profiling import (
     histogram, key_uniqueness, preview_rows, table_shape, union_all, value_counts,
 )
 from tessera.operators.reshape import stack_columns
+from tessera.plans.loads import load_tables_to, read_csv_exports, typed_tables
 from tessera.plans.warehouse import StarSchema
-from tessera.schemas import RAW_TABLES, TIMESTAMP_TEXT_COLUMNS
+from tessera.schemas import RAW_TABLES, TIMESTAMP_TEXT_COLUMNS, raw_schema
 from tessera.session import job_dir
 from tessera.sources.position import POSITION
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_raw, read_table
 
 
 @dataclass(frozen=True)
@@ -120,40 +121,21 @@ def profile_table(table: str, df: DataFrame, spec: ProfileSpec | None = None,
     return out
 
 
-def write_results(results: dict[str, DataFrame], folder: str, threads: int = 8) -> DataFrame:
-    """Write all named results of a profile run as one table.
+def write_results(results: dict[str, DataFrame], folder: str, threads: int = 8) -> None:
+    """Write each named result of a profile run to its own table ``<folder>/<name>``.
 
-    Each result row is kept as JSON text in ``row`` under ``<folder>/result=<name>``,
-    so the folder reads as one table partitioned by result name and each named
-    result can be read back with its schema (``read_result``).  The results
-    are small and independent, so they are written by concurrent Spark jobs.
+    The results are small and independent, so they are written by concurrent Spark jobs.
     """
-    def one(item):
-        name, df = item
-        (df.select(F.to_json(F.struct(*df.columns)).alias("row"))
-         .write.mode("overwrite").parquet(f"{folder}/result={name}"))
-
     with ThreadPoolExecutor(max_workers=threads) as pool:
-        list(pool.map(one, results.items()))
-    spark = next(iter(results.values())).sparkSession
-    return spark.read.parquet(folder)
-
-
-def read_result(written: DataFrame, name: str, schema) -> DataFrame:
-    """One named result of ``write_results`` with its columns restored."""
-    return (written.where(F.col("result") == name)
-            .select(F.from_json("row", schema).alias("r")).select("r.*"))
-
-
-SUMMARY_SCHEMA = ("ordinal INT, column_name STRING, data_type STRING, n_non_null BIGINT, n_null BIGINT, "
-                  "mean DOUBLE, std DOUBLE, min DOUBLE, p25 DOUBLE, p50 DOUBLE, p75 DOUBLE, max DOUBLE")
+        list(pool.map(lambda item: item[1].write.mode("overwrite").parquet(f"{folder}/{item[0]}"), results.items()))
 
 
 def run_profile(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Profile one raw table: write every result, return the column summary."""
-    df = read_table(spark, root, table, position=True)
-    written = write_results(profile_table(table, df), job_dir(spark, f"profile_{table}", root))
-    return read_result(written, "summary", SUMMARY_SCHEMA)
+    folder = job_dir(spark, f"profile_{table}", root)
+    results = profile_table(table, read_table(spark, root, table, position=True))
+    write_results(results, folder)
+    return spark.read.schema(results["summary"].schema).parquet(f"{folder}/summary")
 
 
 def profile_market_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -196,21 +178,33 @@ def profile_geolocation(spark: SparkSession, root: str) -> DataFrame:
     return run_profile(spark, root, "geolocation")
 
 
+def profile_tables(tables: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Profile ``tables`` (each with ``_src_pos``) in one run.
+
+    Every result is written to ``<folder>/<table>.<result>``; the return value is
+    the union of the column summaries with ``table_name`` added.
+    """
+    results = {f"{table}.{name}": result for table, df in tables.items() for name, result in profile_table(table, df).items()}
+    write_results(results, folder)
+    spark = next(iter(tables.values())).sparkSession
+    return union_all([spark.read.schema(results[f"{t}.summary"].schema).parquet(f"{folder}/{t}.summary")
+                      .select(F.lit(t).alias("table_name"), *SUMMARY_COLUMNS) for t in tables])
+
+
 def profile_raw_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Profile every raw table but the translation in one run.
+    """Profile every raw table but the translation in one run."""
+    return profile_tables(read_raw(spark, root, PROFILED_TABLES, position=True), job_dir(spark, "profile_raw_tables", root))
+
+
+def profile_csv_exports(spark: SparkSession, exports: str) -> DataFrame:
+    """Profile the marketplace's CSV exports (see ``loads.read_csv_exports``) as delivered.
 
-    All results are written as named results ``<table>.<result>`` (see ``write_results``); the return
-    value is the union of the column summaries with ``table_name`` added.
+    Review dates stay text.  Values that do not convert to their column's type count
+    as null; their rows are kept apart in ``<job dir>/quarantine``.
     """
-    folder = job_dir(spark, "profile_raw_tables", root)
-    results: dict[str, DataFrame] = {}
-    for table in PROFILED_TABLES:
-        df = read_table(spark, root, table, position=True)
-        for name, res in profile_table(table, df).items():
-            results[f"{table}.{name}"] = res
-    written = write_results(results, folder)
-    return union_all([read_result(written, f"{t}.summary", SUMMARY_SCHEMA)
-                      .select(F.lit(t).alias("table_name"), *SUMMARY_COLUMNS) for t in PROFILED_TABLES])
+    folder = job_dir(spark, "profile_csv_exports", exports)
+    load_tables_to(read_csv_exports(spark, exports, PROFILED_TABLES), folder, raw_schema)
+    return profile_tables(typed_tables(spark, folder, PROFILED_TABLES), f"{folder}/results")
 
 
 # Individual checks over all profiled tables.

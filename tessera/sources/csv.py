@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from tessera.functions.scalar import parse_timestamp_text
-from tessera.schemas import raw_schema
+from tessera.schemas import column_names, raw_schema
+from tessera.sources.position import FILE, ROW
 
 # Whole-field values read as null, besides the empty field.
 NULL_TOKENS = ("NA", "N/A", "NULL", "null", "None", "NaN")
@@ -37,43 +38,53 @@ def write_csv_export(df: DataFrame, path: str) -> None:
      .csv(path))
 
 
-def read_csv_export(spark: SparkSession, path: str, table: str, multiline: bool = True) -> DataFrame:
-    """Read a CSV export of raw table ``table`` and apply its declared schema.
+def read_csv_fields(spark: SparkSession, path: str, table: str, multiline: bool = True) -> DataFrame:
+    """The fields of a CSV export of raw table ``table`` as text, in the table's column order.
 
-    Every field is read as text first so the null tokens can be recognised,
-    then converted.  A column ``_reject_reason`` says that a row has too few or
-    too many fields, or names the first column whose text does not convert to
-    its type (null when the row is valid).  A header with other names, or in
-    another order, raises an error.
+    Columns are found by their header names, in any order; others are left out, and
+    a missing one raises an error.  All files of an export must have the same
+    header.  Empty fields and null tokens are null.  ``_malformed`` holds the text
+    of records with too few or too many fields; ``_src_file`` and ``_src_row`` say
+    where a record stood (see ``sources.position.number_rows``).
 
     Any quoted field may hold line breaks, so files are parsed in multi-line
     mode, which reads each file in one task: an export's parallelism comes
     from its part files.  ``multiline=False`` splits large files when the
     export is known to have no line breaks inside fields.
     """
-    schema = raw_schema(table)
-    text_schema = StructType([StructField(f.name, StringType(), True) for f in schema.fields]
-                             + [StructField(MALFORMED, StringType(), True)])
-    reader = (spark.read.schema(text_schema).option("header", True).option("enforceSchema", False)
-              .option("columnNameOfCorruptRecord", MALFORMED).option("sep", ",")
-              .option("quote", '"').option("escape", '"').option("encoding", "UTF-8")
-              .option("nullValue", "").option("mode", "PERMISSIVE"))
-    if multiline:
-        reader = reader.option("multiLine", True)
-    raw = reader.csv(path)
-    cleaned = raw.select(*[F.when(F.col(f.name).isin(*NULL_TOKENS) | (F.col(f.name) == ""), None)
-                           .otherwise(F.col(f.name)).alias(f.name) for f in schema.fields], MALFORMED)
-    reason = F.when(F.col(MALFORMED).isNotNull(), "wrong number of fields").otherwise(F.col("_reject_reason"))
-    return conform(cleaned, schema).withColumn("_reject_reason", reason).drop(MALFORMED)
+    reader = (spark.read.option("header", True).option("sep", ",").option("quote", '"').option("escape", '"')
+              .option("encoding", "UTF-8").option("nullValue", "").option("mode", "PERMISSIVE").option("multiLine", multiline))
+    header = [name.lstrip(BOM) for name in reader.csv(path).columns]
+    names = column_names(table)
+    if missing := [name for name in names if name not in header]:
+        raise ValueError(f"the header of {path} lacks {', '.join(missing)}")
+    fields = [StructField(name, StringType(), True) for name in [*header, MALFORMED]]
+    raw = (reader.schema(StructType(fields)).option("enforceSchema", False)
+           .option("columnNameOfCorruptRecord", MALFORMED).csv(path))
+    return raw.select(*[F.when(~F.col(name).isin("", *NULL_TOKENS), F.col(name)).alias(name) for name in names], MALFORMED,
+                      F.col("_metadata.file_path").alias(FILE), F.monotonically_increasing_id().alias(ROW))
+
+
+def read_csv_export(spark: SparkSession, path: str, table: str, multiline: bool = True) -> DataFrame:
+    """Read a CSV export of raw table ``table`` (see ``read_csv_fields``) and apply its declared schema.
+
+    A column ``_reject_reason`` says that a row has too few or too many fields, or
+    names the first column whose text does not convert to its type (null when the
+    row is valid).
+    """
+    return conform(read_csv_fields(spark, path, table, multiline).drop(FILE, ROW), raw_schema(table))
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Convert columns to ``schema``; ``_reject_reason`` names the first that fails.
 
     Timestamps given as text must be ``YYYY-MM-DD HH:MM:SS``; other text is
-    converted with a checked cast.  Columns already of the target type pass.
+    converted with a checked cast.  Columns already of the target type pass.  Rows
+    with a ``_malformed`` text have the wrong number of fields.
     """
     converted, reasons = [], []
+    if MALFORMED in df.columns:
+        reasons.append(F.when(F.col(MALFORMED).isNotNull(), "wrong number of fields"))
     current = {f.name: f.dataType for f in df.schema.fields}
     for f in schema.fields:
         src = F.col(f.name)
@@ -86,5 +97,5 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
         converted.append(value.alias(f.name))
         reasons.append(F.when(src.isNotNull() & value.isNull(),
                               F.lit(f"{f.name}: cannot convert to {f.dataType.simpleString()}")))
-    extra = [c for c in df.columns if c not in schema.fieldNames()]
+    extra = [c for c in df.columns if c not in schema.fieldNames() and c != MALFORMED]
     return df.select(*converted, *extra, F.coalesce(*reasons).alias("_reject_reason"))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tessera.plans import loads, star, star_sql
 from tessera.schemas import RAW_TABLES
-from tessera.sources.csv import read_csv_export
-from tessera.sources.position import POSITION
+from tessera.sources.csv import read_csv_export, read_csv_fields
+from tessera.sources.position import POSITION, number_rows
 from tests.conftest import assert_same_rows, duck, rows_of_spark
 
 
@@ -123,9 +123,22 @@ def test_csv_export_with_other_fields(spark, tmp_path):
     got = {r.seller_id: r._reject_reason for r in read_csv_export(spark, f"{tmp_path}/rows.csv", "sellers").collect()}
     assert got == {"a": None, "b": "wrong number of fields", "c": "wrong number of fields",
                    "d": "seller_zip_code_prefix: cannot convert to int"}
-    (tmp_path / "moved.csv").write_text("seller_id,seller_city,seller_zip_code_prefix,seller_state\na,x,1,S\n")
-    with pytest.raises(Exception, match="(?i)header"):
-        read_csv_export(spark, f"{tmp_path}/moved.csv", "sellers").collect()
+    (tmp_path / "moved.csv").write_text("seller_state,more,seller_city,seller_zip_code_prefix,seller_id\nS,,x,1,a\n")
+    assert [tuple(r) for r in read_csv_export(spark, f"{tmp_path}/moved.csv", "sellers").collect()] == [("a", 1, "x", "S", None)]
+    (tmp_path / "short.csv").write_text("seller_id,seller_city,seller_zip_code_prefix\na,x,1\n")
+    with pytest.raises(ValueError, match="seller_state"):
+        read_csv_export(spark, f"{tmp_path}/short.csv", "sellers")
+
+
+def test_csv_records_are_numbered_over_files(spark, tmp_path):
+    # Made-up reviews: line breaks inside quotes start no record.
+    header = "order_id,review_score,review_id,review_comment_title,review_comment_message,review_creation_date,review_answer_timestamp"
+    rows = [f'o{i},{i},r{i},"a\r\nb ""{i}""\n",,,' for i in range(5)]
+    for name, part in (("b", rows[3:]), ("a", rows[:3])):
+        (tmp_path / f"{name}.csv").write_text("\r\n".join([header, *part, ""]), newline="")
+    got = number_rows(read_csv_fields(spark, str(tmp_path), "order_reviews")).collect()
+    assert sorted((r[POSITION], r.order_id, r.review_comment_title.replace("\r", "")) for r in got) == [
+        (i, f"o{i}", f'a\nb "{i}"\n') for i in range(5)]
 
 
 def test_stable_surrogate_keys(spark, sf01):
