@@ -8,14 +8,14 @@ predictions for the test orders.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Bucketizer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.scalar import MONEY, days_between, haversine_km, product_volume
@@ -50,6 +50,26 @@ def _filled(cols: list[str]) -> list:
     return [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in cols]
 
 
+def purchase_features(star: StarSchema, orders: DataFrame, label: Column) -> DataFrame:
+    """``orders`` (one row each) with ``label`` and what is known of them at the moment of purchase."""
+    purchase = F.col("order_purchase_timestamp")
+    cust = star.dim_customers().select("customer_id", "customer_state", F.col("lat").alias("c_lat"),
+                                       F.col("lng").alias("c_lng"))
+    sell = star.dim_sellers().select(F.col("seller_id").alias("main_seller_id"), "seller_state",
+                                     F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng"))
+    base = (orders.join(_item_features(star), "order_id", "left").join(cust, "customer_id", "left")
+            .join(sell, "main_seller_id", "left"))
+    return base.select(
+        "order_id", purchase.alias("purchase"), label.alias("label"),
+        F.coalesce(days_between(purchase, "order_estimated_delivery_date"), F.lit(0.0)).alias("estimated_days"),
+        F.coalesce(haversine_km("c_lat", "c_lng", "s_lat", "s_lng"), F.lit(-1.0)).alias("distance_km"),
+        F.month(purchase).cast("double").alias("month"), F.dayofweek(purchase).cast("double").alias("dow"),
+        F.hour(purchase).cast("double").alias("hour"),
+        F.coalesce("customer_state", F.lit("?")).alias("customer_state"),
+        F.coalesce("seller_state", F.lit("?")).alias("seller_state"),
+        *_filled(["n_items", "items_price", "items_freight", "n_sellers", "weight_g", "volume"]))
+
+
 def low_review_score_model(spark: SparkSession, root: str) -> DataFrame:
     """Predict whether an order's latest review score will be 2 or lower.
 
@@ -111,23 +131,7 @@ def delivery_days_model(spark: SparkSession, root: str) -> DataFrame:
     folder = job_dir(spark, "delivery_days_model", root)
     purchase, delivered = F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")
     orders = star.orders().where((F.col("order_status") == "delivered") & purchase.isNotNull() & delivered.isNotNull())
-    cust = star.dim_customers().select("customer_id", "customer_state", F.col("lat").alias("c_lat"),
-                                       F.col("lng").alias("c_lng"))
-    sell = star.dim_sellers().select(F.col("seller_id").alias("main_seller_id"), "seller_state",
-                                     F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng"))
-    base = (orders.join(_item_features(star), "order_id", "left").join(cust, "customer_id", "left")
-            .join(sell, "main_seller_id", "left"))
-    dist = haversine_km("c_lat", "c_lng", "s_lat", "s_lng")
-    feats = base.select(
-        "order_id", purchase.alias("purchase"),
-        days_between(purchase, delivered).alias("label"),
-        F.coalesce(days_between(purchase, "order_estimated_delivery_date"), F.lit(0.0)).alias("estimated_days"),
-        F.coalesce(dist, F.lit(-1.0)).alias("distance_km"),
-        F.month(purchase).cast("double").alias("month"), F.dayofweek(purchase).cast("double").alias("dow"),
-        F.hour(purchase).cast("double").alias("hour"),
-        F.coalesce("customer_state", F.lit("?")).alias("customer_state"),
-        F.coalesce("seller_state", F.lit("?")).alias("seller_state"),
-        *_filled(["n_items", "items_price", "items_freight", "n_sellers", "weight_g", "volume"]))
+    feats = purchase_features(star, orders, days_between(purchase, delivered))
     numeric = ["estimated_days", "distance_km", "month", "dow", "hour", "n_items", "items_price",
                "items_freight", "n_sellers", "weight_g", "volume"]
     pipe = Pipeline(stages=[
@@ -142,9 +146,9 @@ def delivery_days_model(spark: SparkSession, root: str) -> DataFrame:
     model = pipe.fit(train)
     model.write().overwrite().save(f"{folder}/model")
     shift, median = _median_shift(model.transform(train))
-    scored = write_table(model.transform(test).select(
-        "order_id", "label", _shrunk(F.col("prediction") + F.lit(shift), median, weight).alias("predicted_days")),
-        f"{folder}/predictions")
+    write_table(spark.createDataFrame([(shift, median, weight)], "shift double, median double, weight double"),
+                f"{folder}/calibration")
+    scored = write_table(predicted_days(spark, folder, test).select("order_id", "label", "predicted_days"), f"{folder}/predictions")
     metrics = scored.agg(F.avg(F.abs(F.col("predicted_days") - F.col("label"))).alias("test_mae"),
                          F.avg(F.abs(F.lit(median) - F.col("label"))).alias("median_baseline_mae"),
                          F.count(F.lit(1)).cast("double").alias("n_test"))
@@ -155,6 +159,13 @@ def delivery_days_model(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("order_id", "predicted_days")
 
 
+def predicted_days(spark: SparkSession, folder: str, feats: DataFrame) -> DataFrame:
+    """``feats`` (see ``purchase_features``) with ``predicted_days`` by the delivery model saved in ``folder``."""
+    shift, median, weight = spark.read.parquet(f"{folder}/calibration").first()
+    return PipelineModel.load(f"{folder}/model").transform(feats).withColumn(
+        "predicted_days", _shrunk(F.col("prediction") + F.lit(shift), median, weight))
+
+
 def _median_shift(fitted: DataFrame) -> tuple[float, float]:
     """Median residual of a fitted regressor and the median label.
 
@@ -192,6 +203,50 @@ def _choose_shrinkage(pipe: Pipeline, train: DataFrame, weights=(0.0, 0.25, 0.5,
     return float(weights[best])
 
 
+def late_delivery_model(spark: SparkSession, root: str) -> DataFrame:
+    """Predict at purchase time whether an order will arrive after its promised date.
+
+    Features as for ``delivery_days_model``.  Logistic regression on the promised
+    time in narrow bands, so that its effect may take any shape, with the other
+    features beside it; its outputs are probabilities without further calibration.
+    Orders bought before the cut-off train it.  Returns ``order_id, p_late`` for all
+    later orders.  The metrics table has the area under the ROC curve and the mean
+    squared error on those delivered, and the error of always predicting the
+    training set's late rate.
+    """
+    star = StarSchema(spark, root)
+    folder = job_dir(spark, "late_delivery_model", root)
+    delivered, promised = F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date")
+    label = F.when((F.col("order_status") == "delivered") & delivered.isNotNull(), (delivered > promised).cast("double"))
+    feats = write_table(purchase_features(star, star.orders().where("order_id IS NOT NULL"), label)
+                        .withColumn("km_per_day", F.greatest("distance_km", F.lit(0.0)) / F.greatest("estimated_days", F.lit(0.5))),
+                        f"{folder}/features")
+    numeric = ["estimated_days", "distance_km", "km_per_day", "month", "n_items", "items_price", "items_freight", "weight_g", "volume"]
+    bands = [float("-inf"), *[float(x) for x in (*range(1, 31), *range(32, 61, 4))], float("inf")]
+    pipe = Pipeline(stages=[
+        Bucketizer(splits=bands, inputCol="estimated_days", outputCol="band", handleInvalid="keep"),
+        StringIndexer(inputCols=["customer_state", "seller_state"], outputCols=["c_ix", "s_ix"], handleInvalid="keep"),
+        OneHotEncoder(inputCols=["band", "c_ix", "s_ix"], outputCols=["band_vec", "c_vec", "s_vec"], handleInvalid="keep"),
+        VectorAssembler(inputCols=[*numeric, "band_vec", "c_vec", "s_vec"], outputCol="features"),
+        LogisticRegression(maxIter=60, regParam=0.001)])
+    train, test = feats.where((F.col("purchase") < _cutoff()) & F.col("label").isNotNull()), feats.where(F.col("purchase") >= _cutoff())
+    rate, classes = train.agg(F.coalesce(F.avg("label"), F.lit(0.0)), F.count_distinct("label")).first()
+    if classes < 2:  # nothing to learn from: everyone gets the rate seen so far
+        scored = test.withColumn("p_late", F.lit(float(rate)))
+    else:
+        model = pipe.fit(train)
+        model.write().overwrite().save(f"{folder}/model")
+        scored = model.transform(test).withColumn("p_late", vector_to_array("probability")[1])
+    out = write_table(scored.select("order_id", "label", "p_late"), f"{folder}/predictions")
+    known = out.where("label IS NOT NULL")
+    error = known.agg(F.avg((F.col("p_late") - F.col("label"))**2).alias("error"), F.avg((F.lit(float(rate)) - F.col("label"))**2).alias("rate_error"),
+                      F.count_distinct("label").alias("classes")).first()
+    auc = BinaryClassificationEvaluator(rawPredictionCol="p_late").evaluate(known) if error.classes > 1 else None
+    write_table(spark.createDataFrame([("test_auc", auc), ("test_squared_error", error.error), ("rate_squared_error", error.rate_error)],
+                                      "metric string, value double"), f"{folder}/metrics")
+    return out.select("order_id", "p_late")
+
+
 def customer_segments_kmeans(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
     """Cluster persons into ``k`` segments by recency, frequency and monetary value.
 
