@@ -28,6 +28,8 @@ CHOSEN = [[(7 * band + 13 * row + 5 * band * row) % BINS for row in range(ROWS)]
 FILTER_BITS = 1 << 24
 #: Lines whose shingles a worker remembers; a line is compared with all others of its buckets.
 KNOWN_LINES = 2000
+#: Lines of a bucket that all its other lines are compared with before the rest is compared pair by pair.
+DRAWN = 8
 #: 64-bit words of a line's sketch, a bit set of its hashed shingles.
 SKETCH = 64
 BASE, MIX = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
@@ -129,17 +131,37 @@ def similar_lines(texts: DataFrame) -> DataFrame:
     known = _texts_of(texts, members.select("line").distinct())
     links = _confirmed(members.where("line != head").select(F.col("line").alias("a"), F.col("head").alias("b")), known)
     found = connected_components(links)
-    # Lines of a bucket that are not in one component yet are compared with each other.
+    # What is similar to none of these may still be similar to another line of its bucket.  A few
+    # lines of each bucket, chosen by hashes, first take in most lines of large groups.
+    rest = _open(members, found, line_sketches(known))
+    drawn = rest.groupBy("band").agg(*[F.min(F.struct(F.xxhash64("line", F.lit(i)).alias("h"), "line", "of", "n", "sketch")).alias(f"d{i}")
+                                       for i in range(DRAWN)])
+    drawn = drawn.select("band", F.explode(F.array(*[f"d{i}" for i in range(DRAWN)])).alias("d")).select("band", "d.*").distinct()
+    more = _confirmed(_candidates(rest, drawn, F.col("line_a") != F.col("line_b")), known)
+    found = connected_components(links.unionByName(more))
+    # The few lines that are left in different components are compared with each other.
+    rest = _open(members, found, rest.select("line", "n", "sketch").distinct())
+    pairs = _candidates(rest, rest, F.col("line_a") > F.col("line_b"))
+    heads = members.select(F.col("line").alias("a"), F.col("head").alias("b")).distinct()
+    last = _confirmed(pairs.join(heads, ["a", "b"], "left_anti"), known)
+    return connected_components(links.unionByName(more).unionByName(last))
+
+
+def _open(members: DataFrame, found: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``band``, ``line``, its component ``of`` and its sketch, for buckets whose lines are in several components."""
     labelled = stored(members.join(found.withColumnRenamed("node", "line"), "line", "left")
                       .select("band", "line", F.coalesce("component", "line").alias("of")))
-    open_bands = labelled.groupBy("band").agg(F.min("of").alias("x"), F.max("of").alias("y")).where("x != y").select("band")
-    rest = stored(labelled.join(open_bands, "band").join(line_sketches(known), "line"))
-    sides = [rest.select("band", *[F.col(c).alias(f"{c}_{side}") for c in ("line", "of", "n", "sketch")]) for side in "ab"]
-    pairs = (sides[0].join(sides[1], "band").where("of_a != of_b AND line_a > line_b")
-             .where(may_be_similar(F.col("n_a"), F.col("sketch_a"), F.col("n_b"), F.col("sketch_b")))
-             .select(F.col("line_a").alias("a"), F.col("line_b").alias("b")))
-    heads = members.select(F.col("line").alias("a"), F.col("head").alias("b")).distinct()
-    return connected_components(links.unionByName(_confirmed(pairs.join(heads, ["a", "b"], "left_anti"), known)))
+    bands = labelled.groupBy("band").agg(F.min("of").alias("x"), F.max("of").alias("y")).where("x != y").select("band")
+    return stored(labelled.join(bands, "band").join(sketches, "line"))
+
+
+def _candidates(rows: DataFrame, others: DataFrame, chosen: Column) -> DataFrame:
+    """Pairs (``a``, ``b``) of lines in one bucket but different components whose sketches allow them to be similar."""
+    sides = [df.select("band", *[F.col(c).alias(f"{c}_{side}") for c in ("line", "of", "n", "sketch")])
+             for df, side in ((rows, "a"), (others, "b"))]
+    return (sides[0].join(sides[1], "band").where("of_a != of_b").where(chosen)
+            .where(may_be_similar(F.col("n_a"), F.col("sketch_a"), F.col("n_b"), F.col("sketch_b")))
+            .select(F.greatest("line_a", "line_b").alias("a"), F.least("line_a", "line_b").alias("b")))
 
 
 def _texts_of(texts: DataFrame, lines: DataFrame) -> DataFrame:
