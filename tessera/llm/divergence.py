@@ -16,37 +16,21 @@ import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from tessera.llm.files import new_folder, stored
 from tessera.llm.texts import as_bytes, map_batches
 
 #: Letters stay, A to Z in lower case; other ASCII characters become blanks.
 TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
-#: Distinct terms, rare ones included, that one ``CountVectorizer`` gets to see.  Its vocabulary
-#: lies in the memory of the driver and of every task, so larger ones are dealt to several.
-SLICE_TERMS = 4_000_000
+#: Text of one language, in bytes, whose terms one ``CountVectorizer`` gets to see.  Its vocabulary lies
+#: in the memory of the driver and of every task, so the terms of more text are dealt to several.  As a
+#: term counts only if many documents hold it, this bounds the vocabulary.
+SLICE_BYTES = 2 << 30
 LARGEST = 2**31 - 1
 ONE = 1_000_000_000
 
 
-def _slices(docs: DataFrame, languages: dict[bytes, int]) -> dict[int, int]:
-    """Per language how many slices its terms are dealt to."""
-
-    def hashes(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found: dict[int, set[bytes]] = {}
-        for lang, text in zip(as_bytes(batch["lang"]), as_bytes(batch["text"])):
-            if lang in languages:
-                found.setdefault(languages[lang], set()).update(text.translate(TERM_BYTES).split())
-        terms = [xxh3_64_intdigest(t) >> 1 for terms in found.values() for t in terms]
-        number = np.repeat(np.array(list(found), np.int32), [len(terms) for terms in found.values()])
-        return pa.RecordBatch.from_arrays([pa.array(number), pa.array(terms, pa.int64())], ["language", "term"])
-
-    distinct = map_batches(docs, hashes, "language int, term long").groupBy("language").agg(F.approx_count_distinct("term"))
-    return {number: 1 + n // SLICE_TERMS for number, n in distinct.collect()}
-
-
-def _term_lists(docs: DataFrame, languages: dict[bytes, int], slices: dict[int, int]) -> DataFrame:
+def _term_lists(docs: DataFrame, languages: dict[bytes, int], slices: list[int]) -> DataFrame:
     """``source`` and ``terms`` of each document, apart by ``language`` and, if it has several, ``slice``."""
 
     def split(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -83,21 +67,22 @@ def term_counts(docs: DataFrame, least_docs: int) -> tuple[DataFrame, DataFrame]
     """
     spark = docs.sparkSession
     # A language with fewer documents has no such term.
-    known = [r.lang for r in docs.groupBy("lang").count().where(F.col("count") >= least_docs).orderBy("lang").collect()]
-    languages = {lang.encode(): i for i, lang in enumerate(known)}
-    slices = _slices(docs, languages)
+    sizes = docs.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("text").cast("long")).alias("size"))
+    known = sizes.where(F.col("n") >= least_docs).orderBy("lang").collect()
+    languages = {r.lang.encode(): i for i, r in enumerate(known)}
+    slices = [1 + r.size // SLICE_BYTES for r in known]
     lists = _term_lists(docs, languages, slices)
     vocabulary = spark.createDataFrame([], "lang string, term string")
     counts = spark.createDataFrame([], "lang string, source string, term string, n long")
     # A vocabulary must not be empty, so this term, which no text has, is in as many documents as it takes.
     filler = spark.range(least_docs).select(F.array(F.lit("")).alias("terms"))
-    for number, part in [(number, part) for number, n in sorted(slices.items()) for part in range(n)]:
+    for number, part in [(number, part) for number, n in enumerate(slices) for part in range(n)]:
         some = lists.where((F.col("language") == number) & (F.col("slice") == part))
         model = (CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(least_docs), vocabSize=LARGEST)
                  .fit(some.select("terms").unionByName(filler)))
         terms = pa.table([pa.array(range(len(model.vocabulary)), pa.int32()), pa.array(model.vocabulary, pa.string())],
                          ["place", "term"])
-        named = stored(spark.createDataFrame(terms).where("term != ''").withColumn("lang", F.lit(known[number])))
+        named = stored(spark.createDataFrame(terms).where("term != ''").withColumn("lang", F.lit(known[number].lang)))
         vector = F.unwrap_udt("vector")
         sums = (model.transform(some).select("source", F.explode(F.arrays_zip(
                     vector["indices"].alias("place"), vector["values"].alias("n"))).alias("x"))

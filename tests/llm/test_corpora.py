@@ -79,9 +79,9 @@ def wanted_divergence(rows, least, top):
             yield from ((lang, source, part, item, -value, rank) for rank, (value, item) in enumerate(found, 1))
 
 
-@pytest.mark.parametrize("slice_terms", [4_000_000, 4])
-def test_source_divergence_equals_dense_vectors(spark, monkeypatch, slice_terms):
-    monkeypatch.setattr(divergence, "SLICE_TERMS", slice_terms)
+@pytest.mark.parametrize("slice_bytes", [2 << 30, 2000])
+def test_source_divergence_equals_dense_vectors(spark, monkeypatch, slice_bytes):
+    monkeypatch.setattr(divergence, "SLICE_BYTES", slice_bytes)
     pick = random.Random(2)
     rows = [(t, pick.choice(["en", "fr", None]), pick.choice(["a", "a", "b", "c", None])) for t in made_up(80, 3)]
     rows += [("one two", "de", "a"), (None, "de", "b"), ("x", "", "b")]
