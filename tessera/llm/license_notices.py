@@ -1,18 +1,34 @@
 """Standard notices of common licences, as their publishers word them, by label."""
 
 NOTICES = {
+    "agpl": """This program is free software: you can redistribute it and/or modify it under the terms of
+        the GNU Affero General Public License as published by the Free Software Foundation, either
+        version 3 of the License, or (at your option) any later version.""",
     "apache": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
         except in compliance with the License. You may obtain a copy of the License at
         http://www.apache.org/licenses/LICENSE-2.0""",
     "bsd": """Redistribution and use in source and binary forms, with or without modification, are
         permitted provided that the following conditions are met""",
     "cc-by": """This work is licensed under a Creative Commons Attribution 4.0 International License.""",
+    "cc-by-nc": """This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International
+        License.""",
+    "cc-by-nc-nd": """This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0
+        International License.""",
+    "cc-by-nc-sa": """This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0
+        International License.""",
+    "cc-by-nd": """This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International
+        License.""",
+    "cc-by-sa": """This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International
+        License.""",
     "gpl": """This program is free software: you can redistribute it and/or modify it under the terms of
         the GNU General Public License as published by the Free Software Foundation, either version 3
         of the License, or (at your option) any later version.""",
     "isc": """Permission to use, copy, modify, and/or distribute this software for any purpose with or
         without fee is hereby granted, provided that the above copyright notice and this permission
         notice appear in all copies.""",
+    "lgpl": """This library is free software; you can redistribute it and/or modify it under the terms of
+        the GNU Lesser General Public License as published by the Free Software Foundation; either
+        version 2.1 of the License, or (at your option) any later version.""",
     "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
         and associated documentation files (the "Software"), to deal in the Software without
         restriction, including without limitation the rights to use, copy, modify, merge, publish,

@@ -66,35 +66,56 @@ class NoticeIndex:
     def find(self, words: list[bytes]) -> list[tuple[str, int, float]]:
         """(label, first word, containment) of every block that matches a notice.
 
-        Blocks are half-overlapping runs of twice the notice's length, so a notice lies
-        wholly in one of them wherever it starts.  Of two that overlap, the better counts.
+        A block is a run of as many words as the notice has, or the whole text if that is
+        shorter.  Of blocks that overlap, the one that contains most of its notice counts,
+        then the one that shares most words with it: a notice may hold all words of another.
         """
         if self.first.isdisjoint(words):
             return []
-        found = []
+        matches = []
         for label, order, least, length in self.notices:
-            prefix = set(order[:len(order) - least + 1])
-            # Only blocks around a word of the prefix can match.
-            starts = {s for at, w in enumerate(words) if w in prefix
-                      for s in (at // length * length - length, at // length * length) if s >= 0 or at < length}
-            blocks: list[tuple[str, int, float]] = []
-            for start in sorted({max(0, s) for s in starts}):
-                block = set(words[start:start + 2 * length])
-                if len(block) < least:  # length filter
+            prefix, known, size = set(order[:len(order) - least + 1]), set(order), min(length, len(words))
+            # Only blocks with a word of the prefix can match.
+            for start, end in _around([at for at, w in enumerate(words) if w in prefix], size, len(words)):
+                if end - start < least or not _may_match(order, least, set(words[start:end])):
                     continue
-                shared = 0
-                for place, word in enumerate(order):
-                    shared += word in block
-                    if shared + len(order) - place - 1 < least:  # positional filter
-                        break
-                else:
-                    score = shared / len(order)
-                    if not blocks or start >= blocks[-1][1] + 2 * length:
-                        blocks.append((label, start, score))
-                    elif score > blocks[-1][2]:
-                        blocks[-1] = (label, start, score)
-            found += blocks
-        return found
+                times, shared = Counter(), 0
+                for at in range(start, end):
+                    if words[at] in known:
+                        shared += not times[words[at]]
+                        times[words[at]] += 1
+                    if at - size >= start and words[at - size] in known:
+                        times[words[at - size]] -= 1
+                        shared -= not times[words[at - size]]
+                    if at + 1 - size >= start and shared >= least:
+                        matches.append((-shared / len(order), -shared, at + 1 - size, label, size))
+        found, taken = [], bytearray(len(words))
+        for score, _, start, label, size in sorted(matches):
+            if taken.find(1, start, start + size) < 0:
+                taken[start:start + size] = b"\1" * size
+                found.append((label, start, -score))
+        return sorted(found)
+
+
+def _around(places: list[int], size: int, end: int) -> list[tuple[int, int]]:
+    """Stretches that hold all blocks of ``size`` words with one of ``places``."""
+    stretches: list[tuple[int, int]] = []
+    for at in places:
+        start = max(0, at - size + 1)
+        if stretches and start <= stretches[-1][1]:
+            start = stretches.pop()[0]
+        stretches.append((start, min(end, at + size)))
+    return stretches
+
+
+def _may_match(order: list[bytes], least: int, words: set[bytes]) -> bool:
+    """Whether ``words`` hold ``least`` words of a notice; stops where those to come are too few."""
+    shared = 0
+    for place, word in enumerate(order):
+        shared += word in words
+        if shared + len(order) - place - 1 < least:
+            return False
+    return True
 
 
 def notice_word_counts(texts: DataFrame, notices: dict[str, str]) -> dict[bytes, int]:
