@@ -97,12 +97,14 @@ def cents(col: str | Column) -> Column:
 
 def haversine_km(lat1: str | Column, lng1: str | Column,
                  lat2: str | Column, lng2: str | Column) -> Column:
-    """Great-circle distance in km between two points given in degrees."""
+    """Great-circle distance in km between two points given in degrees; null if any of them is null."""
     p1, p2 = F.radians(_c(lat1)), F.radians(_c(lat2))
     dphi = p2 - p1
     dlmb = F.radians(_c(lng2)) - F.radians(_c(lng1))
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+    half = F.sqrt(a)
+    # ``least`` would skip a null and turn a missing place into one at the far side of the earth.
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.when(half > 1, F.lit(1.0)).otherwise(half))
 
 
 @F.pandas_udf(StringType())

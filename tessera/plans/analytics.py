@@ -13,21 +13,23 @@ from pyspark.sql import functions as F
 from tessera.functions.scalar import (MONEY, MONEY_SUM, days_between, haversine_km, month_text,
                                      parse_timestamp_text, seconds_between)
 from tessera.operators.aggregates import exact_quantiles, money_sum
+from tessera.operators.joins import left_join
 from tessera.operators.windows import sequence_within_group, top_n_per_group
 from tessera.plans.warehouse import StarSchema
 
 
 def _persons_orders(star: StarSchema) -> DataFrame:
     """Current orders with a purchase time, joined to their buyer's person id."""
-    orders = star.orders().where(F.col("order_purchase_timestamp").isNotNull())
-    people = star.customer_records().select("customer_id", "customer_unique_id")
+    orders = star.orders("customer_id", "order_purchase_timestamp").where(F.col("order_purchase_timestamp").isNotNull())
+    people = star.customer_records("customer_unique_id")
     return (orders.join(people, "customer_id")
             .where(F.col("customer_unique_id").isNotNull()))
 
 
 def monthly_gmv(spark: SparkSession, root: str) -> DataFrame:
     """Items, orders and gross merchandise value (price + freight) per purchase month of the fact."""
-    fact = StarSchema(spark, root).fact_order_items().where(F.col("order_purchase_timestamp").isNotNull())
+    fact = (StarSchema(spark, root).fact_order_items("order_id", "order_purchase_timestamp", "price", "freight_value")
+            .where(F.col("order_purchase_timestamp").isNotNull()))
     return (fact.groupBy(month_text("order_purchase_timestamp").alias("purchase_month"))
             .agg(F.count(F.lit(1)).alias("n_items"), F.count_distinct("order_id").alias("n_orders"),
                  (F.coalesce(F.sum(F.col("price").cast(MONEY)), F.lit(0))
@@ -38,10 +40,11 @@ def monthly_gmv(spark: SparkSession, root: str) -> DataFrame:
 def delivery_performance_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Delivered orders, late deliveries and mean delivery days per customer state."""
     star = StarSchema(spark, root)
-    delivered = star.orders().where(
+    delivered = star.orders("customer_id", "order_status", "order_purchase_timestamp", "order_delivered_customer_date",
+                            "order_estimated_delivery_date").where(
         (F.col("order_status") == "delivered") & F.col("order_delivered_customer_date").isNotNull()
         & F.col("order_purchase_timestamp").isNotNull())
-    states = star.customer_records().select("customer_id", "customer_state")
+    states = star.customer_records("customer_state")
     joined = delivered.join(states, "customer_id", "left")
     late = F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")
     return (joined.groupBy("customer_state")
@@ -55,7 +58,8 @@ def delivery_performance_by_state(spark: SparkSession, root: str) -> DataFrame:
 def review_score_by_delivery_delay(spark: SparkSession, root: str) -> DataFrame:
     """Mean latest review score by days delivered after (positive) or before the estimate."""
     star = StarSchema(spark, root)
-    orders = star.orders().where(F.col("order_delivered_customer_date").isNotNull())
+    orders = (star.orders("order_delivered_customer_date", "order_estimated_delivery_date")
+              .where(F.col("order_delivered_customer_date").isNotNull()))
     scores = star.latest_review_scores().where(F.col("average_review_score").isNotNull())
     delay = F.date_diff(F.to_date("order_delivered_customer_date"),
                         F.to_date("order_estimated_delivery_date"))
@@ -78,14 +82,14 @@ def top_sellers_by_revenue(spark: SparkSession, root: str) -> DataFrame:
                       "seller_id", "revenue", "n_items", "n_orders")
 
 
-def _fact_with_category(star: StarSchema) -> DataFrame:
-    cats = star.dim_products().select("product_key", "product_category_name")
-    return star.fact_order_items().join(cats, "product_key", "left")
+def _fact_with_category(star: StarSchema, *columns: str) -> DataFrame:
+    """``columns`` of the fact and the category of its product's dimension row."""
+    return left_join(star.fact_order_items("product_id", *columns), star.product_categories(), "product_id", null_safe=True)
 
 
 def category_sales(spark: SparkSession, root: str) -> DataFrame:
     """Items, revenue and mean price per (English) product category of the fact."""
-    fact = _fact_with_category(StarSchema(spark, root))
+    fact = _fact_with_category(StarSchema(spark, root), "price")
     return fact.groupBy("product_category_name").agg(
         F.count(F.lit(1)).alias("n_items"), money_sum("price").alias("revenue"),
         F.avg("price").alias("avg_price"))
@@ -98,7 +102,8 @@ def seller_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def _seller_monthly(star: StarSchema) -> DataFrame:
     items = star.raw("order_items").where(F.col("seller_id").isNotNull()).select("order_id", "seller_id", "price")
-    months = star.orders().select("order_id", month_text("order_purchase_timestamp").alias("purchase_month"))
+    months = star.orders("order_purchase_timestamp").select(
+        "order_id", month_text("order_purchase_timestamp").alias("purchase_month"))
     return (items.join(months, "order_id")
             .groupBy("seller_id", "purchase_month")
             .agg(F.count(F.lit(1)).alias("n_items"), money_sum("price").alias("revenue")))
@@ -109,7 +114,7 @@ def repeat_customers(spark: SparkSession, root: str) -> DataFrame:
     star = StarSchema(spark, root)
     owned = (star.raw("market_orders").where(F.col("order_id").isNotNull())
              .select("order_id", "customer_id").distinct()
-             .join(star.customer_records().select("customer_id", "customer_unique_id"), "customer_id"))
+             .join(star.customer_records("customer_unique_id"), "customer_id"))
     per_person = owned.groupBy("customer_unique_id").agg(F.count_distinct("order_id").alias("n_orders"))
     return per_person.groupBy("n_orders").agg(F.count(F.lit(1)).alias("n_persons"))
 
@@ -117,7 +122,8 @@ def repeat_customers(spark: SparkSession, root: str) -> DataFrame:
 def payment_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Payment count, value and value share per payment type and purchase month."""
     star = StarSchema(spark, root)
-    months = star.orders().select("order_id", month_text("order_purchase_timestamp").alias("purchase_month"))
+    months = star.orders("order_purchase_timestamp").select(
+        "order_id", month_text("order_purchase_timestamp").alias("purchase_month"))
     per_type = (star.raw("order_payments").join(months, "order_id")
                 .groupBy("purchase_month", "payment_type")
                 .agg(F.count(F.lit(1)).alias("n_payments"),
@@ -132,22 +138,27 @@ def payment_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def order_status_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Orders per status and how many reached approval, carrier hand-over and delivery."""
-    orders = StarSchema(spark, root).orders()
+    orders = StarSchema(spark, root).orders("order_status", "order_approved_at", "order_delivered_carrier_date",
+                                            "order_delivered_customer_date")
     return orders.groupBy("order_status").agg(
         F.count(F.lit(1)).alias("n_orders"), F.count("order_approved_at").alias("n_approved"),
         F.count("order_delivered_carrier_date").alias("n_handed_over"),
         F.count("order_delivered_customer_date").alias("n_delivered"))
 
 
+def _fact_with_places(star: StarSchema, *columns: str) -> DataFrame:
+    """``columns`` of the fact with the states and coordinates of its customer's and seller's dimension rows."""
+    fact = star.fact_order_items("customer_id", "seller_id", *columns)
+    for dim, name in ((star.dim_customers(), "customer"), (star.dim_sellers(), "seller")):
+        places = dim.select(f"{name}_id", f"{name}_state", F.col("lat").alias(f"{name[0]}_lat"), F.col("lng").alias(f"{name[0]}_lng"))
+        fact = left_join(fact, places, f"{name}_id", null_safe=True)
+    return fact
+
+
 def customer_seller_distance(spark: SparkSession, root: str) -> DataFrame:
     """Mean great-circle distance between customer and seller per pair of states."""
     star = StarSchema(spark, root)
-    cust = star.dim_customers().select("customer_key", "customer_state",
-                                       F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng"))
-    sell = star.dim_sellers().select("seller_key", "seller_state",
-                                     F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng"))
-    fact = (star.fact_order_items().select("customer_key", "seller_key")
-            .join(cust, "customer_key", "left").join(sell, "seller_key", "left"))
+    fact = _fact_with_places(star)
     dist = haversine_km("c_lat", "c_lng", "s_lat", "s_lng")
     return (fact.select("seller_state", "customer_state", dist.alias("d"))
             .groupBy("seller_state", "customer_state")
@@ -163,8 +174,7 @@ def approx_distinct_persons_by_month(spark: SparkSession, root: str) -> DataFram
 
 
 def _items_with_category(star: StarSchema) -> DataFrame:
-    cats = star.dim_products().select("product_id", "product_category_name")
-    return star.raw("order_items").join(cats, "product_id")
+    return star.raw("order_items").join(star.product_categories(), "product_id")
 
 
 def approx_price_quantiles_by_category(spark: SparkSession, root: str) -> DataFrame:
@@ -285,10 +295,9 @@ def days_between_orders(spark: SparkSession, root: str) -> DataFrame:
 def freight_share_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Freight / (price + freight) per (English) category and customer state."""
     star = StarSchema(spark, root)
-    cats = star.dim_products().select("product_key", "product_category_name")
-    states = star.dim_customers().select("customer_key", "customer_state")
-    fact = (star.fact_order_items().where(F.col("price").isNotNull() & F.col("freight_value").isNotNull())
-            .join(cats, "product_key", "left").join(states, "customer_key", "left"))
+    fact = (_fact_with_category(star, "customer_id", "price", "freight_value")
+            .where(F.col("price").isNotNull() & F.col("freight_value").isNotNull()))
+    fact = left_join(fact, star.customer_records("customer_state"), "customer_id", null_safe=True)
     agg = fact.groupBy("product_category_name", "customer_state").agg(
         F.count(F.lit(1)).alias("n_items"), F.sum(F.col("price").cast(MONEY)).alias("_p"),
         F.sum(F.col("freight_value").cast(MONEY)).alias("_f"))
@@ -336,8 +345,7 @@ def order_summary(spark: SparkSession, root: str) -> DataFrame:
 def seller_shipping_sla(spark: SparkSession, root: str) -> DataFrame:
     """Per seller: items handed to the carrier after the item's shipping limit."""
     star = StarSchema(spark, root)
-    carrier = star.orders().where(F.col("order_delivered_carrier_date").isNotNull()).select(
-        "order_id", "order_delivered_carrier_date")
+    carrier = star.orders("order_delivered_carrier_date").where(F.col("order_delivered_carrier_date").isNotNull())
     items = star.raw("order_items").where(F.col("seller_id").isNotNull()).join(carrier, "order_id")
     late = F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")
     return (items.groupBy("seller_id").agg(F.count(F.lit(1)).alias("n_items"),
@@ -347,7 +355,7 @@ def seller_shipping_sla(spark: SparkSession, root: str) -> DataFrame:
 
 def approval_lag_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Exact median and 90th percentile of purchase-to-approval hours per purchase month."""
-    orders = StarSchema(spark, root).orders().where(
+    orders = StarSchema(spark, root).orders("order_approved_at", "order_purchase_timestamp").where(
         F.col("order_approved_at").isNotNull() & F.col("order_purchase_timestamp").isNotNull())
     lags = orders.select(month_text("order_purchase_timestamp").alias("purchase_month"),
                          (seconds_between("order_purchase_timestamp", "order_approved_at") / 3600.0)
@@ -365,7 +373,7 @@ def seller_delivery_scorecard(spark: SparkSession, root: str) -> DataFrame:
     star = StarSchema(spark, root)
     sold = (star.raw("order_items").where(F.col("seller_id").isNotNull() & F.col("order_id").isNotNull())
             .select("seller_id", "order_id").distinct())
-    orders = star.orders().select(
+    orders = star.orders("order_delivered_customer_date", "order_estimated_delivery_date").select(
         "order_id", F.col("order_delivered_customer_date").isNotNull().alias("_delivered"),
         (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")).alias("_late"))
     scored = sold.join(orders, "order_id").join(star.latest_review_scores(), "order_id", "left")
@@ -380,7 +388,7 @@ def category_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
     """Item revenue per (English) category and purchase month of the fact, with the
     change from the category's previous calendar month (null when it had no sales then)."""
     star = StarSchema(spark, root)
-    fact = _fact_with_category(star).where(F.col("order_purchase_timestamp").isNotNull())
+    fact = _fact_with_category(star, "order_purchase_timestamp", "price").where(F.col("order_purchase_timestamp").isNotNull())
     monthly = (fact.groupBy("product_category_name", month_text("order_purchase_timestamp").alias("purchase_month"))
                .agg(F.count(F.lit(1)).alias("n_items"), money_sum("price").alias("revenue")))
     m = _month_index(F.to_date(F.concat("purchase_month", F.lit("-01"))))
@@ -413,10 +421,7 @@ def freight_by_distance_band(spark: SparkSession, root: str, band_km: float = 25
     bound in km).  Freight share = sum of freight / (sum of price + sum of freight).
     """
     star = StarSchema(spark, root)
-    cust = star.dim_customers().select("customer_key", F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng"))
-    sell = star.dim_sellers().select("seller_key", F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng"))
-    fact = (star.fact_order_items().where(F.col("price").isNotNull() & F.col("freight_value").isNotNull())
-            .join(cust, "customer_key").join(sell, "seller_key"))
+    fact = _fact_with_places(star, "price", "freight_value").where(F.col("price").isNotNull() & F.col("freight_value").isNotNull())
     dist = haversine_km("c_lat", "c_lng", "s_lat", "s_lng")
     banded = fact.where(dist.isNotNull()).select(
         (F.floor(dist / F.lit(band_km)) * F.lit(band_km)).cast("double").alias("distance_band_km"),
@@ -458,7 +463,7 @@ def seller_cohort_activity(spark: SparkSession, root: str) -> DataFrame:
     """
     star = StarSchema(spark, root)
     items = star.raw("order_items").where(F.col("seller_id").isNotNull()).select("order_id", "seller_id")
-    months = star.orders().where(F.col("order_purchase_timestamp").isNotNull()).select(
+    months = star.orders("order_purchase_timestamp").where(F.col("order_purchase_timestamp").isNotNull()).select(
         "order_id", _month_index("order_purchase_timestamp").alias("m"))
     active = items.join(months, "order_id").select("seller_id", "m").distinct()
     first = active.groupBy("seller_id").agg(F.min("m").alias("c"))

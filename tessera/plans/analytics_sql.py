@@ -73,8 +73,8 @@ FROM orders_now GROUP BY 1""")
 CUSTOMER_SELLER_DISTANCE_SQL = with_ctes(STAR_CTES, body="""
 SELECT seller_state, customer_state, count(*) AS n_items, count(d) AS n_with_distance, avg(d) AS avg_distance_km
 FROM (SELECT s.seller_state, c.customer_state,
-             2 * 6371.0 * asin(least(1.0, sqrt(pow(sin((radians(s.lat) - radians(c.lat)) / 2), 2)
-               + cos(radians(c.lat)) * cos(radians(s.lat)) * pow(sin((radians(s.lng) - radians(c.lng)) / 2), 2)))) AS d
+             CASE WHEN c.lat + c.lng + s.lat + s.lng IS NOT NULL THEN 2 * 6371.0 * asin(least(1.0, sqrt(pow(sin((radians(s.lat) - radians(c.lat)) / 2), 2)
+               + cos(radians(c.lat)) * cos(radians(s.lat)) * pow(sin((radians(s.lng) - radians(c.lng)) / 2), 2)))) END AS d
       FROM fact_order_items f LEFT JOIN dim_customers c USING (customer_key)
       LEFT JOIN dim_sellers s USING (seller_key))
 GROUP BY 1, 2""")
@@ -203,8 +203,8 @@ WHERE c IS NOT NULL AND a IS NOT NULL GROUP BY 1"""
 
 FREIGHT_BY_DISTANCE_BAND_SQL = with_ctes(STAR_CTES, body="""
 , d AS (SELECT f.price, f.freight_value,
-               2 * 6371.0 * asin(least(1.0, sqrt(pow(sin((radians(s.lat) - radians(c.lat)) / 2), 2)
-                 + cos(radians(c.lat)) * cos(radians(s.lat)) * pow(sin((radians(s.lng) - radians(c.lng)) / 2), 2)))) AS km
+               CASE WHEN c.lat + c.lng + s.lat + s.lng IS NOT NULL THEN 2 * 6371.0 * asin(least(1.0, sqrt(pow(sin((radians(s.lat) - radians(c.lat)) / 2), 2)
+                 + cos(radians(c.lat)) * cos(radians(s.lat)) * pow(sin((radians(s.lng) - radians(c.lng)) / 2), 2)))) END AS km
         FROM fact_order_items f JOIN dim_customers c USING (customer_key) JOIN dim_sellers s USING (seller_key)
         WHERE f.price IS NOT NULL AND f.freight_value IS NOT NULL)
 SELECT CAST(floor(km / 250.0) * 250.0 AS DOUBLE) AS distance_band_km, count(*) AS n_items,

@@ -22,8 +22,8 @@ GROWTH_WEEKS, MOST_GROWTH = 13, 1.5
 
 def weekly_items(star: StarSchema, as_of: str = AS_OF) -> DataFrame:
     """``category``, ``week`` (0 begins at ``as_of``, earlier ones are negative) and ``n`` items bought."""
-    bought = star.orders().select("order_id", F.col("order_purchase_timestamp").cast("date").alias("day")).where("day IS NOT NULL")
-    products = star.dim_products().select("product_id", F.col("product_category_name").alias("category")).where("product_id IS NOT NULL")
+    bought = star.orders("order_purchase_timestamp").select("order_id", F.col("order_purchase_timestamp").cast("date").alias("day")).where("day IS NOT NULL")
+    products = star.product_categories().withColumnRenamed("product_category_name", "category").where("product_id IS NOT NULL")
     week = F.floor(F.date_diff("day", F.lit(as_of).cast("date")) / 7).cast("int")
     return (star.raw("order_items").select("order_id", "product_id").join(bought, "order_id").join(products, "product_id", "left")
             .groupBy("category", week.alias("week")).agg(F.count(F.lit(1)).alias("n")))

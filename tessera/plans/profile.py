@@ -22,7 +22,7 @@ from tessera.operators.profiling import (
 )
 from tessera.operators.reshape import stack_columns
 from tessera.plans.loads import load_tables_to, read_csv_exports, typed_tables
-from tessera.plans.warehouse import StarSchema
+from tessera.plans.warehouse import FACT_COLUMNS, StarSchema
 from tessera.schemas import RAW_TABLES, TIMESTAMP_TEXT_COLUMNS, raw_schema
 from tessera.session import job_dir
 from tessera.sources.position import POSITION
@@ -287,6 +287,9 @@ def row_count_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Item, order and fact row counts side by side: the fact exceeds the items only
     where repeated order rows multiply them."""
     star = StarSchema(spark, root)
+    # Only the join with the orders can multiply items, so the rows are counted without the others.
+    fact_shape = table_shape(star.fact_order_items("order_id", "order_status"), "fact_order_items").withColumn(
+        "n_columns", F.lit(len(FACT_COLUMNS)).cast("bigint"))
     return union_all([table_shape(star.raw("order_items"), "order_items"),
                       table_shape(star.raw("market_orders"), "market_orders"),
-                      table_shape(star.fact_order_items(), "fact_order_items")])
+                      fact_shape])

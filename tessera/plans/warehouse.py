@@ -8,6 +8,8 @@ order carry the ``_src_pos`` column (see ``sources.position``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -112,14 +114,25 @@ def surrogate_key_map(rows: DataFrame, id_col: str, key: str) -> DataFrame:
     return rows.groupBy(id_col).agg((F.min(POSITION) + F.lit(1)).cast("bigint").alias(key))
 
 
-def order_snapshot(orders: DataFrame) -> DataFrame:
-    """Current state of each order: its last row in file order; null ids are ignored."""
-    return keep_last(orders.where(F.col("order_id").isNotNull()), "order_id").select(*ORDER_COLUMNS)
+def product_categories(products: DataFrame, translation: DataFrame) -> DataFrame:
+    """``product_id`` and ``product_category_name`` of the product dimension, without its other columns."""
+    kept = keep_first(products.select("product_id", "product_category_name", POSITION), "product_id")
+    return translate_values(kept.drop(POSITION), "product_category_name", translation,
+                            "product_category_name", "product_category_name_english")
+
+
+def order_snapshot(orders: DataFrame, columns: Sequence[str] = ORDER_COLUMNS[1:]) -> DataFrame:
+    """Current state of each order: its last row in file order; null ids are ignored.
+
+    Only ``order_id`` and ``columns`` are read.
+    """
+    rows = orders.where(F.col("order_id").isNotNull()).select("order_id", *columns, POSITION)
+    return keep_last(rows, "order_id").drop(POSITION)
 
 
 def fact_order_items(items: DataFrame, orders: DataFrame, dim_cust: DataFrame,
                      dim_sell: DataFrame, dim_prod: DataFrame, payments: DataFrame,
-                     reviews: DataFrame) -> DataFrame:
+                     reviews: DataFrame, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
     """Every item row enriched by left joins: its order rows (each matching order row
     gives a fact row), the three surrogate keys, payment totals and review score.
 
@@ -129,25 +142,27 @@ def fact_order_items(items: DataFrame, orders: DataFrame, dim_cust: DataFrame,
     order-level aggregates (a null-safe key would re-shuffle both); the rare
     items without an order id take the null-matches-null joins in a branch of
     their own.  The dimension keys follow.  Reordering left joins whose right
-    sides are unique per key does not change the result.
+    sides are unique per key does not change the result.  Joins that none of the
+    wanted ``columns`` comes from are left out.
     """
-    item_rows = items.select(*ITEM_COLUMNS)
-    order_rows = orders.select(*ORDER_COLUMNS)
+    lookups = [(dim, id_col, key) for dim, id_col, key in (
+        (dim_cust, "customer_id", "customer_key"), (dim_sell, "seller_id", "seller_key"),
+        (dim_prod, "product_id", "product_key")) if key in columns]
+    measures = [m for m in (payments, reviews) if set(columns) & set(m.columns) - {"order_id"}]
+    used = {"order_id", *columns, *[id_col for _, id_col, _ in lookups]}
+    item_rows = items.select(*[c for c in ITEM_COLUMNS if c in used])
+    order_rows = orders.select(*[c for c in ORDER_COLUMNS if c in used])
     no_id = F.col("order_id").isNull()
 
-    def by_order(rows: DataFrame, o: DataFrame, p: DataFrame, r: DataFrame, null_safe: bool) -> DataFrame:
-        out = left_join(rows, o, "order_id", null_safe=null_safe)
-        out = left_join(out, p, "order_id", null_safe=null_safe)
-        return left_join(out, r, "order_id", null_safe=null_safe)
-
-    keyed = by_order(item_rows.where(~no_id), order_rows, payments, reviews, null_safe=False)
-    unkeyed = by_order(item_rows.where(no_id), order_rows.where(no_id), payments.where(no_id),
-                       reviews.where(no_id), null_safe=True)
+    keyed = item_rows.where(~no_id)
+    unkeyed = item_rows.where(no_id)
+    for right in (order_rows, *measures):
+        keyed = left_join(keyed, right, "order_id")
+        unkeyed = left_join(unkeyed, right.where(no_id), "order_id", null_safe=True)
     fact = keyed.unionByName(unkeyed)
-    fact = left_join(fact, dim_cust.select("customer_id", "customer_key"), "customer_id", null_safe=True)
-    fact = left_join(fact, dim_sell.select("seller_id", "seller_key"), "seller_id", null_safe=True)
-    fact = left_join(fact, dim_prod.select("product_id", "product_key"), "product_id", null_safe=True)
-    return fact.select(*FACT_COLUMNS)
+    for dim, id_col, key in lookups:
+        fact = left_join(fact, dim.select(id_col, key), id_col, null_safe=True)
+    return fact.select(*columns)
 
 
 class StarSchema:
@@ -195,24 +210,34 @@ class StarSchema:
     def latest_review_scores(self) -> DataFrame:
         return self._get("lr", lambda: latest_review_scores(self.raw("order_reviews")))
 
-    def orders(self) -> DataFrame:
-        """Current order rows (last row per order id in file order)."""
-        return self._get("os", lambda: order_snapshot(self.raw("market_orders", True)))
+    def product_categories(self) -> DataFrame:
+        return self._get("pc", lambda: product_categories(self.raw("products", True),
+                                                          self.raw("category_translation", True)))
+
+    def orders(self, *columns: str) -> DataFrame:
+        """Current order rows (last row per order id in file order): ``order_id`` and
+        ``columns``, or all columns if none is named."""
+        return self._get(f"os:{columns}", lambda: order_snapshot(
+            self.raw("market_orders", True), columns or ORDER_COLUMNS[1:]))
 
-    def customer_records(self) -> DataFrame:
-        """Buyer records, first row per customer id in file order."""
-        return self._get("cr", lambda: keep_first(self.raw("order_customers", True), "customer_id")
-                         .drop(POSITION))
+    def customer_records(self, *columns: str) -> DataFrame:
+        """Buyer records, first row per customer id in file order: ``customer_id`` and
+        ``columns``, or all columns if none is named."""
+        def build() -> DataFrame:
+            rows = self.raw("order_customers", True)
+            return keep_first(rows.select("customer_id", *columns, POSITION) if columns else rows, "customer_id").drop(POSITION)
+        return self._get(f"cr:{columns}", build)
 
     def key_map(self, table: str, id_col: str, key: str) -> DataFrame:
         """The (id, surrogate key) pairs of a dimension, without building its other columns."""
         return self._get(f"keys:{table}", lambda: surrogate_key_map(
             self.raw(table, True).select(id_col, POSITION), id_col, key))
 
-    def fact_order_items(self) -> DataFrame:
-        return self._get("fact", lambda: fact_order_items(
+    def fact_order_items(self, *columns: str) -> DataFrame:
+        """The order-item fact: ``columns``, or all columns if none is named."""
+        return self._get(f"fact:{columns}", lambda: fact_order_items(
             self.raw("order_items"), self.raw("market_orders"),
             self.key_map("order_customers", "customer_id", "customer_key"),
             self.key_map("sellers", "seller_id", "seller_key"),
             self.key_map("products", "product_id", "product_key"),
-            self.payments_agg(), self.latest_review_scores()))
+            self.payments_agg(), self.latest_review_scores(), columns or FACT_COLUMNS))

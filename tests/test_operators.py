@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tessera.functions.scalar import parse_timestamp_text, product_volume
+from tessera.functions.scalar import haversine_km, parse_timestamp_text, product_volume
 from tessera.operators.aggregates import exact_quantiles, mean_at_latest
 from tessera.operators.dedup import assign_surrogate_key, keep_first, keep_last
 from tessera.operators.joins import translate_values
@@ -142,6 +142,13 @@ def test_histogram_edges(spark):
     assert [r.n for r in y] == [0, 2] and y[0].lower_edge == 2.5 and y[-1].upper_edge == 3.5
 
 
+def test_distance_is_null_where_a_coordinate_is_missing(spark):
+    df = spark.createDataFrame([(0.0, 0.0, 0.0, 180.0), (0.0, 0.0, 0.0, 0.0), (None, 0.0, 0.0, 0.0), (0.0, 0.0, 0.0, None)],
+                               "a double, b double, c double, d double")
+    half_way_round, none, *missing = [r[0] for r in df.select(haversine_km("a", "b", "c", "d")).collect()]
+    assert math.isclose(half_way_round, math.pi * 6371.0) and none == 0 and missing == [None, None]
+
+
 def test_volume_null_factor_and_timestamp_text(spark):
     df = spark.createDataFrame([(2, 3, 4), (2, None, 4)], "l long, h long, w long")
     assert [r[0] for r in df.select(product_volume("l", "h", "w")).collect()] == [24, None]
