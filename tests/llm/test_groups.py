@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 
 import numpy as np
+import xxhash
 from pyspark.sql import functions as F
 
 from tessera.llm.chat import conversation_digests, format_conversations, read_conversations, reply_branches
@@ -62,6 +64,17 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert near_duplicates(table(spark, [])).count() == 0
 
 
+def test_fingerprints_equal_counting_every_bit():
+    def count(text: str) -> int:
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda c: c[0].lower(), text))
+        phrases = [" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []
+        hashes = [xxhash.xxh64_intdigest(p.encode(), 42) for p in phrases]
+        return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+    rows = [t or "" for t in made_up_texts()] + ["A b", "É\x85x Y  z\x0bQ", "a b c d " * 50]
+    assert [int(x) % 2**64 for x in fingerprints([t.encode() for t in rows])] == [count(t) for t in rows]
+
+
 def test_one_line_of_each_group_stays(spark):
     rows = made_up_texts()
     lines = [(k, n, x) for k, t in enumerate(rows) for n, x in enumerate((t or "").split("\n")) if len(x) >= SHINGLE]
@@ -75,6 +88,11 @@ def test_one_line_of_each_group_stays(spark):
         assert (row.text is None) == (kept is None)
         if kept is not None:
             assert set(row.text.split("\n")) <= {x for n, x in enumerate(kept) if (k, n) not in gone} | {""}
+    # A line that is the first of all lines reachable over similarities of 0.8 stays.
+    first = groups_of(len(lines), lambda i, j: lines[i][2] == lines[j][2] or similarity(sets[i], sets[j]) >= SIMILAR)
+    for i, w in enumerate(first):
+        if i == w:
+            assert lines[i][2] in got[lines[i][0]].text.split("\n")
     assert remove_repeated_lines(table(spark, [])).count() == 0
 
 
