@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,16 +87,73 @@ def deal(by: np.ndarray, buckets: int, keys: np.ndarray | None, docs: np.ndarray
         pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()))], ["bucket", "n", "keys", "docs", "places"])
 
 
-def deal_runs(docs: pa.Array, runs: list[np.ndarray], places: list[np.ndarray], buckets: int) -> pa.RecordBatch | None:
-    """The hashed runs of a batch of documents, dealt by their hash."""
-    h = np.concatenate(runs)
-    return deal(h, buckets, h, np.repeat(np.asarray(docs, np.int64), [len(r) for r in runs]), np.concatenate(places))
+def groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that brings equal keys together, where each group starts in it, and each group's size."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    starts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
+    return order, starts, np.diff(starts, append=len(keys))
 
 
-def gather(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def settle_blocks(keys: np.ndarray, docs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of a batch's runs, those found to be shared, and those to look up among all documents.
+
+    A run that two documents of the batch have is shared.  Three of its places still
+    go to the look-up, for the documents of other batches: one of the smallest
+    document, one of the largest, and an indexed one.
+    """
+    order, starts, sizes = groups(keys)
+    shared = np.minimum.reduceat(docs[order], starts) != np.maximum.reduceat(docs[order], starts)
+    within = np.repeat(shared, sizes)
+    found = np.sort(order[within])
+    asked = [order[~within]]
+    if len(found):
+        k, d, unindexed = keys[found], docs[found], places[found] % (WINDOW // 2) != 0
+        by_document, by_index = np.lexsort((d, k)), np.lexsort((unindexed, k))
+        first = np.r_[True, np.diff(k[by_document]) != 0]
+        asked.append(found[np.unique(np.r_[by_document[first], by_document[np.r_[first[1:], True]], by_index[first]])])
+        # Inside an unbroken row of shared runs, every 25th place marks the same windows as all.
+        joined = (np.diff(found) == 1) & (np.diff(places[found].astype(np.int64)) == 1)
+        found = found[~(unindexed & np.r_[False, joined] & np.r_[joined, False])]
+    return found, np.sort(np.concatenate(asked))
+
+
+def settle_windows(keys: np.ndarray, docs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of a batch's runs, those that an earlier document of the batch has too, and those to look up."""
+    order, starts, sizes = groups(keys)
+    repeated = docs[order] > np.repeat(np.minimum.reduceat(docs[order], starts), sizes)
+    return np.sort(order[repeated]), np.sort(order[~repeated])
+
+
+def deal_runs(docs: pa.Array, runs: list[np.ndarray], places: list[np.ndarray], buckets: int,
+              settle: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch | None:
+    """The hashed runs of a batch of documents, dealt by their hash.
+
+    Those that ``settle`` finds to match within the batch are dealt by their document
+    instead, without keys.  So a run that very many documents have sends a few places
+    per batch to its bucket, not all of them.
+    """
+    h, places = np.concatenate(runs), np.concatenate(places)
+    if not len(h):
+        return None
+    docs = np.repeat(np.asarray(docs, np.int64), [len(r) for r in runs])
+    found, asked = settle(h, docs, places)
+    dealt = [deal(h[asked], buckets, h[asked], docs[asked], places[asked]), deal_found(docs[found], places[found], buckets)]
+    return pa.concat_batches([d for d in dealt if d is not None])
+
+
+def deal_found(docs: np.ndarray, places: np.ndarray, buckets: int) -> pa.RecordBatch | None:
+    """Places that match, dealt by their document."""
+    return deal(docs.astype(np.uint64) * np.uint64(MIX), buckets, None, docs, places)
+
+
+def entries(batch: pa.RecordBatch) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    return [(unpack(r["keys"], "<u8"), np.cumsum(unpack(r["docs"], "<i8")), unpack(r["places"], "<u4"))
+            for r in batch.to_pylist()]
+
+
+def joined(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All dealt entries of a task."""
-    parts = [(unpack(r["keys"], "<u8"), np.cumsum(unpack(r["docs"], "<i8")), unpack(r["places"], "<u4"))
-             for batch in batches for r in batch.to_pylist()]
     return tuple(map(np.concatenate, zip(*parts))) if parts else (np.zeros(0, np.uint64),) * 3
 
 
@@ -113,25 +171,29 @@ def matches(dealt: DataFrame, after: Callable[[np.ndarray, np.ndarray, np.ndarra
     """``key`` and ``places`` of the dealt hashes that match: those of documents above
     what ``after`` says for their group of equal hashes.
 
-    A bucket holds an even share of all hashes, whatever the texts, and one hash has
-    no more entries than the documents have places for it.
+    A bucket holds an even share of all hashes, whatever the texts.  Rows without keys
+    are matches already and pass through.
     """
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, docs, places = gather(batches)
+        parts = []
+        for batch in batches:
+            settled = pc.equal(pc.binary_length(batch["keys"]), 0)
+            if pc.any(settled).as_py():
+                yield batch.filter(settled)
+            parts += entries(batch.filter(pc.invert(settled)))
+        keys, docs, places = joined(parts)
         if not len(keys):
             return
-        order = np.argsort(keys)
-        keys, docs, places = keys[order], docs[order], places[order]
-        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-        hit = docs > np.repeat(after(docs, places, starts), np.diff(starts, append=len(keys)))
-        docs, places = docs[hit], places[hit]
-        found = deal(docs.astype(np.uint64) * np.uint64(MIX), buckets, None, docs, places)
+        order, starts, sizes = groups(keys)
+        docs, places = docs[order], places[order]
+        hit = docs > np.repeat(after(docs, places, starts), sizes)
+        found = deal_found(docs[hit], places[hit], buckets)
         if found is not None:
             yield found
 
     def by_document(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, docs, places = gather(batches)
+        _, docs, places = joined([e for batch in batches for e in entries(batch)])
         if not len(docs):
             return
         order = np.argsort(docs, kind="stable")
@@ -167,7 +229,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
 
     def blocks(batch: pa.RecordBatch) -> pa.RecordBatch | None:
         runs = [run_hashes(word_hashes(t.split()), block, BLOCK_BASE) for t in as_bytes(batch["text"])]
-        return deal_runs(batch["key"], runs, [np.arange(len(r)) for r in runs], buckets)
+        return deal_runs(batch["key"], runs, [np.arange(len(r)) for r in runs], buckets, settle_blocks)
 
     def windows(batch: pa.RecordBatch) -> pa.RecordBatch | None:
         runs, places = [], []
@@ -178,7 +240,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
             near = np.flatnonzero(covered(np.maximum(at, 0), WINDOW - block + 1, len(found) + WINDOW)[:len(found)])
             runs.append(found[near])
             places.append(near)
-        return deal_runs(batch["key"], runs, places, buckets)
+        return deal_runs(batch["key"], runs, places, buckets, settle_windows)
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         removed, kept = [], []

@@ -14,7 +14,7 @@ from tessera.llm.chat import conversation_digests, format_conversations, read_co
 from tessera.llm.components import connected_components
 from tessera.llm.line_dedup import (SHINGLE, SIMILAR, line_sketches, may_be_similar, remove_repeated_lines, shingles,
                                     similarity)
-from tessera.llm.repeats import remove_repeats
+from tessera.llm.repeats import remove_repeats, run_hashes, settle_blocks, settle_windows
 from tessera.llm.simhash import fingerprints, near_duplicates
 from tests.llm.test_texts import table
 
@@ -117,6 +117,70 @@ def test_repeated_passages_go_from_later_documents(spark):
     assert remove_repeats(table(spark, [])).count() == 0
 
 
+def test_a_passage_of_most_documents_is_looked_up_a_few_times_per_batch():
+    pick = random.Random(8)
+    passage = [pick.getrandbits(64) for _ in range(60)]
+    runs, places = [], []
+    for i in range(300):  # made-up documents, two thirds of which have the passage, at any place
+        words = [pick.getrandbits(64) for _ in range(pick.randint(30, 90))]
+        at = pick.randrange(len(words))
+        words[at:at] = passage if i % 3 else []
+        runs.append(run_hashes(np.array(words, np.uint64), 25, 3))
+        places.append(np.arange(len(runs[-1])))
+    common = run_hashes(np.array(passage, np.uint64), 25, 3)
+    keys, docs = np.concatenate(runs), np.repeat(np.arange(300), [len(r) for r in runs])
+    assert all((keys == c).sum() == 200 for c in common)
+    for settle, most in ((settle_blocks, 3), (settle_windows, 1)):
+        found, asked = settle(keys, docs, np.concatenate(places))
+        assert all(1 <= (keys[asked] == c).sum() <= most for c in common)
+        assert set(keys[found]) <= set(common) and set(keys[asked]) == set(keys)
+
+
+def test_repeats_within_and_across_batches(spark):
+    # Made-up texts: copies, copies from some word on, and copies of parts, in one batch and in many.
+    pick = random.Random(9)
+    base = [f"w{i}" for i in range(140)]
+    rows = [" ".join([f"x{pick.random()}" for _ in range(pick.randint(0, 30))] + base[pick.randint(0, 60):pick.randint(80, 140)])
+            for _ in range(60)] + [" ".join(base)] * 20
+    want, seen = {}, set()
+    for k, text in enumerate(rows):
+        words = text.split()
+        windows = [tuple(words[i:i + 50]) for i in range(len(words) - 49)]
+        gone = {i + j for i, w in enumerate(windows) if w in seen for j in range(50)}
+        seen.update(windows)
+        if gone:
+            want[k] = len(gone)
+    for parts in (1, 7, 40):
+        got = remove_repeats(table(spark, rows).repartition(parts))
+        assert {r.doc_id: r.n_removed for r in got.collect()} == want
+
+
+def best_paths(messages, keep):
+    """The ``keep`` best root-to-leaf paths of each tree, by following every message up to its root."""
+    for tree in {m[0] for m in messages}:
+        nodes = {m[1]: m for m in messages if m[0] == tree}
+        answered, paths = {m[2] for m in nodes.values()}, []
+        for leaf in nodes.keys() - answered:
+            path = [nodes[leaf]]
+            while path[0][2] in nodes:
+                path.insert(0, nodes[path[0][2]])
+            paths.append((-sum(m[5] or 0 for m in path), leaf, [(m[3], m[4] or "") for m in path]))
+        yield from (((tree, rank), turns) for rank, (_, _, turns) in enumerate(sorted(paths)[:keep], 1))
+
+
+def test_branches_equal_following_every_message(spark):
+    pick = random.Random(4)
+    texts = ["", None, "ok", "<|end|>", "\\<|text|>\n", "<\\|turn|>", "é漢"]  # made-up turns with control strings
+    messages = [(tree, i, pick.choice([None, *range(i)]) if i else None, pick.choice(["user", "assistant"]),
+                 pick.choice(texts), pick.choice([None, 0.5, 1.0, 2.0])) for tree in range(12) for i in range(pick.randint(1, 25))]
+    rows = spark.createDataFrame(messages, "tree long, id long, parent long, role string, text string, score double")
+    got = read_conversations(format_conversations(reply_branches(rows, keep=3))).collect()
+    wanted = dict(best_paths(messages, 3))
+    assert {(r.tree, r.branch): [tuple(t) for t in r.turns] for r in got} == wanted
+    for r in got:
+        assert r.learned == [text for role, text in wanted[r.tree, r.branch] if role == "assistant"]
+
+
 def test_best_branch_of_a_reply_tree(spark):
     # A made-up thread: two answers to one question, one of them continued.
     rows = [(1, 1, None, "user", "q", 0.0), (1, 2, 1, "assistant", "a", 5.0), (1, 3, 1, "assistant", "b", 1.0),
