@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ByteType, DoubleType, FloatType, IntegerType, LongType,
                                ShortType, TimestampNTZType, TimestampType, DecimalType)
 
 from tessera.functions.scalar import timestamp_text
 from tessera.operators.aggregates import exact_quantiles
+from tessera.operators.ordering import global_index
 from tessera.operators.reshape import stack_columns
 
 NUMERIC_TYPES = (ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType, DecimalType)
@@ -141,21 +142,38 @@ def duplicate_key_count(df: DataFrame, keys: Sequence[str], table_name: str) ->
         (F.coalesce("n_rows", F.lit(0)) - F.col("_k")).cast("bigint").alias("n_duplicates"))
 
 
+def count_values(df: DataFrame, column: str, table_name: str, by_value: bool = False) -> DataFrame:
+    """Frequency of each non-null value of ``column``, with what ``rank_values`` ranks it by."""
+    dtype = df.schema[column].dataType
+    number = F.col(column).cast("double") if by_value and is_numeric(dtype) else F.lit(0.0)
+    return (df.where(F.col(column).isNotNull())
+            .groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+            .select(F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"),
+                    as_text(column, dtype).alias("value"), "n", number.alias("_number"),
+                    (F.lit(0) if by_value else -F.col("n")).cast("bigint").alias("_rarity")))
+
+
+def rank_values(counts: DataFrame) -> DataFrame:
+    """Rows of ``count_values``, of any number of columns, ranked from 1 within each column.
+
+    All values are sorted together across the cluster, so a column may have as many as a table has rows.
+    """
+    column = ["table_name", "column_name"]
+    placed = global_index(counts, [*column, "_number", "_rarity", "value"], "_at")
+    # One row per counted column, however many values these have.
+    first = F.broadcast(placed.groupBy(*column).agg(F.min("_at").alias("_first")))
+    return placed.join(first, column).select(*column, "value", "n",
+                                             (F.col("_at") - F.col("_first") + 1).cast("bigint").alias("rank"))
+
+
 def value_counts(df: DataFrame, column: str, table_name: str, by_value: bool = False) -> DataFrame:
     """Frequency of each non-null value of ``column``, ranked 1.. by count desc, then value text.
 
-    With ``by_value``, the rank follows the ascending value instead.
+    With ``by_value``, the rank follows the ascending value instead (numbers as doubles).
 
     Returns ``table_name, column_name, value, n, rank``.
     """
-    dtype = df.schema[column].dataType
-    counts = (df.where(F.col(column).isNotNull())
-              .groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-              .select(as_text(column, dtype).alias("value"), "n", F.col(column).alias("_by")))
-    order = [F.col("_by")] if by_value else [F.col("n").desc(), F.col("value")]
-    w = Window.partitionBy(F.lit(column)).orderBy(*order)
-    return counts.select(F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"),
-                         "value", "n", F.row_number().over(w).cast("bigint").alias("rank"))
+    return rank_values(count_values(df, column, table_name, by_value))
 
 
 def distribution_by_value(df: DataFrame, column: str) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.scalar import parse_timestamp_text, product_volume
 from tessera.operators.profiling import (
-    SUMMARY_COLUMNS, column_summary, date_range, describe_categorical, duplicate_key_count,
-    histogram, key_uniqueness, preview_rows, table_shape, union_all, value_counts,
+    SUMMARY_COLUMNS, column_summary, count_values, date_range, describe_categorical, duplicate_key_count,
+    histogram, key_uniqueness, preview_rows, rank_values, table_shape, union_all,
 )
 from tessera.operators.reshape import stack_columns
 from tessera.plans.loads import load_tables_to, read_csv_exports, typed_tables
@@ -109,8 +109,8 @@ def profile_table(table: str, df: DataFrame, spec: ProfileSpec | None = None,
     if spec.composite_key:
         out["duplicates"] = duplicate_key_count(data, spec.composite_key, table)
     if spec.frequencies:
-        out["value_counts"] = union_all([value_counts(data, c, table, by_value=c in spec.by_value)
-                                         for c in spec.frequencies])
+        out["value_counts"] = rank_values(union_all([count_values(data, c, table, by_value=c in spec.by_value)
+                                                     for c in spec.frequencies]))
     if spec.date_range:
         out["date_range"] = date_range(_timestamps_parsed(table, data), spec.date_range, table)
     if spec.histograms:
@@ -223,8 +223,8 @@ def composite_key_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def value_frequencies(spark: SparkSession, root: str) -> DataFrame:
     """Frequency and rank of each non-null value of the categorical columns checked."""
-    return union_all([value_counts(read_table(spark, root, t), c, t)
-                      for t in PROFILED_TABLES for c in PROFILES[t].frequencies])
+    return rank_values(union_all([count_values(read_table(spark, root, t), c, t)
+                                  for t in PROFILED_TABLES for c in PROFILES[t].frequencies]))
 
 
 def date_ranges(spark: SparkSession, root: str) -> DataFrame:

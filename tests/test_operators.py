@@ -113,6 +113,19 @@ def test_describe_and_value_counts(spark):
     assert (r.n, r.n_unique, r.top, r.freq) == (5, 3, "a", 2)
     got = [(r.value, r.n, r.rank) for r in value_counts(df, "v", "t").orderBy("rank").collect()]
     assert got == [("a", 2, 1), ("b", 2, 2), ("c", 1, 3)]
+    assert value_counts(df.limit(0), "v", "t").count() == 0
+
+
+def test_values_are_ranked_by_many_tasks(spark):
+    # Made-up values: numbers whose text sorts differently, and some that stand more often.
+    df = spark.range(2000).selectExpr("id % 1500 - 700 AS v")
+    by_value = value_counts(df, "v", "t", by_value=True).collect()
+    assert sorted((r.rank, r.value) for r in by_value) == [(i + 1, str(i - 700)) for i in range(1500)]
+    by_count = value_counts(df, "v", "t")
+    n = {i - 700: 2 if i < 500 else 1 for i in range(1500)}
+    wanted = sorted((-k, str(v)) for v, k in n.items())
+    assert [(-r.n, r.value) for r in sorted(by_count.collect(), key=lambda r: r.rank)] == wanted
+    assert by_count.groupBy(F.spark_partition_id()).count().count() > 1
 
 
 def test_uniqueness_counts_null_as_value(spark):
