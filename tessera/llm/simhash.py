@@ -103,6 +103,16 @@ def _within(a: Column, b: Column, key: Column, bits: int) -> Column:
     return good & (F.bit_count(differ) <= bits)
 
 
+def probed(prints: DataFrame, heads: DataFrame, bits: int) -> DataFrame:
+    """Each fingerprint ``a`` with the rows of ``heads`` whose ``key`` it comes within reach of.
+
+    A fingerprint has some seventy keys, which Spark's estimate of the table's size
+    leaves out.  Without the hint it would broadcast them all through the driver.
+    """
+    probe = prints.select(F.col("fp").alias("a"), F.explode(_keys(F.col("fp"), bits, True)).alias("key"))
+    return probe.hint("merge").join(heads, "key")
+
+
 def fingerprint_links(prints: DataFrame, bits: int = MOST_BITS) -> DataFrame:
     """Component (``node``, ``component``) of each of the distinct ``fp`` that has another within ``bits`` bits.
 
@@ -111,10 +121,9 @@ def fingerprint_links(prints: DataFrame, bits: int = MOST_BITS) -> DataFrame:
     within one component adds nothing.
     """
     index = stored(prints.select("fp", F.explode(_keys(F.col("fp"), bits, False)).alias("key")))
-    probe = prints.select(F.col("fp").alias("a"), F.explode(_keys(F.col("fp"), bits, True)).alias("key"))
     heads = stored(index.groupBy("key").agg(F.min("fp").alias("b"), F.count(F.lit(1)).alias("n")))
     near = _within(F.col("a"), F.col("b"), F.col("key"), bits)
-    hits = stored(probe.join(heads, "key").withColumn("near", near)
+    hits = stored(probed(prints, heads, bits).withColumn("near", near)
                   .where((F.col("a") != F.col("b")) & (F.col("near") | (F.col("n") > 1))))
     links = stored(hits.where("near").select("a", "b").distinct())
     found = connected_components(links)

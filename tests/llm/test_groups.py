@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from tessera.llm.chat import conversation_digests, format_conversations, read_conversations, reply_branches
 from tessera.llm.components import connected_components
+from tessera.llm.files import stored
 from tessera.llm.line_dedup import (SHINGLE, SIMILAR, line_sketches, may_be_similar, remove_repeated_lines, shingles,
                                     similarity)
 from tessera.llm.repeats import remove_repeats, run_hashes, settle_blocks, settle_windows
-from tessera.llm.simhash import fingerprints, near_duplicates
+from tessera.llm.simhash import fingerprints, near_duplicates, probed
 from tests.llm.test_texts import table
 
 
@@ -64,6 +65,14 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert near_duplicates(table(spark, [])).count() == 0
 
 
+def test_the_keys_of_fingerprints_are_not_broadcast(spark, capsys):
+    prints = stored(spark.range(1000).select(F.xxhash64("id").alias("fp")))
+    heads = stored(spark.range(100_000).select(F.col("id").alias("key"), F.xxhash64("id").alias("b"), F.lit(1).alias("n")))
+    probed(prints, heads, 4).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_fingerprints_equal_counting_every_bit():
     def count(text: str) -> int:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda c: c[0].lower(), text))
