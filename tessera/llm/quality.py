@@ -8,22 +8,23 @@ every task hold all weights.  All of it is DataFrame functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.files import stored
+from tessera.operators.ordering import global_index
 
 #: Bytes of text per bucket that words and word pairs are hashed into, and the least and most buckets.
 PER_BUCKET = 2000
 LEAST_BUCKETS, MOST_BUCKETS = 1 << 17, 1 << 22
 #: Weights are whole multiples of this, so that their sums do not depend on the order.
 UNIT = 1e-9
-#: Trusted documents looked at, chosen by the hash of their id.
-TRUSTED_SAMPLE = 20_000
 #: One in so many trusted documents is left out of the weights and sets the threshold.
 HELD_OUT = 5
-#: The threshold lets through at least this share of them.
-TRUSTED_KEPT = 0.999
+#: At most one in so many of them is below the threshold.
+TRUSTED_LOST = 1000
+#: Bits of the filter for the keys of trusted documents: 2 MB, whatever the corpus.
+FILTER_BITS = 1 << 24
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "[#*$%&|<>]"
@@ -72,21 +73,52 @@ def likelihood_weights(features: DataFrame, buckets: int) -> DataFrame:
     return counts.select("bucket", F.round((ratio if t else F.lit(0.0)) / UNIT).cast("long").alias("weight"))
 
 
+def trusted_documents(docs: DataFrame, labels: DataFrame, key: str) -> DataFrame:
+    """``key`` and ``held_out`` of all trusted documents: every fifth is held out, the first among them."""
+    good = labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select(key)
+    ids = docs.select(key).join(good, key, "left_semi").distinct().withColumn("_h", F.xxhash64(key))
+    return stored(global_index(ids, ["_h", key], "_place").select(key, (F.col("_place") % HELD_OUT == 0).alias("held_out")))
+
+
+def mark_trusted(docs: DataFrame, trusted: DataFrame, key: str) -> DataFrame:
+    """``docs`` with the ``held_out`` of ``trusted``, null for all other documents.
+
+    A filter of fixed size says of most others that they are not trusted, so that
+    their texts need not be shuffled for the join.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    word, bit = F.shiftright(place, 6).alias("_word"), F.expr("shiftleft(1L, cast(_place & 63 as int))")
+    bits = (trusted.select(word, place.alias("_place")).groupBy("_word").agg(F.bit_or(bit).alias("_bits")))
+    looked_up = docs.withColumns({"_place": place, "_word": word}).join(F.broadcast(bits), "_word", "left")
+    may_be = F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
+    some = looked_up.where(may_be).select(docs.columns).join(trusted, key, "left")
+    others = looked_up.where(~may_be).select(*docs.columns, F.lit(None).cast("boolean").alias("held_out"))
+    return some.select(*docs.columns, "held_out").unionByName(others)
+
+
 def likelihood_ratios(docs: DataFrame, trusted: DataFrame, text: str, key: str) -> DataFrame:
-    """``_doc`` (see ``_doc_id``), ``score``, the mean weight of its words and word pairs, and ``held_out``.
+    """``_doc`` (see ``_doc_id``), ``key`` and ``score``, the mean weight of its words and word pairs.
 
-    ``trusted`` has ``key`` and ``held_out``, which is null for all other documents.
-    Documents without words have no row.
+    ``trusted`` has ``key`` and ``held_out``.  Documents without words have no row.
     """
     buckets = bucket_count(docs, text)
-    marked = docs.select(key, text).join(F.broadcast(trusted), key, "left")
-    features = (word_columns(marked.withColumn("_doc", _doc_id(text, key)), text)
-                .select("_doc", "held_out", F.explode(F.concat("_h", "_pairs")).alias("h"))
-                .select("_doc", "held_out", F.pmod("h", F.lit(buckets)).cast("int").alias("bucket")))
+
+    def features(rows: DataFrame, *columns: str) -> DataFrame:
+        return (word_columns(rows, text).select(*columns, F.explode(F.concat("_h", "_pairs")).alias("h"))
+                .select(*columns, F.pmod("h", F.lit(buckets)).cast("int").alias("bucket")))
+
+    rows = docs.select(key, text)
     # At most MOST_BUCKETS rows of two numbers, so words are weighed where they are.
-    weights = F.broadcast(likelihood_weights(features, buckets))
-    return stored(features.join(weights, "bucket").groupBy("_doc")
-                  .agg((F.sum("weight") / F.count(F.lit(1)) * UNIT).alias("score"), F.max("held_out").alias("held_out")))
+    weights = F.broadcast(likelihood_weights(features(mark_trusted(rows, trusted, key), "held_out"), buckets))
+    return stored(features(rows.withColumn("_doc", _doc_id(text, key)), "_doc", key).join(weights, "bucket").groupBy("_doc", key)
+                  .agg((F.sum("weight") / F.count(F.lit(1)) * UNIT).alias("score")))
+
+
+def lowest_trusted_score(scores: DataFrame) -> float:
+    """The lowest ``score`` to keep: at most one in ``TRUSTED_LOST`` of ``scores`` is below it."""
+    lost = -(-scores.count() // TRUSTED_LOST)
+    least = scores.orderBy("score").limit(lost).agg(F.max("score")).first()[0]
+    return float("-inf") if least is None else least
 
 
 def _doc_id(text: str, key: str) -> Column:
@@ -107,15 +139,9 @@ def quality_rules(docs: DataFrame, labels: DataFrame, text: str = "text", key: s
     ``kept``.  A null text counts as empty and fails, as do all under ten words.
     Columns of ``docs`` with one of these names are replaced.
     """
-    # Every fifth of a bounded number of documents is held out, the first among them.
-    trusted = (docs.select(key).join(labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select(key), key, "left_semi")
-               .distinct().orderBy(F.xxhash64(key), key).limit(TRUSTED_SAMPLE)
-               .withColumn("held_out", (F.row_number().over(Window.orderBy(F.xxhash64(key), key)) - 1) % HELD_OUT == 0))
+    trusted = trusted_documents(docs, labels, key)
     ratios = likelihood_ratios(docs, trusted, text, key)
-    # A score that a trusted document has; with few of them, the lowest.
-    lowest = F.expr(f"percentile_disc({1 - TRUSTED_KEPT:.6f}) WITHIN GROUP (ORDER BY score)")
-    least = ratios.where("held_out").select(lowest).first()[0]
-    least = float("-inf") if least is None else least
+    least = lowest_trusted_score(ratios.join(trusted.where("held_out"), key, "left_semi").select("score"))
 
     whole = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(whole, "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
@@ -137,7 +163,7 @@ def quality_rules(docs: DataFrame, labels: DataFrame, text: str = "text", key: s
             .withColumn("n_repeat_words", F.coalesce(F.aggregate(covered, F.lit(0), lambda a, b: a + b), F.lit(0)).cast("long"))
             .withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
             .drop("_words", "_h", "_pairs", "_fours", "_lines", "_windows", "_placed", "_again")
-            .join(ratios.drop("held_out"), "_doc", "left").withColumn("score", F.coalesce("score", F.lit(0.0)))
+            .join(ratios.drop(key), "_doc", "left").withColumn("score", F.coalesce("score", F.lit(0.0)))
             # The partition id, never negative, keeps a later filter on ``kept`` from being moved
             # below these steps, where it would repeat them all.
             .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least) & (F.spark_partition_id() >= 0))
