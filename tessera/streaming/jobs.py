@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tessera.functions.scalar import MONEY, MONEY_SUM, micros_to_ntz, ntz_to_micros, parse_timestamp_text
 from tessera.operators.dedup import keep_last
+from tessera.operators.profiling import union_all
 from tessera.plans.warehouse import ITEM_COLUMNS, ORDER_COLUMNS, StarSchema, fact_order_items
 from tessera.schemas import raw_schema
 from tessera.session import job_dir
@@ -80,44 +77,40 @@ def stream_payment_totals(spark: SparkSession, root: str, source: str | None = N
     return _result(table, ["order_id", "total_payment_value", "payment_installments"])
 
 
-def _latest_scores(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per order: keep (latest answer time, score sum, score count) of the rows tied
-    at the latest time; a newer time replaces the set, an equal time joins it."""
-    ts, total, n = state.get if state.exists else (None, 0.0, 0)
-    for pdf in batches:
-        pdf = pdf[pdf["t"].notna()]
-        if pdf.empty:
-            continue
-        m = int(pdf["t"].max())
-        at = pdf[pdf["t"] == m]["review_score"]
-        if ts is None or m > ts:
-            ts, total, n = m, float(at.sum(skipna=True)), int(at.count())
-        elif m == ts:
-            total, n = total + float(at.sum(skipna=True)), n + int(at.count())
-    if ts is None:
-        return
-    state.update((ts, total, n))
-    yield pd.DataFrame({"order_id": [key[0]], "average_review_score": [total / n if n else None]})
+def latest_sets(scores: DataFrame) -> DataFrame:
+    """Per ``order_id`` the latest time ``t``, and ``total`` and ``n`` of all rows at that time.
+
+    Rows are partial results of the same form, so results can be merged again.
+    """
+    at_once = scores.groupBy("order_id", "t").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+    return (at_once.groupBy("order_id").agg(F.max(F.struct("t", "total", "n")).alias("_set"))
+            .select("order_id", "_set.*"))
 
 
 def stream_latest_review_scores(spark: SparkSession, root: str, source: str | None = None,
                                 files_per_batch: int | None = None) -> DataFrame:
     """Per-order mean score of the latest reviews, kept current as reviews stream in
-    (a follow-up with a newer answer time replaces the earlier set)."""
+    (a follow-up with a newer answer time replaces the earlier set, one at the same time joins it).
+
+    Each micro-batch is merged with the table version before it, so a replayed batch
+    counts once.
+    """
     folder = job_dir(spark, "stream_latest_review_scores", source or root)
     reviews = stream_table(spark, source or root, "order_reviews", files_per_batch)
-    answered = parse_timestamp_text("review_answer_timestamp")
-    rows = (reviews.where(F.col("order_id").isNotNull())
-            .select("order_id", "review_score",
-                    ntz_to_micros(answered).alias("t")))
-    scores = rows.groupBy("order_id").applyInPandasWithState(
-        _latest_scores, outputStructType="order_id string, average_review_score double",
-        stateStructType="t long, total double, n long", outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout)
-    table = VersionedTable(spark, f"{folder}/table")
-    _run(scores.writeStream.outputMode("update").foreachBatch(upsert_by_key(table, ["order_id"])),
-         f"{folder}/checkpoint")
-    return _result(table, ["order_id", "average_review_score"])
+    score = F.col("review_score").cast("double")
+    rows = (reviews.select("order_id", ntz_to_micros(parse_timestamp_text("review_answer_timestamp")).alias("t"),
+                           F.coalesce(score, F.lit(0.0)).alias("total"), score.isNotNull().cast("long").alias("n"))
+            .where("order_id IS NOT NULL AND t IS NOT NULL"))
+    table = VersionedTable(spark, f"{folder}/latest_sets")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        before = table.latest_version(before=batch_id)
+        known = [] if before is None else [table.read(before).select(batch.columns)]
+        table.write(latest_sets(union_all([batch, *known])), batch_id)
+
+    _run(rows.writeStream.foreachBatch(apply), f"{folder}/checkpoint_latest_sets")
+    return _result(table, ["order_id", "total", "n"]).select(
+        "order_id", F.when(F.col("n") > 0, F.col("total") / F.col("n")).alias("average_review_score"))
 
 
 def stream_fact_order_items(spark: SparkSession, root: str, source: str | None = None,

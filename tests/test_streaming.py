@@ -53,6 +53,13 @@ def test_latest_review_scores_equal_batch(spark, sf001, split_source):
     assert _multiset(got) == _multiset(star.latest_review_scores(spark, sf001))
 
 
+def test_partial_review_sets_can_be_merged(spark):
+    schema = "order_id string, t long, total double, n long"
+    rows = [("a", 1, 5.0, 1), ("a", 2, 3.0, 1), ("a", 2, 0.0, 0), ("a", 2, 4.0, 1), ("b", 9, 0.0, 0), ("b", 7, 1.0, 1)]
+    first, second = (jobs.latest_sets(spark.createDataFrame(part, schema)) for part in (rows[:3], rows[3:]))
+    assert sorted(map(tuple, jobs.latest_sets(first.unionByName(second)).collect())) == [("a", 2, 7.0, 2), ("b", 9, 0.0, 0)]
+
+
 def test_fact_equals_batch(spark, sf001, split_source):
     got = jobs.stream_fact_order_items(spark, sf001, split_source, files_per_batch=1)
     expected = StarSchema(spark, sf001).fact_order_items()
