@@ -131,7 +131,8 @@ def delivery_days_model(spark: SparkSession, root: str) -> DataFrame:
     folder = job_dir(spark, "delivery_days_model", root)
     purchase, delivered = F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")
     orders = star.orders().where((F.col("order_status") == "delivered") & purchase.isNotNull() & delivered.isNotNull())
-    feats = purchase_features(star, orders, days_between(purchase, delivered))
+    # Stored, as fitting and scoring read the features about ten times.
+    feats = write_table(purchase_features(star, orders, days_between(purchase, delivered)), f"{folder}/features")
     numeric = ["estimated_days", "distance_km", "month", "dow", "hour", "n_items", "items_price",
                "items_freight", "n_sellers", "weight_g", "volume"]
     pipe = Pipeline(stages=[

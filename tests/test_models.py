@@ -27,6 +27,9 @@ def test_delivery_days_model_beats_median(spark, sf01):
     metrics = dict(spark.read.parquet(job_dir(spark, "delivery_days_model", sf01) + "/metrics").collect())
     assert metrics["test_mae"] <= 1.05 * metrics["median_baseline_mae"]
     assert os.path.isdir(job_dir(spark, "delivery_days_model", sf01).removeprefix("file:") + "/model")
+    # Every fit and prediction reads the stored features; the later orders are those predicted.
+    stored = spark.read.parquet(job_dir(spark, "delivery_days_model", sf01) + "/features")
+    assert stored.where(F.col("purchase") >= F.lit(models.CUTOFF).cast("timestamp_ntz")).count() == out.count()
 
 
 def test_kmeans_segments_cover_every_person(spark, sf01):
