@@ -256,8 +256,9 @@ def customer_segments_kmeans(spark: SparkSession, root: str, k: int = 4) -> Data
     """
     folder = job_dir(spark, "customer_segments_kmeans", root)
     rfm = rfm_scores(spark, root)
-    feats = rfm.select("*", F.log1p("frequency").alias("log_f"), F.log1p(F.greatest(F.lit(0.0), "monetary"))
-                       .alias("log_m"))
+    # Stored, as scaling, clustering and the result each read the features.
+    feats = write_table(rfm.select("*", F.log1p("frequency").alias("log_f"), F.log1p(F.greatest(F.lit(0.0), "monetary"))
+                                   .alias("log_m")), f"{folder}/features")
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=["recency_days", "log_f", "log_m"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),

@@ -37,3 +37,5 @@ def test_kmeans_segments_cover_every_person(spark, sf01):
     from tessera.plans.analytics import rfm_scores
     assert out.count() == rfm_scores(spark, sf01).count()
     assert out.select("segment").distinct().count() > 1
+    # Every step of the clustering reads the stored features.
+    assert spark.read.parquet(job_dir(spark, "customer_segments_kmeans", sf01) + "/features").count() == out.count()
