@@ -2,8 +2,7 @@
 
 The comparison asks whether a document's words and word pairs, hashed into buckets,
 are more likely under the distribution of trusted documents or under that of the
-whole corpus.  There are more buckets for larger corpora, up to a limit that lets
-every task hold all weights.  All of it is DataFrame functions.
+whole corpus.  All of it is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -14,14 +13,14 @@ from pyspark.sql import functions as F
 from tessera.llm.files import stored
 from tessera.operators.ordering import global_index
 
-#: Bytes of text per bucket that words and word pairs are hashed into, and the least and most buckets.
-PER_BUCKET = 2000
-LEAST_BUCKETS, MOST_BUCKETS = 1 << 17, 1 << 22
+#: Buckets that words and word pairs are hashed into.  Each task counts them apart and holds all their
+#: weights, so a number that followed the corpus would make what tasks exchange grow as its square.
+BUCKETS = 1 << 17
 #: Weights are whole multiples of this, so that their sums do not depend on the order.
 UNIT = 1e-9
-#: One in so many trusted documents is left out of the weights and sets the threshold.
-HELD_OUT = 5
-#: At most one in so many of them is below the threshold.
+#: Trusted documents are dealt to so many folds.  There is a set of weights without each fold.
+FOLDS = 5
+#: At most one in so many trusted documents of a fold is below the fold's threshold.
 TRUSTED_LOST = 1000
 #: Bits of the filter for the keys of trusted documents: 2 MB, whatever the corpus.
 FILTER_BITS = 1 << 24
@@ -55,33 +54,36 @@ def word_columns(docs: DataFrame, text: str) -> DataFrame:
             .withColumn("_pairs", _joined("_h", "_h", 1)))
 
 
-def bucket_count(docs: DataFrame, text: str) -> int:
-    """How many buckets the words and word pairs of ``docs`` are hashed into."""
-    size = docs.select(F.sum(F.octet_length(text).cast("long"))).first()[0] or 0
-    return min(MOST_BUCKETS, max(LEAST_BUCKETS, size // PER_BUCKET))
+def likelihood_weights(features: DataFrame) -> DataFrame:
+    """Per ``bucket`` the logarithm of its share among trusted documents over its share in the corpus.
 
+    ``features`` has a row per word and word pair: ``bucket``, and the ``fold`` of its
+    document, null if that is not trusted.  ``w0``, ``w1`` and so on are the weights
+    without the trusted documents of that fold, in ``UNIT``.
+    """
+    folds = [f"t{i}" for i in range(FOLDS)]
+    counts = stored(features.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("n"), *[F.count_if(F.col("fold") == i).alias(t) for i, t in enumerate(folds)]))
+    n, *trusted = (x or 0 for x in counts.select(F.sum("n"), *map(F.sum, folds)).first())
+    known = sum(trusted) > max(trusted)
 
-def likelihood_weights(features: DataFrame, buckets: int) -> DataFrame:
-    """Per ``bucket`` the logarithm of its share among the trusted documents over its share in the corpus.
+    def weight(i: int) -> Column:
+        t, total = sum(F.col(x) for x in folds if x != folds[i]), sum(trusted) - trusted[i]
+        ratio = F.log((t + 1) / (total + BUCKETS)) - F.log((F.col("n") + 1) / (n + BUCKETS))
+        return F.round((ratio if known else F.lit(0.0)) / UNIT).cast("long").alias(f"w{i}")
 
-    ``features`` has a row per word and word pair: ``bucket``, and ``held_out``, false
-    for the trusted documents that count here.  ``weight`` is in ``UNIT``.
-    """
-    counts = stored(features.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("held_out")).alias("t")))
-    n, t = counts.select(F.sum("n"), F.sum("t")).first()
-    ratio = F.log((F.col("t") + 1) / ((t or 0) + buckets)) - F.log((F.col("n") + 1) / ((n or 0) + buckets))
-    return counts.select("bucket", F.round((ratio if t else F.lit(0.0)) / UNIT).cast("long").alias("weight"))
+    return counts.select("bucket", *map(weight, range(FOLDS)))
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame, key: str) -> DataFrame:
-    """``key`` and ``held_out`` of all trusted documents: every fifth is held out, the first among them."""
+    """``key`` and ``fold`` of all trusted documents, which are dealt evenly."""
     good = labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select(key)
     ids = docs.select(key).join(good, key, "left_semi").distinct().withColumn("_h", F.xxhash64(key))
-    return stored(global_index(ids, ["_h", key], "_place").select(key, (F.col("_place") % HELD_OUT == 0).alias("held_out")))
+    return stored(global_index(ids, ["_h", key], "_place").select(key, (F.col("_place") % FOLDS).cast("int").alias("fold")))
 
 
 def mark_trusted(docs: DataFrame, trusted: DataFrame, key: str) -> DataFrame:
-    """``docs`` with the ``held_out`` of ``trusted``, null for all other documents.
+    """``docs`` with the ``fold`` of ``trusted``, null for all other documents.
 
     A filter of fixed size says of most others that they are not trusted, so that
     their texts need not be shuffled for the join.
@@ -91,27 +93,35 @@ def mark_trusted(docs: DataFrame, trusted: DataFrame, key: str) -> DataFrame:
     bits = (trusted.select(word, place.alias("_place")).groupBy("_word").agg(F.bit_or(bit).alias("_bits")))
     looked_up = docs.withColumns({"_place": place, "_word": word}).join(F.broadcast(bits), "_word", "left")
     may_be = F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
-    some = looked_up.where(may_be).select(docs.columns).join(trusted, key, "left")
-    others = looked_up.where(~may_be).select(*docs.columns, F.lit(None).cast("boolean").alias("held_out"))
-    return some.select(*docs.columns, "held_out").unionByName(others)
+    some = looked_up.where(may_be).select(docs.columns).join(trusted.hint("merge"), key, "left")
+    others = looked_up.where(~may_be).select(*docs.columns, F.lit(None).cast("int").alias("fold"))
+    return some.select(*docs.columns, "fold").unionByName(others)
 
 
 def likelihood_ratios(docs: DataFrame, trusted: DataFrame, text: str, key: str) -> DataFrame:
-    """``_doc`` (see ``_doc_id``), ``key`` and ``score``, the mean weight of its words and word pairs.
+    """``_doc`` (see ``_doc_id``), ``key``, ``score`` and ``by_fold``.
 
-    ``trusted`` has ``key`` and ``held_out``.  Documents without words have no row.
+    ``trusted`` has ``key`` and ``fold``.  ``by_fold`` has the mean weight of the
+    document's words and word pairs without each fold, ``score`` is the mean of these.
+    Documents without words have no row.
     """
-    buckets = bucket_count(docs, text)
 
     def features(rows: DataFrame, *columns: str) -> DataFrame:
         return (word_columns(rows, text).select(*columns, F.explode(F.concat("_h", "_pairs")).alias("h"))
-                .select(*columns, F.pmod("h", F.lit(buckets)).cast("int").alias("bucket")))
+                .select(*columns, F.pmod("h", F.lit(BUCKETS)).cast("int").alias("bucket")))
 
     rows = docs.select(key, text)
-    # At most MOST_BUCKETS rows of two numbers, so words are weighed where they are.
-    weights = F.broadcast(likelihood_weights(features(mark_trusted(rows, trusted, key), "held_out"), buckets))
+    # At most BUCKETS rows of a few numbers, so words are weighed where they are.
+    weights = F.broadcast(likelihood_weights(features(mark_trusted(rows, trusted, key), "fold")))
+    sums = [F.sum(f"w{i}") for i in range(FOLDS)]
     return stored(features(rows.withColumn("_doc", _doc_id(text, key)), "_doc", key).join(weights, "bucket").groupBy("_doc", key)
-                  .agg((F.sum("weight") / F.count(F.lit(1)) * UNIT).alias("score")))
+                  .agg((sum(sums) / (FOLDS * F.count(F.lit(1))) * UNIT).alias("score"),
+                       F.array(*[x / F.count(F.lit(1)) * UNIT for x in sums]).alias("by_fold")))
+
+
+def scores_by_others(ratios: DataFrame, trusted: DataFrame, key: str) -> DataFrame:
+    """``fold`` and ``score`` of each trusted document, by the weights without its own fold."""
+    return stored(ratios.join(trusted, key).select("fold", F.get("by_fold", F.col("fold")).alias("score")))
 
 
 def lowest_trusted_score(scores: DataFrame) -> float:
@@ -121,6 +131,13 @@ def lowest_trusted_score(scores: DataFrame) -> float:
     return float("-inf") if least is None else least
 
 
+def score_to_keep(scores: DataFrame) -> float:
+    """The mean of the folds' lowest trusted scores, so that no single odd document sets it."""
+    found = [lowest_trusted_score(scores.where(F.col("fold") == i)) for i in range(FOLDS)]
+    found = [x for x in found if x > float("-inf")]
+    return sum(found) / len(found) if found else float("-inf")
+
+
 def _doc_id(text: str, key: str) -> Column:
     """A hash that only copies with the same key share; their mean weight is the same."""
     return F.xxhash64(key, text)
@@ -130,8 +147,9 @@ def quality_rules(docs: DataFrame, labels: DataFrame, text: str = "text", key: s
     """``docs`` with the counts, the score and the verdict of the quality rules.
 
     ``labels`` (``key``, ``quality``, ``toxic``) says which documents are trusted:
-    good and not toxic ones.  A fifth of them, at least one, sets the threshold, the
-    others the weights; with fewer than two, every score is 0 and the counts decide.
+    good and not toxic ones.  All of them set the weights, and all set the threshold:
+    for that, each is scored by weights that it had no part in.  With fewer than two,
+    every score is 0 and the counts decide.
 
     Adds ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
     ``n_dup_lines`` (lines with a word that equal an earlier line), ``n_repeat_words``
@@ -141,7 +159,7 @@ def quality_rules(docs: DataFrame, labels: DataFrame, text: str = "text", key: s
     """
     trusted = trusted_documents(docs, labels, key)
     ratios = likelihood_ratios(docs, trusted, text, key)
-    least = lowest_trusted_score(ratios.join(trusted.where("held_out"), key, "left_semi").select("score"))
+    least = score_to_keep(scores_by_others(ratios, trusted, key))
 
     whole = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(whole, "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
@@ -163,7 +181,7 @@ def quality_rules(docs: DataFrame, labels: DataFrame, text: str = "text", key: s
             .withColumn("n_repeat_words", F.coalesce(F.aggregate(covered, F.lit(0), lambda a, b: a + b), F.lit(0)).cast("long"))
             .withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
             .drop("_words", "_h", "_pairs", "_fours", "_lines", "_windows", "_placed", "_again")
-            .join(ratios.drop(key), "_doc", "left").withColumn("score", F.coalesce("score", F.lit(0.0)))
+            .join(ratios.select("_doc", "score"), "_doc", "left").withColumn("score", F.coalesce("score", F.lit(0.0)))
             # The partition id, never negative, keeps a later filter on ``kept`` from being moved
             # below these steps, where it would repeat them all.
             .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least) & (F.spark_partition_id() >= 0))

@@ -18,7 +18,7 @@ from tessera.llm.decontamination import _closest, _places, decontaminate, find_t
 from tessera.llm.files import new_folder
 from tessera.llm.licenses import NoticeIndex, scan_licenses, words_of
 from tessera.llm.license_notices import NOTICES
-from tessera.llm.quality import lowest_trusted_score, mark_trusted, quality_rules, trusted_documents
+from tessera.llm.quality import likelihood_ratios, lowest_trusted_score, mark_trusted, quality_rules, scores_by_others, trusted_documents
 from tessera.llm.token_files import read_token_files, write_token_files
 from tessera.llm.token_format import pack_block, unpack_block
 from tessera.llm.warc import read_archives, write_archives
@@ -168,12 +168,23 @@ def test_every_trusted_document_counts(spark):
     docs = spark.range(30_000).withColumnRenamed("id", "doc_id")
     labels = docs.select("doc_id", F.lit(1).alias("quality"), (F.col("doc_id") % 10 == 0).cast("int").alias("toxic"))
     trusted = trusted_documents(docs, labels, "doc_id")
-    marked = mark_trusted(docs, trusted, "doc_id").groupBy("held_out").agg(F.count("*"), F.expr("count_if(doc_id % 10 = 0)")).collect()
-    assert sorted(map(tuple, marked), key=str) == [(False, 21_600, 0), (None, 3000, 3000), (True, 5400, 0)]
+    marked = mark_trusted(docs, trusted, "doc_id").groupBy("fold").agg(F.count("*"), F.expr("count_if(doc_id % 10 = 0)")).collect()
+    assert sorted(map(tuple, marked), key=str) == [*((i, 5400, 0) for i in range(5)), (None, 3000, 3000)]
     assert [lowest_trusted_score(spark.range(n).select(F.col("id").cast("double").alias("score")))
             for n in (0, 1, 1000, 1001, 5400)] == [float("-inf"), 0, 0, 1, 5]
 
 
+def test_every_trusted_document_sets_weights_and_threshold(spark):
+    # Made-up texts: each has a word of its own, four times.
+    docs = table(spark, [f"common {i} {i} {i} {i} words" for i in range(40)])
+    trusted = trusted_documents(docs, spark.range(20).selectExpr("id AS doc_id", "1 AS quality", "0 AS toxic"), "doc_id")
+    ratios = likelihood_ratios(docs, trusted, "text", "doc_id")
+    score = {r.doc_id: r.score for r in ratios.collect()}
+    assert min(score[i] for i in range(20)) > max(score[i] for i in range(20, 40))
+    judged = [r.score for r in scores_by_others(ratios, trusted, "doc_id").collect()]
+    assert len(judged) == 20 and max(judged) < min(score[i] for i in range(20))
+
+
 def test_short_items_and_items_without_blanks_are_found(spark):
     long = "東京から大阪まで新幹線で行くと何時間かかりますか"
     benchmark = spark.createDataFrame([(1, long), (2, "首都はどこ"), (3, "Red Sea"), (4, "?!")], "item_id long, text string")
