@@ -21,7 +21,7 @@ from tessera.llm.texts import worker_memory
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 #: Distinct pieces whose ids a worker remembers before it forgets all but those at hand.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 
 NONE = np.iinfo(np.int64).max
 
@@ -85,7 +85,7 @@ class BytePairEncoder:
         for i, w in enumerate(words):
             by_width.setdefault(1 << max(1, (len(w) - 1).bit_length()), []).append(i)
         for width, members in by_width.items():
-            rows = max(1, (1 << 20) // width)
+            rows = max(1, (1 << 17) // width)
             for at in range(0, len(members), rows):
                 part = members[at:at + rows]
                 for i, ids in zip(part, self._merge_rows([words[i] for i in part], width)):

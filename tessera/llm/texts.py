@@ -26,6 +26,9 @@ def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch |
                 out = step(batch.slice(at, STEP_ROWS))
                 if out is not None and len(out):
                     yield out
+        # Workers outlive their tasks, beside steps that need the memory.
+        batch = out = None
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 
@@ -44,9 +47,11 @@ def worker_memory(name: str, make: Callable[[], object]) -> object:
     """The object called ``name`` in this Python process, made on first use.
 
     Functions of this package travel to executors by value, so their module's
-    globals last for one task.  What is kept here lasts as long as the worker.
+    globals last for one task.  What is kept here lasts until the worker ends or
+    needs an object of another name, so that steps do not pile up their memories.
     """
     memory = sys.modules.setdefault("_tessera_worker_memory", types.ModuleType("_tessera_worker_memory"))
     if not hasattr(memory, name):
+        memory.__dict__.clear()
         setattr(memory, name, make())
     return getattr(memory, name)

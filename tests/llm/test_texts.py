@@ -20,6 +20,7 @@ from tessera.llm.licenses import NoticeIndex, scan_licenses, words_of
 from tessera.llm.license_notices import NOTICES
 from tessera.llm.quality import likelihood_ratios, lowest_trusted_score, mark_trusted, quality_rules, scores_by_others, trusted_documents
 from tessera.llm.token_files import read_token_files, write_token_files
+from tessera.llm.texts import worker_memory
 from tessera.llm.token_format import pack_block, unpack_block
 from tessera.llm.warc import read_archives, write_archives
 
@@ -231,3 +232,10 @@ def test_test_items_are_found_with_edits(spark):
     assert sorted((r.doc_id, r.item_id, r.distance) for r in found) == [(2, 1, 0), (2, 4, 0), (3, 1, 4), (3, 4, 4)]
     assert sorted(r.doc_id for r in decontaminate(table(spark, rows), benchmark).collect()) == [0, 1, 4, 5]
     assert find_test_items(table(spark, rows), benchmark.limit(0)).count() == 0
+
+
+def test_a_worker_remembers_for_one_step_at_a_time():
+    first = worker_memory("a", dict)
+    assert worker_memory("a", dict) is first
+    worker_memory("b", dict)
+    assert worker_memory("a", dict) is not first
