@@ -30,6 +30,9 @@ WINDOW = 50
 #: Odd multipliers: the bases of the two hash functions, and their mixing step.
 BLOCK_BASE, WINDOW_BASE, MIX = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9
 
+#: Bytes of a block's hash that the look-up goes by.  Chance hits are sorted out when whole windows are compared.
+BLOCK_KEY = 5
+
 DEALT = "bucket int, n int, keys binary, docs binary, places binary"
 
 
@@ -72,8 +75,11 @@ def unpack(data: bytes, kind: str) -> np.ndarray:
 
 
 def deal(by: np.ndarray, buckets: int, keys: np.ndarray | None, docs: np.ndarray,
-         places: np.ndarray) -> pa.RecordBatch | None:
-    """Entries (key, document, place) as a row per bucket; the hash ``by`` chooses the bucket."""
+         places: np.ndarray, key_bytes: int = 8) -> pa.RecordBatch | None:
+    """Entries (key, document, place) as a row per bucket; the hash ``by`` chooses the bucket.
+
+    Of the keys the lowest ``key_bytes`` stay.
+    """
     if not len(by):
         return None
     bucket = ((by >> np.uint64(40)) % np.uint64(buckets)).astype(np.int32)
@@ -81,7 +87,7 @@ def deal(by: np.ndarray, buckets: int, keys: np.ndarray | None, docs: np.ndarray
     bucket, docs, places = bucket[order], docs[order], places[order].astype("<u4")
     keys = np.zeros(0, np.uint64) if keys is None else keys[order]
     starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
-    rows = [(int(bucket[a]), int(b - a), pack(keys[a:b]), pack(np.diff(docs[a:b], prepend=0)), pack(places[a:b]))
+    rows = [(int(bucket[a]), int(b - a), pack(keys[a:b])[:key_bytes * int(b - a)], pack(np.diff(docs[a:b], prepend=0)), pack(places[a:b]))
             for a, b in zip(starts, [*starts[1:], len(by)])]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
         pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()))], ["bucket", "n", "keys", "docs", "places"])
@@ -126,7 +132,8 @@ def settle_windows(keys: np.ndarray, docs: np.ndarray, places: np.ndarray) -> tu
 
 
 def deal_runs(docs: pa.Array, runs: list[np.ndarray], places: list[np.ndarray], buckets: int,
-              settle: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch | None:
+              settle: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]],
+              key_bytes: int = 8) -> pa.RecordBatch | None:
     """The hashed runs of a batch of documents, dealt by their hash.
 
     Those that ``settle`` finds to match within the batch are dealt by their document
@@ -138,7 +145,8 @@ def deal_runs(docs: pa.Array, runs: list[np.ndarray], places: list[np.ndarray],
         return None
     docs = np.repeat(np.asarray(docs, np.int64), [len(r) for r in runs])
     found, asked = settle(h, docs, places)
-    dealt = [deal(h[asked], buckets, h[asked], docs[asked], places[asked]), deal_found(docs[found], places[found], buckets)]
+    dealt = [deal(h[asked], buckets, h[asked], docs[asked], places[asked], key_bytes),
+             deal_found(docs[found], places[found], buckets)]
     return pa.concat_batches([d for d in dealt if d is not None])
 
 
@@ -148,7 +156,7 @@ def deal_found(docs: np.ndarray, places: np.ndarray, buckets: int) -> pa.RecordB
 
 
 def entries(batch: pa.RecordBatch) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    return [(unpack(r["keys"], "<u8"), np.cumsum(unpack(r["docs"], "<i8")), unpack(r["places"], "<u4"))
+    return [(unpack(r["keys"].ljust(8 * r["n"], b"\0") if r["keys"] else b"", "<u8"), np.cumsum(unpack(r["docs"], "<i8")), unpack(r["places"], "<u4"))
             for r in batch.to_pylist()]
 
 
@@ -229,7 +237,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
 
     def blocks(batch: pa.RecordBatch) -> pa.RecordBatch | None:
         runs = [run_hashes(word_hashes(t.split()), block, BLOCK_BASE) for t in as_bytes(batch["text"])]
-        return deal_runs(batch["key"], runs, [np.arange(len(r)) for r in runs], buckets, settle_blocks)
+        return deal_runs(batch["key"], runs, [np.arange(len(r)) for r in runs], buckets, settle_blocks, BLOCK_KEY)
 
     def windows(batch: pa.RecordBatch) -> pa.RecordBatch | None:
         runs, places = [], []

@@ -15,7 +15,7 @@ from tessera.llm.components import connected_components
 from tessera.llm.files import stored
 from tessera.llm.line_dedup import (SHINGLE, SIMILAR, line_sketches, may_be_similar, remove_repeated_lines, shingles,
                                     similarity)
-from tessera.llm.repeats import remove_repeats, run_hashes, settle_blocks, settle_windows
+from tessera.llm.repeats import BLOCK_KEY, deal, entries, joined, remove_repeats, run_hashes, settle_blocks, settle_windows
 from tessera.llm.simhash import fingerprints, near_duplicates, probed
 from tests.llm.test_texts import table
 
@@ -145,6 +145,15 @@ def test_a_passage_of_most_documents_is_looked_up_a_few_times_per_batch():
         assert set(keys[found]) <= set(common) and set(keys[asked]) == set(keys)
 
 
+def test_blocks_are_dealt_with_short_keys():
+    keys, docs = np.arange(1000, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15), np.arange(1000) // 7
+    dealt = deal(keys, 3, keys, docs, np.arange(1000), BLOCK_KEY)
+    assert sum(map(len, dealt["keys"].to_pylist())) == 5 * 1000
+    got, of, at = joined(entries(dealt))
+    assert sorted(at.tolist()) == list(range(1000)) and (of == docs[at]).all()
+    assert (got == keys[at] & np.uint64(2**40 - 1)).all()
+
+
 def test_repeats_within_and_across_batches(spark):
     # Made-up texts: copies, copies from some word on, and copies of parts, in one batch and in many.
     pick = random.Random(9)
