@@ -7,6 +7,8 @@ union-find joins them into groups, of which one line stays.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -30,17 +32,33 @@ FILTER_BITS = 1 << 24
 KNOWN_LINES = 2000
 #: Lines of a bucket that all its other lines are compared with before the rest is compared pair by pair.
 DRAWN = 8
-#: 64-bit words of a line's sketch, a bit set of its hashed shingles.
-SKETCH = 64
+#: 64-bit words of a line's sketch.  With more of them, Java no longer compiles the comparison of two sketches.
+SKETCH = 16
+#: Characters whose hashes are worked on at a time, so that they fit a processor's cache.
+STEP_CHARS = 1 << 16
+#: A character that ``str.strip`` leaves.
+VISIBLE = r"[^\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 BASE, MIX = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 
 
 def line_id(line: str) -> int:
-    """A 64-bit hash as a signed integer."""
+    """A 64-bit hash as a signed integer, the one that Spark's ``xxhash64`` gives."""
     value = xxhash.xxh64_intdigest(line.encode(), 42)
     return value - (1 << 64) if value >> 63 else value
 
 
+def runs(lines: list[str]) -> Iterator[list[str]]:
+    """``lines`` in pieces of at most ``STEP_CHARS`` characters; a longer line is a piece of its own."""
+    start = size = 0
+    for at, line in enumerate(lines):
+        if size and size + len(line) > STEP_CHARS:
+            yield lines[start:at]
+            start, size = at, 0
+        size += len(line)
+    if start < len(lines):
+        yield lines[start:]
+
+
 def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """A hash of every shingle, and the place in ``lines`` of its line."""
     text = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4").astype(np.uint64)
@@ -80,14 +98,16 @@ def signatures(lines: list[str]) -> np.ndarray:
 
 
 def sketches(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Per line its number of distinct shingles, and ``SKETCH`` words with a bit set for each of them."""
+    """Per line its number of distinct shingles, and ``SKETCH`` words in which each of them has turned over one bit."""
     h, line = shingle_hashes(lines)
     order = np.lexsort((h, line))
     h, line = h[order], line[order]
     new = np.r_[True, (h[1:] != h[:-1]) | (line[1:] != line[:-1])][:len(h)]
-    bits = np.zeros((len(lines), 64 * SKETCH), bool)
-    bits[line, (h >> np.uint64(20)) % np.uint64(64 * SKETCH)] = True
-    return np.bincount(line[new], minlength=len(lines)), np.packbits(bits, axis=1).view(np.int64)
+    h, line = h[new], line[new]
+    size = 64 * SKETCH
+    turned = np.bincount(line * size + ((h >> np.uint64(20)) % np.uint64(size)).astype(np.int64), minlength=len(lines) * size)
+    bits = (turned & 1).astype(bool).reshape(-1, size)
+    return np.bincount(line, minlength=len(lines)), np.packbits(bits, axis=1).view(np.int64)
 
 
 def may_be_similar(n_a: Column, a: Column, n_b: Column, b: Column) -> Column:
@@ -121,38 +141,39 @@ def similar_lines(texts: DataFrame) -> DataFrame:
         lines = _distinct_lines(batch)
         return pa.RecordBatch.from_arrays(
             [pa.array([line_id(x) for x in lines], pa.int64()),
-             pa.FixedSizeListArray.from_arrays(pa.array(signatures(lines).ravel()), BANDS).cast(pa.list_(pa.int64()))],
+             pa.FixedSizeListArray.from_arrays(pa.array(np.concatenate([signatures(x).ravel() for x in runs(lines)])), BANDS)
+             .cast(pa.list_(pa.int64()))],
             ["line", "bands"]) if lines else None
 
     rows = map_batches(texts, bands, "line long, bands array<long>").select("line", F.explode("bands").alias("band"))
     bucket = Window.partitionBy("band")
     members = stored(rows.withColumn("head", F.min("line").over(bucket)).withColumn("last", F.max("line").over(bucket))
                      .where("head != last").select("band", "line", "head").distinct())
-    known = _texts_of(texts, members.select("line").distinct())
+    known = stored(line_sketches(_texts_of(texts, members.select("line").distinct())))
     links = _confirmed(members.where("line != head").select(F.col("line").alias("a"), F.col("head").alias("b")), known)
     found = connected_components(links)
     # What is similar to none of these may still be similar to another line of its bucket.  A few
     # lines of each bucket, chosen by hashes, first take in most lines of large groups.
-    rest = _open(members, found, line_sketches(known))
+    rest = _open(members, found, known)
     drawn = rest.groupBy("band").agg(*[F.min(F.struct(F.xxhash64("line", F.lit(i)).alias("h"), "line", "of", "n", "sketch")).alias(f"d{i}")
                                        for i in range(DRAWN)])
     drawn = drawn.select("band", F.explode(F.array(*[f"d{i}" for i in range(DRAWN)])).alias("d")).select("band", "d.*").distinct()
     more = _confirmed(_candidates(rest, drawn, F.col("line_a") != F.col("line_b")), known)
     found = connected_components(links.unionByName(more))
     # The few lines that are left in different components are compared with each other.
-    rest = _open(members, found, rest.select("line", "n", "sketch").distinct())
+    rest = _open(members, found, known)
     pairs = _candidates(rest, rest, F.col("line_a") > F.col("line_b"))
     heads = members.select(F.col("line").alias("a"), F.col("head").alias("b")).distinct()
     last = _confirmed(pairs.join(heads, ["a", "b"], "left_anti"), known)
     return connected_components(links.unionByName(more).unionByName(last))
 
 
-def _open(members: DataFrame, found: DataFrame, sketches: DataFrame) -> DataFrame:
+def _open(members: DataFrame, found: DataFrame, known: DataFrame) -> DataFrame:
     """``band``, ``line``, its component ``of`` and its sketch, for buckets whose lines are in several components."""
     labelled = stored(members.join(found.withColumnRenamed("node", "line"), "line", "left")
                       .select("band", "line", F.coalesce("component", "line").alias("of")))
     bands = labelled.groupBy("band").agg(F.min("of").alias("x"), F.max("of").alias("y")).where("x != y").select("band")
-    return stored(labelled.join(bands, "band").join(sketches, "line"))
+    return stored(labelled.join(bands, "band").join(known.select("line", "n", "sketch"), "line"))
 
 
 def _candidates(rows: DataFrame, others: DataFrame, chosen: Column) -> DataFrame:
@@ -182,18 +203,19 @@ def _texts_of(texts: DataFrame, lines: DataFrame) -> DataFrame:
                                           ["line", "text"]) if len(keep) else None
 
     some = map_batches(texts, step, "line long, text string")
-    return stored(some.join(lines, "line", "left_semi").groupBy("line").agg(F.min("text").alias("text")))
+    return some.join(lines, "line", "left_semi").groupBy("line").agg(F.min("text").alias("text"))
 
 
 def line_sketches(known: DataFrame) -> DataFrame:
-    """``line``, ``n`` and ``sketch`` (see ``sketches``) of the ``known`` lines."""
+    """The ``known`` lines (``line`` and ``text``) with ``n`` and ``sketch`` (see ``sketches``)."""
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-        n, words = sketches(as_text(batch["text"]))
+        n, words = (np.concatenate(x) for x in zip(*map(sketches, runs(as_text(batch["text"])))))
         packed = pa.FixedSizeListArray.from_arrays(pa.array(words.ravel()), SKETCH).cast(pa.list_(pa.int64()))
-        return pa.RecordBatch.from_arrays([batch["line"], pa.array(n, pa.int64()), packed], ["line", "n", "sketch"])
+        return pa.RecordBatch.from_arrays([batch["line"], batch["text"], pa.array(n, pa.int64()), packed],
+                                          ["line", "text", "n", "sketch"])
 
-    return map_batches(known, step, "line long, n long, sketch array<long>")
+    return map_batches(known, step, "line long, text string, n long, sketch array<long>")
 
 
 def _confirmed(pairs: DataFrame, known: DataFrame) -> DataFrame:
@@ -209,8 +231,10 @@ def _confirmed(pairs: DataFrame, known: DataFrame) -> DataFrame:
             good.append(similarity(a, b) >= SIMILAR)
         return batch.select(["a", "b"]).filter(pa.array(good))
 
-    both = (pairs.distinct().join(known.select(F.col("line").alias("a"), F.col("text").alias("x")), "a")
-            .join(known.select(F.col("line").alias("b"), F.col("text").alias("y")), "b").select("a", "b", "x", "y"))
+    a, b = (known.select(F.col("line").alias(c), *[F.col(x).alias(f"{x}_{c}") for x in ("text", "n", "sketch")]) for c in "ab")
+    both = (pairs.distinct().join(a, "a").join(b, "b")
+            .where(may_be_similar(F.col("n_a"), F.col("sketch_a"), F.col("n_b"), F.col("sketch_b")))
+            .select("a", "b", F.col("text_a").alias("x"), F.col("text_b").alias("y")))
     return stored(map_batches(both, step, "a long, b long"))
 
 
@@ -224,14 +248,9 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_i
     columns are unchanged.  Adds ``n_removed``, the number of lines removed.
     """
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-
-    def number(batch: pa.RecordBatch) -> pa.RecordBatch | None:
-        found = [(line_id(line), k, n) for k, t in zip(batch["key"].to_pylist(), as_text(batch["text"]))
-                 for n, line in enumerate(t.split("\n")) if len(line) >= SHINGLE or line.strip()]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int64(), pa.int32()))],
-                                          ["line", "key", "n"]) if found else None
-
-    places = stored(map_batches(rows, number, "line long, key long, n int"))
+    places = stored(rows.select("key", F.posexplode(F.split("text", "\n")).alias("n", "text"))
+                    .where((F.length("text") >= SHINGLE) | F.col("text").rlike(VISIBLE))
+                    .select(F.xxhash64("text").alias("line"), "key", "n"))
     firsts = places.groupBy("line").agg(F.min(F.struct("key", "n")).alias("first"), F.count(F.lit(1)).alias("times"))
     groups = stored(firsts.join(similar_lines(rows.select("text")).withColumnRenamed("node", "line"), "line", "left")
                     .where("times > 1 OR component IS NOT NULL")

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tessera.llm.chat import conversation_digests, format_conversations, read_conversations, reply_branches
 from tessera.llm.components import connected_components
 from tessera.llm.files import stored
-from tessera.llm.line_dedup import (SHINGLE, SIMILAR, line_sketches, may_be_similar, remove_repeated_lines, shingles,
-                                    similarity)
+from tessera.llm.line_dedup import (SHINGLE, SIMILAR, STEP_CHARS, _candidates, line_sketches, may_be_similar,
+                                    remove_repeated_lines, runs, shingles, signatures, similarity)
 from tessera.llm.repeats import BLOCK_KEY, deal, entries, joined, remove_repeats, run_hashes, settle_blocks, settle_windows
 from tessera.llm.simhash import fingerprints, near_duplicates, probed
 from tests.llm.test_texts import table
@@ -237,3 +237,26 @@ def test_sketches_rule_out_no_similar_lines(spark):
     similar = {(i, j): similarity(shingles(lines[i]), shingles(lines[j])) >= SIMILAR for i, j, _ in pairs}
     assert any(similar.values()) and not all(maybe for _, _, maybe in pairs)
     assert all(maybe for i, j, maybe in pairs if similar[i, j])
+
+
+def test_java_compiles_the_comparison_of_sketches(spark, capsys):
+    # Java interprets methods of more than 8000 bytes of code, which takes fifty times as long.
+    known = line_sketches(spark.createDataFrame([(i, f"made-up line {i}") for i in range(20)], "line long, text string"))
+    rows = stored(known.select((F.col("line") % 3).alias("band"), "line", F.col("line").alias("of"), "n", "sketch"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        _candidates(rows, rows, F.col("line_a") > F.col("line_b")).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
+def test_lines_are_hashed_in_small_runs():
+    lines = ["a" * 9, "b" * 2 * STEP_CHARS, *[f"made-up line {i}" for i in range(3 * STEP_CHARS // 10)], "c" * 8]
+    pieces = list(runs(lines))
+    assert [line for piece in pieces for line in piece] == lines
+    assert all(len(piece) == 1 or sum(map(len, piece)) <= STEP_CHARS for piece in pieces)
+    assert np.array_equal(np.concatenate([signatures(piece) for piece in pieces]), signatures(lines))
+    assert list(runs([])) == []
