@@ -309,16 +309,11 @@ def ingest_csv_exports(spark: SparkSession, root: str) -> DataFrame:
         src = read_table(spark, root, table)
         write_csv_export(src, f"{folder}/{table}")
         back = read_csv_export(spark, f"{folder}/{table}", table).drop("_reject_reason")
-        a = src.groupBy(*src.columns).agg(F.count(F.lit(1)).alias("_a"))
-        b = back.groupBy(*back.columns).agg(F.count(F.lit(1)).alias("_b"))
-        cond = None
-        for c in src.columns:
-            term = F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
-            cond = term if cond is None else cond & term
-        matched = a.alias("a").join(b.alias("b"), cond).select(F.least("_a", "_b").alias("_m"))
-        return spark.range(1).select(
-            F.lit(table).alias("table_name"), src.select(F.count(F.lit(1))).scalar().alias("n_written"),
-            back.select(F.count(F.lit(1))).scalar().alias("n_read"),
-            matched.select(F.coalesce(F.sum("_m"), F.lit(0)).cast("bigint")).scalar().alias("n_equal"))
+        # Equal rows of both sides meet in one grouping.
+        both = src.select("*", F.lit(1).alias("_a"), F.lit(0).alias("_b")).unionByName(
+            back.select("*", F.lit(0).alias("_a"), F.lit(1).alias("_b")))
+        counts = both.groupBy(*src.columns).agg(F.sum("_a").alias("_a"), F.sum("_b").alias("_b"))
+        return counts.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(name) for n, name in (
+            ("_a", "n_written"), ("_b", "n_read"), (F.least("_a", "_b"), "n_equal"))]).select(F.lit(table).alias("table_name"), "*")
 
     return union_all(_parallel(one, RAW_TABLES))

@@ -213,6 +213,12 @@ def test_ingest_csv_exports_round_trip(spark, sf01):
         assert got[t].n_equal == n - odd, t
 
 
+def test_round_trip_counts_need_no_join(spark, sf001, capsys):
+    loads.ingest_csv_exports(spark, sf001).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Join" not in plan
+
+
 def test_scd2_matches_sql(spark, sf01):
     from tessera.plans import loads_sql
     assert_same_rows(loads.scd2_customer_addresses(spark, sf01), loads_sql.SCD2_CUSTOMER_ADDRESSES_SQL, sf01)
