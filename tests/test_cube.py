@@ -6,6 +6,7 @@ import math
 from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations
+from random import Random
 
 import pytest
 
@@ -45,6 +46,23 @@ def test_distinct_counts_shuffle_rows_twice_only(spark):
     assert plan.count("Exchange") == 3
 
 
+def test_distinct_counts_of_values_in_many_groups(spark):
+    # Made-up rows: most values lie in several groups, many with nulls.
+    random = Random(7)
+    pick = lambda: random.choice([None, "a", "b", "c"])
+    rows = [(pick(), pick(), pick(), pick(), random.choice([None, *range(60)])) for _ in range(400)]
+    df = spark.createDataFrame(rows, "w string, x string, y string, z string, v int")
+    want = defaultdict(set)
+    for *values, v in rows:
+        for n in range(5):
+            for subset in combinations(range(4), n):
+                want[",".join("wxyz"[i] for i in subset), *(x if i in subset else None for i, x in enumerate(values))].add(v)
+    counts = distinct_per_subtotal(df, list("wxyz"), "v", "n")
+    assert {tuple(r)[:5]: r.n for r in counts.collect()} == {k: len(v - {None}) for k, v in want.items() if v != {None}}
+    # Only the input and the counts are hashed, each before and after its exchange, not all values of every subtotal.
+    assert counts._jdf.queryExecution().sparkPlan().toString().count("HashAggregate") == 4
+
+
 def most_similar(bought, n=10):
     buyers = defaultdict(set)
     for person, product in bought:
