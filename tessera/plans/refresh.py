@@ -8,7 +8,9 @@ lie in.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,20 +36,25 @@ def _in(df: DataFrame, column: str, keys: DataFrame, how: str = "left_semi") ->
     return df.join(keys.toDF("_key"), F.col(column).eqNullSafe(F.col("_key")), how)
 
 
+def _at_once(jobs: Sequence[Callable[[], object]]) -> list:
+    """The results of ``jobs``, which share the cluster: one's last tasks leave room for the next one's first."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return [f.result() for f in [pool.submit(job) for job in jobs]]
+
+
 def _write_dimensions(star: StarSchema, folder: str, changed: set[str]) -> None:
-    for name, sources in DIMENSIONS.items():
-        if changed.intersection(sources):
-            write_table(getattr(star, name)(), f"{folder}/{name}")
+    _at_once([partial(write_table, getattr(star, name)(), f"{folder}/{name}")
+              for name, sources in DIMENSIONS.items() if changed.intersection(sources)])
 
 
 def create_star_schema(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> None:
     """Write the star schema of the raw ``tables`` (each with ``_src_pos``) to ``folder``."""
-    raw = {t: write_table(df, f"{folder}/raw/{t}") for t, df in tables.items()}
+    raw = dict(zip(tables, _at_once([partial(write_table, df, f"{folder}/raw/{t}") for t, df in tables.items()])))
     star = StarSchema(spark, folder, tables=raw)
-    _write_dimensions(star, folder, set(RAW_TABLES))
     fact = star.fact_order_items().withColumn(MONTH, month_text("order_purchase_timestamp"))
     # Months that only an earlier schema in this folder had go too.
-    fact.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(MONTH).parquet(f"{folder}/fact_order_items")
+    months = fact.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(MONTH)
+    _at_once([partial(_write_dimensions, star, folder, set(RAW_TABLES)), partial(months.parquet, f"{folder}/fact_order_items")])
 
 
 def read_fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,16 +128,22 @@ def refresh_star_schema(spark: SparkSession, folder: str, arrived: dict[str, Dat
     after = write_table(_fact_of(raw, touched).withColumn(MONTH, month_text("order_purchase_timestamp")), f"{folder}/refresh/fact")
     changes = write_table(changed_orders(before, after), f"{folder}/refresh/changes")
 
-    months = [r[0] for r in before.select(MONTH).union(after.select(MONTH)).distinct().collect()]
-    if months:
-        rest = _in(fact.where(_month_in(months)), "order_id", touched, "left_anti")
-        whole = write_table(rest.unionByName(after.select(rest.columns)), f"{folder}/refresh/months")
-        left = {r[0] for r in whole.select(MONTH).distinct().collect()}
-        whole.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(f"{folder}/fact_order_items")
-        for month in set(months) - left:  # all its rows have moved
+    def replace_months() -> None:
+        old_months, new_months = ({r[0] for r in df.select(MONTH).distinct().collect()} for df in (before, after))
+        if not old_months | new_months:
+            return
+        rest = _in(fact.where(_month_in([*(old_months | new_months)])), "order_id", touched, "left_anti")
+        # Of these months, all rows may have moved.
+        gone = old_months - new_months
+        if gone:
+            gone -= {r[0] for r in rest.where(_month_in([*gone])).select(MONTH).distinct().collect()}
+        # The months are replaced once all new files are written, so they can be read until then.
+        (rest.unionByName(after.select(rest.columns)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(MONTH).parquet(f"{folder}/fact_order_items"))
+        for month in gone:
             name = month or "__HIVE_DEFAULT_PARTITION__"
-            whole.drop(MONTH).limit(0).write.mode("overwrite").parquet(f"{folder}/fact_order_items/{MONTH}={name}")
-    _write_dimensions(StarSchema(spark, folder, tables=raw), folder, changed)
-    for t in changed:
-        new[t].select(old[t].columns).write.mode("append").parquet(f"{folder}/raw/{t}")
+            rest.drop(MONTH).limit(0).write.mode("overwrite").parquet(f"{folder}/fact_order_items/{MONTH}={name}")
+
+    _at_once([replace_months, partial(_write_dimensions, StarSchema(spark, folder, tables=raw), folder, changed)])
+    _at_once([partial(new[t].select(old[t].columns).write.mode("append").parquet, f"{folder}/raw/{t}") for t in changed])
     return changes

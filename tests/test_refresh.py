@@ -62,3 +62,18 @@ def test_a_late_customer_record_changes_its_orders_alone(spark, sf001, tmp_path)
     assert changes and {r.order_id for r in changes} <= orders
     keys = read_fact(spark, folder).where(with_id).select("customer_key").distinct().collect()
     assert [r[0] for r in keys] == [top + 2]
+
+
+def test_a_month_goes_when_all_its_rows_move(spark, sf001, tmp_path):
+    tables = read_raw(spark, sf001, position=True)
+    # Without their orders, all items lie in the month null.
+    orders = tables["market_orders"]
+    tables["order_items"] = tables["order_items"].join(orders.select("order_id").distinct(), "order_id", "left_semi")
+    folder, whole = f"{tmp_path}/late", f"{tmp_path}/whole"
+    create_star_schema(spark, {**tables, "market_orders": orders.limit(0)}, folder)
+    assert [r[0] for r in read_fact(spark, folder).select("purchase_month").distinct().collect()] == [None]
+    create_star_schema(spark, tables, whole)
+    refresh_star_schema(spark, folder, {t: df.limit(0) for t, df in tables.items()} | {"market_orders": orders})
+    assert written(spark, folder) == written(spark, whole)
+    # The months are written once, without a copy of all their rows beside them.
+    assert sorted(p.name for p in (tmp_path / "late/refresh").iterdir()) == ["changes", "fact", "touched"]
